@@ -70,13 +70,6 @@ def _as_text(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*[c.alias(n) for c, n in zip(cols, names)])
 
 
-def damaged_copy(books: DataFrame) -> DataFrame:
-    """``books`` without its smallest book_id and with its largest book_id twice."""
-    bounds = books.agg(F.min("book_id").alias("lo"), F.max("book_id").alias("hi")).first()
-    rest = books.where(F.col("book_id") != F.lit(bounds["lo"]))
-    return rest.unionByName(books.where(F.col("book_id") == F.lit(bounds["hi"])))
-
-
 def currency_convert(books: DataFrame) -> DataFrame:
     """Stored pound prices converted to rupees at the fixed rate."""
     return books.select("book_id", "price_gbp", price_inr(F.col("price_gbp")).alias("price_inr"))
@@ -171,16 +164,3 @@ SELECT title, category_id, count(*) AS n_books, min(book_id) AS first_book_id,
   max(book_id) AS last_book_id, count(DISTINCT price_gbp) AS n_prices
 FROM books WHERE title IS NOT NULL AND category_id IS NOT NULL
 GROUP BY title, category_id HAVING count(*) >= 2"""
-
-RESULT_RECONCILE_SQL = """
-WITH damaged AS (
-  SELECT * FROM books WHERE book_id <> (SELECT min(book_id) FROM books)
-  UNION ALL SELECT * FROM books WHERE book_id = (SELECT max(book_id) FROM books)
-),
-counts AS (
-  SELECT (SELECT count(*) FROM (SELECT * FROM books EXCEPT ALL SELECT * FROM damaged))
-           AS only_left,
-         (SELECT count(*) FROM (SELECT * FROM damaged EXCEPT ALL SELECT * FROM books))
-           AS only_right
-)
-SELECT only_left, only_right, only_left = 0 AND only_right = 0 AS identical FROM counts"""

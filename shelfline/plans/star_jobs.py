@@ -80,12 +80,6 @@ def key_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.key_integrity(*_star(spark, tables_dir))
 
 
-def result_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reconciliation of the stored books with a damaged copy of them."""
-    books = tables.books(spark, tables_dir)
-    return Q.reconcile(books, Q.damaged_copy(books))
-
-
 def currency_convert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored pound prices converted to rupees."""
     return Q.currency_convert(tables.books(spark, tables_dir))
@@ -111,13 +105,6 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.approx_price_quantiles(tables.books(spark, tables_dir))
 
 
-def q5_readback_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether the SQL and DataFrame forms of q5 agree on the stored tables."""
-    books, categories = _star(spark, tables_dir)
-    return Q.reconcile(QY.q5_top_n_sql(spark, books, categories),
-                       QY.q5_top_n_dataframe(books, categories))
-
-
 def q1_q3_readback_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the SQL and DataFrame forms of q1 and q3 agree on the stored tables."""
     books, categories = _star(spark, tables_dir)

@@ -33,8 +33,8 @@ def build_session(master: str = "local[*]", app: str = "shelfline",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir``; fails when it is unset."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    """The shared folder from ``spark.checkpoint.dir`` (or the context's checkpoint folder)."""
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set: point it at a folder every executor can reach")
@@ -62,3 +62,29 @@ def durable(df: DataFrame) -> DataFrame:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{checkpoint_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors' Python path (once per session).
+
+    Equivalent to ``spark-submit --py-files``; needed when executors do not
+    have the package installed.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_shelfline_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package)
+    target = os.path.join(tempfile.mkdtemp(prefix="shelfline-code-"), "shelfline.zip")
+    with zipfile.ZipFile(target, "w") as bundle:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    bundle.write(path, os.path.relpath(path, parent))
+    sc.addPyFile(target)
+    sc._shelfline_shipped = True

@@ -47,7 +47,6 @@ CASES = {
     "q5_top_n_dataframe": (SJ.q5_top_n_dataframe, QY.duckdb_text(QY.Q5_TOP_N_SQL)),
     "multi_key_sort": (SJ.multi_key_sort, QY.duckdb_text(QY.MULTI_KEY_SORT_SQL)),
     "key_integrity": (SJ.key_integrity, Q.KEY_INTEGRITY_SQL),
-    "result_reconcile": (SJ.result_reconcile, Q.RESULT_RECONCILE_SQL),
     "currency_convert": (SJ.currency_convert, Q.CURRENCY_CONVERT_SQL),
     "inr_consistency_check": (SJ.inr_consistency_check, Q.INR_CONSISTENCY_SQL),
     "duplicate_listings": (SJ.duplicate_listings, Q.DUPLICATE_LISTINGS_SQL),
