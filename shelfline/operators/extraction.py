@@ -62,9 +62,18 @@ def _parse_batches(batches):
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Links, cards and next href of every status-200 fetch with a body."""
-    bodies = pages.where((F.col("status") == 200) & F.col("html").isNotNull())
-    return bodies.select("page_id", "html").mapInPandas(_parse_batches, PARSED_PAGE_SCHEMA)
+    """Links, cards and next href of every status-200 fetch with a body.
+
+    Parsing is CPU-bound Python, so it runs where the bodies are read. Only
+    when the scan yields fewer splits than the cluster has cores (a small,
+    unsplittable file) are the bodies spread round-robin first.
+    """
+    bodies = pages.where((F.col("status") == 200) & F.col("html").isNotNull()) \
+        .select("page_id", "html")
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if bodies.rdd.getNumPartitions() < cores:
+        bodies = bodies.repartition(cores)
+    return bodies.mapInPandas(_parse_batches, PARSED_PAGE_SCHEMA)
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:
@@ -146,29 +155,32 @@ def walk_chains(state: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFram
     """
     graph = state.select(F.col("url").alias("at"), F.lit(True).alias("fetched"), "status", "ok",
                          "n_cards", "next_url")
-    frontier = durable(links.select(*CHAIN_KEY, "category", F.col("url").alias("at"),
-                                    F.lit(1).alias("page_no")))
+    frontier = links.select(*CHAIN_KEY, "category", F.col("url").alias("at"),
+                            F.lit(1).alias("page_no"))
     used_parts: list[DataFrame] = []
     stop_parts: list[DataFrame] = []
-    while frontier.take(1):
-        seen = _union(frontier.sparkSession, used_parts, USED_DDL)
+    reason = (F.when(F.col("fetched").isNull(), F.lit("missing"))
+              .when(F.col("status").isNull() | (F.col("status") != 200), F.lit("bad_status"))
+              .when(~F.col("ok") | (F.col("n_cards") == 0), F.lit("no_cards"))
+              .when(F.col("seen").isNotNull(), F.lit("cycle"))
+              .when(F.col("next_url").isNull(), F.lit("no_next")))
+    while True:
+        seen = _union(links.sparkSession, used_parts, USED_DDL)
         seen_keys = seen.select(*CHAIN_KEY, F.col("url").alias("at"), F.lit(True).alias("seen"))
-        step = (frontier.join(graph, "at", "left")
-                .join(seen_keys, CHAIN_KEY + ["at"], "left"))
-        reason = (F.when(F.col("fetched").isNull(), F.lit("missing"))
-                  .when(F.col("status").isNull() | (F.col("status") != 200), F.lit("bad_status"))
-                  .when(~F.col("ok") | (F.col("n_cards") == 0), F.lit("no_cards"))
-                  .when(F.col("seen").isNotNull(), F.lit("cycle"))
-                  .when(F.col("next_url").isNull(), F.lit("no_next")))
-        step = durable(step.withColumn("reason", reason))
+        # One stored table per step: every output of the step is a filter over it.
+        step = durable(frontier.join(graph, "at", "left")
+                       .join(seen_keys, CHAIN_KEY + ["at"], "left")
+                       .withColumn("reason", reason))
         used_now = step.where(F.col("reason").isNull() | (F.col("reason") == "no_next"))
         used_parts.append(used_now.select(*CHAIN_KEY, "category", "page_no",
                                           F.col("at").alias("url"), "n_cards"))
         stop_parts.append(step.where(F.col("reason").isNotNull())
                           .select(*CHAIN_KEY, F.col("reason").alias("stop_reason")))
-        frontier = durable(step.where(F.col("reason").isNull())
-                           .select(*CHAIN_KEY, "category", F.col("next_url").alias("at"),
-                                   (F.col("page_no") + 1).alias("page_no")))
+        frontier = (step.where(F.col("reason").isNull())
+                    .select(*CHAIN_KEY, "category", F.col("next_url").alias("at"),
+                            (F.col("page_no") + 1).alias("page_no")))
+        if not frontier.take(1):
+            break
     spark = links.sparkSession
     return _union(spark, used_parts, USED_DDL), _union(spark, stop_parts, STOP_DDL)
 

@@ -49,14 +49,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def durable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     Used where later steps read the same rows more than once and must see
     exactly the same values (ids built from partition positions), and so that
     a lost executor recomputes from the stored copy instead of the whole plan.
+    One write job, and the read-back table carries file statistics the
+    planner can use (for example to broadcast a small step result).
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
