@@ -35,7 +35,7 @@ QUERY_COLUMNS = {
 # SQL text of the named queries. Placeholders {books} and {categories} name the
 # two tables; the same text runs in Spark SQL and DuckDB.
 Q1_TOP_PRICED_SQL = """
-SELECT row_number() OVER (ORDER BY price_gbp DESC NULLS LAST, book_id) AS pos,
+SELECT CAST(row_number() OVER (ORDER BY price_gbp DESC NULLS LAST, book_id) AS BIGINT) AS pos,
   title, rating, price_gbp, price_inr
 FROM (SELECT * FROM {books} WHERE rating >= 4 AND in_stock = 1
       ORDER BY price_gbp DESC NULLS LAST, book_id LIMIT 10)"""
@@ -44,17 +44,18 @@ Q2_DISTINCT_CATEGORIES_SQL = """
 SELECT DISTINCT category_name FROM {categories} ORDER BY category_name ASC NULLS FIRST"""
 
 Q3_PRICE_RANGE_SQL = """
-SELECT row_number() OVER (ORDER BY price_gbp, book_id) AS pos, title, price_gbp
+SELECT CAST(row_number() OVER (ORDER BY price_gbp, book_id) AS BIGINT) AS pos, title, price_gbp
 FROM {books} WHERE price_gbp BETWEEN 20 AND 40"""
 
 Q4_RATING_IN_SQL = """
-SELECT row_number() OVER (ORDER BY rating DESC, price_gbp ASC NULLS FIRST, book_id) AS pos,
+SELECT CAST(row_number() OVER (ORDER BY rating DESC, price_gbp ASC NULLS FIRST, book_id)
+            AS BIGINT) AS pos,
   title, rating, price_gbp
 FROM {books} WHERE rating IN (4, 5)"""
 
 Q5_TOP_N_SQL = """
-SELECT row_number() OVER (ORDER BY category_name ASC NULLS FIRST, rating DESC NULLS LAST,
-                                   price_gbp ASC NULLS FIRST, book_id) AS pos,
+SELECT CAST(row_number() OVER (ORDER BY category_name ASC NULLS FIRST, rating DESC NULLS LAST,
+                                        price_gbp ASC NULLS FIRST, book_id) AS BIGINT) AS pos,
   category_name, title, rating, price_gbp
 FROM (
   SELECT {hint} c.category_name, b.title, b.rating, b.price_gbp, b.book_id,
@@ -67,7 +68,8 @@ WHERE rn <= 10"""
 
 MULTI_KEY_SORT_SQL = """
 SELECT book_id, rating, price_gbp,
-  row_number() OVER (ORDER BY rating DESC NULLS LAST, price_gbp ASC NULLS FIRST, book_id) AS pos
+  CAST(row_number() OVER (ORDER BY rating DESC NULLS LAST, price_gbp ASC NULLS FIRST, book_id)
+       AS BIGINT) AS pos
 FROM {books}"""
 
 
