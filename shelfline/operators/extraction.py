@@ -16,8 +16,6 @@ Plan shape:
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +24,7 @@ from pyspark.sql import types as T
 from ..functions.html_pages import read_page
 from ..functions.parsing import host_of
 from ..session import durable
+from . import walks as W
 
 # Minimums a site's kept categories must reach.
 MIN_CATEGORIES = 3
@@ -151,52 +150,42 @@ def walk_chains(state: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFram
     chain: site, category_pos and why its walk ended ('no_next', 'missing',
     'bad_status', 'no_cards' or 'cycle'). A page is used when its latest fetch
     is status 200 with at least one card and it was not already used in the
-    same chain.
+    same chain; the walk runs over usable pages only, with pointer jumping.
     """
-    graph = state.select(F.col("url").alias("at"), F.lit(True).alias("fetched"), "status", "ok",
-                         "n_cards", "next_url")
-    frontier = links.select(*CHAIN_KEY, "category", F.col("url").alias("at"),
-                            F.lit(1).alias("page_no"))
-    used_parts: list[DataFrame] = []
-    stop_parts: list[DataFrame] = []
-    reason = (F.when(F.col("fetched").isNull(), F.lit("missing"))
-              .when(F.col("status").isNull() | (F.col("status") != 200), F.lit("bad_status"))
-              .when(~F.col("ok") | (F.col("n_cards") == 0), F.lit("no_cards"))
-              .when(F.col("seen").isNotNull(), F.lit("cycle"))
-              .when(F.col("next_url").isNull(), F.lit("no_next")))
-    while True:
-        seen = _union(links.sparkSession, used_parts, USED_DDL)
-        seen_keys = seen.select(*CHAIN_KEY, F.col("url").alias("at"), F.lit(True).alias("seen"))
-        # One stored table per step: every output of the step is a filter over it.
-        step = durable(frontier.join(graph, "at", "left")
-                       .join(seen_keys, CHAIN_KEY + ["at"], "left")
-                       .withColumn("reason", reason))
-        used_now = step.where(F.col("reason").isNull() | (F.col("reason") == "no_next"))
-        used_parts.append(used_now.select(*CHAIN_KEY, "category", "page_no",
-                                          F.col("at").alias("url"), "n_cards"))
-        stop_parts.append(step.where(F.col("reason").isNotNull())
-                          .select(*CHAIN_KEY, F.col("reason").alias("stop_reason")))
-        frontier = (step.where(F.col("reason").isNull())
-                    .select(*CHAIN_KEY, "category", F.col("next_url").alias("at"),
-                            (F.col("page_no") + 1).alias("page_no")))
-        if not frontier.take(1):
-            break
-    spark = links.sparkSession
-    return _union(spark, used_parts, USED_DDL), _union(spark, stop_parts, STOP_DDL)
-
-
-USED_DDL = "site string, category_pos int, category string, page_no int, url string, n_cards int"
-STOP_DDL = "site string, category_pos int, stop_reason string"
-
-
-def _union(spark, parts: list[DataFrame], ddl: str) -> DataFrame:
-    """Union of step results; an empty table of ``ddl`` when there are none."""
-    if not parts:
-        return spark.createDataFrame([], ddl)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    usable = state.where(F.col("ok") & (F.col("n_cards") > 0))
+    targets = usable.select(F.col("url").alias("v"))
+    succ = usable.select(F.col("url").alias("u"), F.col("next_url").alias("v")) \
+        .join(targets, "v", "left_semi")
+    tables = W.jump_tables(succ)
+    starts = links.join(usable.select(F.col("url")), "url", "left_semi") \
+        .select(F.col("url").alias("s"))
+    visits, ends = W.walks(tables, starts)
+    cards = state.select(F.col("url").alias("node"), "n_cards")
+    used = (links.join(visits, links["url"] == visits["s"])
+            .join(cards, "node")
+            .select(*CHAIN_KEY, "category", (F.col("dist") + 1).cast("int").alias("page_no"),
+                    F.col("node").alias("url"), F.col("n_cards").cast("int").alias("n_cards")))
+    # Why each walk ended: at its first page, at the page after its last, or on a cycle.
+    info = state.select("url", "status", "ok", "n_cards", "next_url")
+    after = (ends.join(info, ends["last"] == info["url"], "left")
+             .select("s", "cycle", F.col("next_url").alias("_after")))
+    at = info.select(F.col("url").alias("_at"), F.lit(True).alias("_fetched"),
+                     F.col("status").alias("_status"), F.col("ok").alias("_ok"),
+                     F.col("n_cards").alias("_n"))
+
+    walked = (links.join(after, links["url"] == after["s"], "left")
+              .join(at, F.coalesce(F.col("_after"), F.col("url")) == F.col("_at"), "left"))
+    unusable = (F.when(F.col("_fetched").isNull(), F.lit("missing"))
+                .when(F.col("_status").isNull() | (F.col("_status") != 200), F.lit("bad_status"))
+                .otherwise(F.lit("no_cards")))
+    # A chain whose first page is unusable has no walk; the others end on a
+    # cycle, at a page without next link, or before an unusable next page.
+    stop = (F.when(F.col("s").isNull(), unusable)
+            .when(F.col("cycle"), F.lit("cycle"))
+            .when(F.col("_after").isNull(), F.lit("no_next"))
+            .otherwise(unusable))
+    stops = walked.select(*CHAIN_KEY, stop.alias("stop_reason"))
+    return used, stops
 
 
 def pagination_walk(state: DataFrame) -> DataFrame:
@@ -291,35 +280,22 @@ def orphan_listing_pages(state: DataFrame, used: DataFrame) -> DataFrame:
 def site_reachability(state: DataFrame) -> DataFrame:
     """URLs reachable from each site's index page via sidebar and next links, with depth.
 
-    Breadth-first, one join per level; a URL is kept at the first level that
-    reaches it, so cycles add nothing.
+    Only status-200 pages have outgoing links, and every page has at most one
+    next link, so beyond the index the links form a functional graph: the
+    fewest links to a URL is the least of (0 from the index, 1 from each
+    sidebar target) plus its distance along next links, found for all
+    sidebar targets at once by pointer jumping.
     """
-    links = sidebar_links(state)
     index_urls = state.where(F.col("url").rlike(INDEX_URL_PATTERN)).select("site", "url")
-    edges = (links.join(index_urls.withColumnRenamed("url", "src"), "site")
-             .select("site", "src", F.col("url").alias("dst"))
-             .unionByName(state.where((F.col("status") == 200) & F.col("next_url").isNotNull())
-                          .select("site", F.col("url").alias("src"),
-                                  F.col("next_url").alias("dst")))
-             .distinct())
-    edges = durable(edges)
-    frontier = durable(index_urls.withColumn("depth", F.lit(0)))
-    levels = [frontier]
-    seen = frontier.select("site", "url")
-    while True:
-        nxt = (frontier.join(edges, (frontier["site"] == edges["site"])
-                             & (frontier["url"] == edges["src"]))
-               .select(frontier["site"], F.col("dst").alias("url"),
-                       (F.col("depth") + 1).alias("depth"))
-               .distinct()
-               .join(seen, ["site", "url"], "left_anti"))
-        nxt = durable(nxt)
-        if not nxt.take(1):
-            break
-        levels.append(nxt)
-        seen = durable(seen.unionByName(nxt.select("site", "url")))
-        frontier = nxt
-    reached = _union(state.sparkSession, levels, "site string, url string, depth int")
+    roots = (index_urls.select("site", F.col("url").alias("s"), F.lit(0).alias("base"))
+             .unionByName(sidebar_links(state).select("site", F.col("url").alias("s"),
+                                                      F.lit(1).alias("base"))))
+    succ = state.where((F.col("status") == 200) & F.col("next_url").isNotNull()) \
+        .select(F.col("url").alias("u"), F.col("next_url").alias("v"))
+    visits, _ = W.walks(W.jump_tables(succ), roots.select("s"))
+    reached = (roots.join(visits, "s")
+               .groupBy("site", F.col("node").alias("url"))
+               .agg(F.min(F.col("base") + F.col("dist")).alias("depth")))
     status = state.select("url", F.lit(True).alias("fetched"),
                           (F.col("status") == 200).alias("ok_status"))
     return (reached.join(status, "url", "left")
@@ -329,35 +305,9 @@ def site_reachability(state: DataFrame) -> DataFrame:
 
 
 def next_link_cycles(edges: DataFrame) -> DataFrame:
-    """URLs lying on a directed cycle of next links, with the cycle's length.
-
-    Every URL has at most one next link, so the links form a functional graph.
-    After 2^K doublings, with 2^K at least the number of URLs, every walk still
-    going is inside a cycle, so the cycle nodes are the endpoints of the
-    2^K-step jumps. A second doubling spreads the smallest URL round each
-    cycle as its label; the cycle length is the number of nodes per label.
-    """
-    succ = durable(edges.select(F.col("url").alias("u"), F.col("next_url").alias("v")))
-    n = succ.count()
-    if n == 0:
-        return succ.sparkSession.createDataFrame([], "url string, cycle_len int")
-    rounds = max(1, math.ceil(math.log2(n + 1)))
-    jump = succ
-    for _ in range(rounds):
-        jump = durable(_compose(jump, jump))
-    cycle_nodes = jump.select(F.col("v").alias("u")).distinct()
-    on_cycle = durable(succ.join(cycle_nodes, "u", "left_semi"))
-    # label(c): (node 2^k steps ahead, least URL among the 2^k nodes from c)
-    label = on_cycle.select("u", "v", F.col("u").alias("m"))
-    for _ in range(rounds):
-        ahead = label.select(F.col("u").alias("v"), F.col("v").alias("v2"), F.col("m").alias("m2"))
-        label = durable(label.join(ahead, "v").select(
-            "u", F.col("v2").alias("v"), F.least("m", "m2").alias("m")))
-    sizes = label.groupBy("m").agg(F.count(F.lit(1)).cast("int").alias("cycle_len"))
-    return label.join(sizes, "m").select(F.col("u").alias("url"), "cycle_len")
-
-
-def _compose(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Pairs (u, w) with first(u) = v and second(v) = w."""
-    b = second.select(F.col("u").alias("v"), F.col("v").alias("w"))
-    return first.join(b, "v").select("u", F.col("w").alias("v"))
+    """URLs lying on a directed cycle of next links, with the cycle's length."""
+    succ = edges.select(F.col("url").alias("u"), F.col("next_url").alias("v"))
+    lengths = W.cycle_lengths(W.jump_tables(succ))
+    if lengths is None:
+        return edges.sparkSession.createDataFrame([], "url string, cycle_len int")
+    return lengths.select(F.col("u").alias("url"), "cycle_len")
