@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .cleaning import PARSED_LISTINGS_SQL
 from .joins import join_dimension
 from .ordered import with_position
 
@@ -94,3 +95,8 @@ FROM clean c JOIN ({CATEGORY_DIMENSION_SELECT}) d ON c.category = d.category_nam
 KEY_LOOKUP_SELECT = f"""
 SELECT c.src_order, d.category_id
 FROM clean c JOIN ({CATEGORY_DIMENSION_SELECT}) d ON c.category = d.category_name"""
+
+CATEGORY_DIMENSION_SQL = f"WITH {PARSED_LISTINGS_SQL} {CATEGORY_DIMENSION_SELECT}"
+BOOK_IDS_SQL = f"WITH {PARSED_LISTINGS_SQL} {BOOK_IDS_SELECT}"
+KEY_LOOKUP_SQL = f"WITH {PARSED_LISTINGS_SQL} {KEY_LOOKUP_SELECT}"
+STAR_BOOKS_SQL = f"WITH {PARSED_LISTINGS_SQL} {STAR_BOOKS_SELECT}"

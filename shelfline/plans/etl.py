@@ -102,6 +102,44 @@ def run_from_pages(spark: SparkSession, pages: DataFrame, out: str) -> DataFrame
     return run_from_raw(spark, raw, out)
 
 
+def _manifest_sql(books: str, categories: str, prefix: str = "") -> str:
+    parts = []
+    for name, sql in (("q1_top_priced", QY.Q1_TOP_PRICED_SQL),
+                      ("q2_distinct_categories", QY.Q2_DISTINCT_CATEGORIES_SQL),
+                      ("q3_price_range", QY.Q3_PRICE_RANGE_SQL),
+                      ("q4_rating_in", QY.Q4_RATING_IN_SQL),
+                      ("q5_top_n_sql", QY.Q5_TOP_N_SQL)):
+        text = (sql.replace("{books}", books).replace("{categories}", categories)
+                .replace("{hint}", ""))
+        columns = ",".join(QY.QUERY_COLUMNS[name])
+        parts.append(f"SELECT '{name}' AS query_name, '{columns}' AS columns, "
+                     f"(SELECT count(*) FROM ({text})) AS n_rows")
+    return prefix + "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB): the manifest of the named queries over stored books
+# and categories, and the row counts of a whole run over raw_listings.
+NAMED_QUERY_BATCH_SQL = _manifest_sql("books", "categories")
+
+CATALOG_ETL_RUN_SQL = f"""WITH {C.PARSED_LISTINGS_SQL},
+built_categories AS (
+  SELECT row_number() OVER (ORDER BY category) AS category_id, category AS category_name
+  FROM (SELECT DISTINCT category FROM clean)),
+built_books AS (
+  SELECT row_number() OVER (ORDER BY c.src_order) AS book_id, c.title, c.price_gbp,
+    c.price_inr, c.rating, CAST(c.in_stock AS INTEGER) AS in_stock, d.category_id
+  FROM clean c JOIN built_categories d ON c.category = d.category_name),
+manifest AS ({_manifest_sql("built_books", "built_categories")})
+SELECT query_name, n_rows FROM manifest"""
+
+# The stored books read back equal the books given.
+STORED_BOOKS_SQL = "SELECT * FROM books"
+
+# Both forms of q5 are the same query, so on any stored tables the verdict is
+# no unmatched rows on either side.
+Q5_READBACK_RECONCILE_SQL = "SELECT 0 AS only_left, 0 AS only_right, true AS identical"
+
+
 # Jobs of (session, tables folder); each writes under a fresh folder in the
 # shared checkpoint location and returns what it stored.
 

@@ -107,3 +107,12 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return it read back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Reference SQL (DuckDB) of a raw snapshot read back: the six columns of every
+# stored row, empty text read as null.
+RAW_SNAPSHOT_READBACK_SQL = """
+SELECT src_order, nullif(title, '') AS title, nullif(price, '') AS price,
+  nullif(star_rating, '') AS star_rating, nullif(availability, '') AS availability,
+  nullif(category, '') AS category
+FROM raw_listings"""
