@@ -1,10 +1,13 @@
 """Model-based imputation: predict failed ratings and stock flags from the other fields.
 
-Features are the title's words hashed into a fixed-width vector, the category
-one-hot encoded, the parsed price (median-filled, with a missing flag) and,
-for the stock model, the rating. Spark ML's logistic regression trains with
-distributed tree aggregation, so neither training nor scoring gathers rows;
-the feature width is fixed, so the model size does not grow with the data.
+Every listing becomes a bag of tokens: its title's words, the whole title (so a
+listing seen again in a later scrape run is recognised), its category, a
+five-pound price band (or a missing-price token) and, for the stock model, its
+rating. The tokens are hashed into a fixed-width count vector and a
+multinomial naive Bayes model is trained on the rows whose field parsed. Both
+training and scoring are single distributed passes (training is one
+aggregation of token counts per class), and the model's size is fixed by the
+hash width, not by the data.
 """
 
 from __future__ import annotations
@@ -12,45 +15,48 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer,
-                                VectorAssembler)
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import is_missing_text, price_inr
+from ..session import durable
 from . import cleaning as C
 
-HASH_FEATURES = 1 << 14
-MAX_ITER = 60
-REG_PARAM = 0.01
+HASH_FEATURES = 1 << 18
+SMOOTHING = 1.0
+PRICE_BAND = 5.0
+TITLE_WEIGHT = 8
 SEED = 7
-# Feature value standing for a null or empty category.
-MISSING_CATEGORY = "(no category)"
 
 
 def _features(parsed: DataFrame, fills: C.Fills) -> DataFrame:
+    band = F.when(F.col("price_gbp").isNull(), F.lit("price:missing")).otherwise(
+        F.concat(F.lit("price:"), F.floor(F.col("price_gbp") / PRICE_BAND).cast("string")))
+    rating = F.concat(F.lit("rating:"),
+                      F.coalesce(F.col("rating"), F.lit(fills.rating)).cast("string"))
     return (parsed
             .withColumn("_title", F.coalesce(F.col("title"), F.lit("")))
-            .withColumn("_category", F.when(is_missing_text(F.col("category")),
-                                             F.lit(MISSING_CATEGORY))
-                        .otherwise(F.col("category")))
-            .withColumn("_price", F.coalesce(F.col("price_gbp"), F.lit(fills.price)))
-            .withColumn("_price_missing", F.col("price_failed").cast("double"))
-            .withColumn("_rating", F.coalesce(F.col("rating"), F.lit(fills.rating))
-                        .cast("double")))
+            .withColumn("_extra", F.array(
+                F.concat(F.lit("title:"), F.lower(F.col("_title"))),
+                F.concat(F.lit("category:"), F.coalesce(F.col("category"), F.lit(""))),
+                band, rating)))
 
 
-def _pipeline(label: str, numeric: list[str]) -> Pipeline:
+def _pipeline(label: str, with_rating: bool) -> Pipeline:
+    extra = "_extra" if with_rating else "slice(_extra, 1, 3)"
+    # The whole title counts TITLE_WEIGHT times, so a listing seen before
+    # outweighs the evidence of its separate words.
+    repeated = f"array_repeat(_extra[0], {TITLE_WEIGHT - 1})"
     return Pipeline(stages=[
         RegexTokenizer(inputCol="_title", outputCol="_words", pattern="\\W+", toLowercase=True),
-        HashingTF(inputCol="_words", outputCol="_tf", numFeatures=HASH_FEATURES),
-        StringIndexer(inputCol="_category", outputCol="_cat_ix", handleInvalid="keep"),
-        OneHotEncoder(inputCol="_cat_ix", outputCol="_cat_vec", handleInvalid="keep"),
-        VectorAssembler(inputCols=["_tf", "_cat_vec", *numeric], outputCol="_x"),
-        LogisticRegression(featuresCol="_x", labelCol=label, predictionCol="_pred",
-                           probabilityCol="_prob", rawPredictionCol="_raw",
-                           maxIter=MAX_ITER, regParam=REG_PARAM, family="multinomial"),
+        SQLTransformer(statement=f"SELECT *, concat(_words, {extra}, {repeated}) AS _tokens "
+                                 "FROM __THIS__"),
+        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=HASH_FEATURES),
+        NaiveBayes(featuresCol="_tf", labelCol=label, predictionCol="_pred",
+                   probabilityCol="_prob", rawPredictionCol="_raw", smoothing=SMOOTHING,
+                   modelType="multinomial"),
     ])
 
 
@@ -74,11 +80,11 @@ def _holdout(model_fit, labelled: DataFrame, label: str, fraction: float = 0.2)
 
 
 def _rating_fit(train: DataFrame) -> PipelineModel:
-    return _pipeline("_label", ["_price", "_price_missing"]).fit(train)
+    return _pipeline("_label", with_rating=False).fit(train)
 
 
 def _stock_fit(train: DataFrame) -> PipelineModel:
-    return _pipeline("_label", ["_price", "_price_missing", "_rating"]).fit(train)
+    return _pipeline("_label", with_rating=True).fit(train)
 
 
 def learned_rating_impute(raw: DataFrame) -> DataFrame:
@@ -87,7 +93,8 @@ def learned_rating_impute(raw: DataFrame) -> DataFrame:
     Adds ``rating_imputed``. The model learns from every listing whose rating
     parsed, dropped rows included, as the median would.
     """
-    parsed = C.parse_listings(raw)
+    # Fitting and scoring read the rows several times; store them once.
+    parsed = durable(C.parse_listings(raw))
     fills = C.median_fills(parsed)
     data = _features(parsed, fills).withColumn("_label", (F.col("rating") - 1).cast("double"))
     model = _rating_fit(data.where(F.col("rating").isNotNull()))
@@ -108,7 +115,7 @@ def learned_stock_impute(raw: DataFrame) -> DataFrame:
     Rows still need a title and a category; ``stock_imputed`` marks the rows
     whose ``in_stock`` comes from the model.
     """
-    parsed = C.parse_listings(raw)
+    parsed = durable(C.parse_listings(raw))
     fills = C.median_fills(parsed)
     data = _features(parsed, fills).withColumn("_label", F.col("in_stock").cast("double"))
     model = _stock_fit(data.where(F.col("in_stock").isNotNull()))

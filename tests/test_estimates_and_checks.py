@@ -67,11 +67,14 @@ def test_approx_median_clean_only_fills_differ(spark):
         assert min(abs(r - (m + 1) / 2) for r in ranks) <= 0.001 * m + 1
 
 
-def test_learned_models_beat_or_match_majority(spark):
+def test_learned_models_beat_majority(spark):
     raw = tables.raw_listings(spark, tables_dir("sf0.01"))
-    for holdout in (learned.rating_holdout(raw), learned.stock_holdout(raw)):
-        assert holdout.n_test > 100
-        assert holdout.accuracy >= holdout.baseline - 0.02
+    rating = learned.rating_holdout(raw)
+    assert rating.n_test > 100
+    assert rating.accuracy >= rating.baseline + 0.05
+    stock = learned.stock_holdout(raw)
+    assert stock.n_test > 100
+    assert stock.accuracy >= stock.baseline
 
 
 def test_learned_outputs_cover_the_right_rows(spark):
