@@ -44,6 +44,26 @@ def latest_listing_state(raw: DataFrame) -> DataFrame:
                     "s.availability", "n_sightings"))
 
 
+def listing_first_seen(raw: DataFrame) -> DataFrame:
+    """Per listing: first and last scrape run and time seen, sightings, still listed.
+
+    A listing is still listed when it was seen in the latest scrape run of its
+    site (the greatest batch_id among the site's rows). Per-listing values are
+    map-side-combined aggregates; the latest run per site is one row per site.
+    """
+    seen = sightings(raw)
+    # Copies of a delivery are identical, so the latest run needs no de-duplication.
+    latest_run = raw.groupBy("site").agg(F.max("batch_id").alias("_latest"))
+    per_listing = seen.groupBy(*LISTING_KEY).agg(
+        F.min("batch_id").alias("first_batch_id"), F.max("batch_id").alias("last_batch_id"),
+        F.min("scraped_at").alias("first_seen"), F.max("scraped_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("n_sightings"))
+    return (per_listing.join(latest_run, "site")
+            .select(*LISTING_KEY, "first_batch_id", "last_batch_id", "first_seen", "last_seen",
+                    "n_sightings", (F.col("last_batch_id") == F.col("_latest"))
+                    .alias("still_listed")))
+
+
 def price_changes(raw: DataFrame) -> DataFrame:
     """Every change of parsed price between consecutive sightings of a listing.
 
@@ -167,5 +187,14 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, title) AS INTEGER) AS ran
 FROM dedup WHERE title IS NOT NULL GROUP BY title
 ORDER BY n_rows DESC, title LIMIT 20"""
 
+LISTING_FIRST_SEEN_SQL = f"""WITH {_DEDUP},
+latest AS (SELECT site, max(batch_id) AS latest FROM dedup GROUP BY site),
+s AS (SELECT * FROM dedup WHERE coalesce(title, '') <> '' AND coalesce(category, '') <> '')
+SELECT s.site, title, category, min(batch_id) AS first_batch_id, max(batch_id) AS last_batch_id,
+  min(scraped_at) AS first_seen, max(scraped_at) AS last_seen, count(*) AS n_sightings,
+  max(batch_id) = max(l.latest) AS still_listed
+FROM s JOIN latest l ON s.site = l.site
+GROUP BY s.site, title, category"""
+
 LISTING_CONCAT_SQL = """SELECT src_order, batch_id, scraped_at, site, title, price, star_rating,
   availability, category FROM raw_listings"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 import unicodedata
 
 import pandas as pd
@@ -102,6 +103,59 @@ def normalized_title(titles: pd.Series) -> pd.Series:
     return titles.map(one)
 
 
+@F.pandas_udf(T.StringType())
+def normalized_name(names: pd.Series) -> pd.Series:
+    """Character references decoded, then NFKC, case-folded, white space collapsed."""
+    def one(text):
+        if text is None:
+            return None
+        return " ".join(unicodedata.normalize("NFKC", html.unescape(text)).casefold().split())
+    return names.map(one)
+
+
+def category_variant_groups(books: DataFrame, categories: DataFrame) -> DataFrame:
+    """Stored category names that differ only in case, spacing, escaping or Unicode form.
+
+    One row per normalised name held by two or more distinct stored names:
+    the number of distinct names, their ids in ascending order and the books
+    filed under any of them. Books are counted per category id first (a
+    map-side-combined aggregate), so the join sees one row per category.
+    """
+    named = categories.where(F.col("category_name").isNotNull()) \
+        .withColumn("norm_name", normalized_name(F.col("category_name")))
+    per_category = books.where(F.col("category_id").isNotNull()).groupBy("category_id") \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    joined = named.join(per_category, "category_id", "left")
+    return (joined.groupBy("norm_name")
+            .agg(F.count_distinct("category_name").alias("n_variants"),
+                 F.array_sort(F.collect_set("category_id")).alias("category_ids"),
+                 F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_books"))
+            .where(F.col("n_variants") >= 2))
+
+
+def price_outliers(books: DataFrame, fence: float = 3.0, accuracy: int = 10_000) -> DataFrame:
+    """Books priced far outside their category's usual range.
+
+    The fences are the approximate quartiles of the category's prices widened
+    by ``fence`` times the interquartile range; the quartile sketches have a
+    fixed size per category, and the fences (one row per category) are joined
+    back to the books.
+    """
+    priced = books.where(F.col("category_id").isNotNull() & F.col("price_gbp").isNotNull())
+    quartiles = priced.groupBy("category_id").agg(
+        F.percentile_approx("price_gbp", [0.25, 0.75], accuracy).alias("q"))
+    spread = F.col("q")[1] - F.col("q")[0]
+    fences = quartiles.select("category_id", F.col("q")[0].alias("p25"),
+                              F.col("q")[1].alias("p75"),
+                              (F.col("q")[0] - F.lit(fence) * spread).alias("fence_low"),
+                              (F.col("q")[1] + F.lit(fence) * spread).alias("fence_high"))
+    return (priced.join(fences, "category_id")
+            .where((F.col("price_gbp") < F.col("fence_low"))
+                   | (F.col("price_gbp") > F.col("fence_high")))
+            .select("book_id", "category_id", "title", "price_gbp", "p25", "p75", "fence_low",
+                    "fence_high"))
+
+
 def title_variant_groups(books: DataFrame) -> DataFrame:
     """Titles within a category that differ only in case, white space or Unicode form.
 

@@ -121,6 +121,11 @@ def latest_listing_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.latest_listing_state(tables.raw_listings(spark, tables_dir))
 
 
+def listing_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last sighting of every listing and whether it is still listed."""
+    return L.listing_first_seen(tables.raw_listings(spark, tables_dir))
+
+
 def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price changes between consecutive sightings of each listing."""
     return L.price_changes(tables.raw_listings(spark, tables_dir))

@@ -100,6 +100,16 @@ def title_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.title_variant_groups(tables.books(spark, tables_dir))
 
 
+def category_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored category names that are spelling variants of one another."""
+    return Q.category_variant_groups(*_star(spark, tables_dir))
+
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Books priced far outside their category's interquartile range."""
+    return Q.price_outliers(tables.books(spark, tables_dir))
+
+
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate price quartiles per category id."""
     return Q.approx_price_quantiles(tables.books(spark, tables_dir))

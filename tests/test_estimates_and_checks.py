@@ -137,3 +137,43 @@ def test_key_integrity_flags_damage(spark):
     damaged = clean_books.unionByName(clean_books.limit(1))
     checks = {r["check"] for r in Q.key_integrity(damaged, clean_categories).collect()}
     assert checks == {"book_id_repeated"}
+
+
+def _name_norm(text):
+    import html
+    return " ".join(unicodedata.normalize("NFKC", html.unescape(text)).casefold().split())
+
+
+def test_category_variant_groups_against_python(spark):
+    folder = tables_dir("odd")
+    cats = pd.read_parquet(f"{folder}/categories.parquet")
+    books = pd.read_parquet(f"{folder}/books.parquet")
+    per_cat = books.groupby("category_id").size().to_dict()
+    groups = {}
+    for rec in cats.itertuples(index=False):
+        if rec.category_name is None:
+            continue
+        names, ids = groups.setdefault(_name_norm(rec.category_name), (set(), set()))
+        names.add(rec.category_name)
+        ids.add(int(rec.category_id))
+    expected = {k: (len(n), sorted(i), sum(per_cat.get(x, 0) for x in i))
+                for k, (n, i) in groups.items() if len(n) >= 2}
+    got = {r["norm_name"]: (r["n_variants"], list(r["category_ids"]), r["n_books"])
+           for r in SJ.category_variant_groups(spark, folder).collect()}
+    assert got == expected
+    assert expected
+
+
+def test_price_outliers_respect_fences(spark):
+    folder = tables_dir("sf0.01")
+    books = pd.read_parquet(f"{folder}/books.parquet").dropna(subset=["category_id",
+                                                                       "price_gbp"])
+    got = SJ.price_outliers(spark, folder).toPandas()
+    flagged = set(got["book_id"])
+    for cat, rows in got.groupby("category_id"):
+        low, high = rows["fence_low"].iloc[0], rows["fence_high"].iloc[0]
+        members = books[books.category_id == cat]
+        outside = set(members.loc[(members.price_gbp < low) | (members.price_gbp > high),
+                                  "book_id"])
+        assert outside == set(rows["book_id"])
+    assert flagged <= set(books["book_id"])

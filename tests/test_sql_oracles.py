@@ -65,3 +65,10 @@ def test_matches_sql(spark, name, size):
     folder = tables_dir(size)
     expected = duck_connection(folder).sql(sql).df()
     assert_same_rows(job(spark, folder), expected)
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_listing_first_seen(spark, size):
+    folder = tables_dir(size)
+    expected = duck_connection(folder).sql(L.LISTING_FIRST_SEEN_SQL).df()
+    assert_same_rows(CJ.listing_first_seen(spark, folder), expected)
