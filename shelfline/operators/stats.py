@@ -2,30 +2,49 @@
 
 The exact median counts rows per distinct value (a partial aggregation, so a
 value repeated a billion times is one row after the map side), then finds the
-middle ranks with a distributed running sum over the value counts.
+middle ranks with a running count over the value counts: a window per key
+when the number of distinct values is checked to be bounded, else the
+distributed ordered scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import durable
+from .joins import small_enough
 from .ordered import with_running_sum
 
+# Up to this many distinct values per call, the running count over the value
+# counts is a window per key; beyond it, the distributed ordered scan.
+WINDOW_MAX_VALUES = 1_000_000
+
 
 def exact_medians(values: DataFrame, key: str, value: str) -> DataFrame:
     """Per ``key``: the exact median of non-null ``value`` (mean of the middle two).
 
     Returns ``key, n, median`` with one row per key holding at least one value.
+    Values are first counted per distinct value and stored. A window per key
+    then runs over those counts when a capped count shows there are at most
+    ``WINDOW_MAX_VALUES`` of them; otherwise the running count comes from the
+    ordered scan, which has no such bound.
     """
-    counts = (values.where(F.col(value).isNotNull())
-              .groupBy(key, value).agg(F.count(F.lit(1)).alias("_n")))
-    ranked = with_running_sum(counts, [F.col(key).asc_nulls_first(), F.col(value).asc()], "_n",
-                              "_cum")
-    # _cum runs over all keys; rebase it so each key counts from zero.
-    per_key = ranked.groupBy(key).agg(F.sum("_n").alias("n"), F.min("_cum").alias("_start"))
-    rows = ranked.join(per_key, key)
-    below = F.col("_cum") - F.col("_start")
+    counts = durable(values.where(F.col(value).isNotNull())
+                     .groupBy(key, value).agg(F.count(F.lit(1)).alias("_n")))
+    if small_enough(counts, WINDOW_MAX_VALUES):
+        earlier = Window.partitionBy(key).orderBy(value).rowsBetween(
+            Window.unboundedPreceding, -1)
+        rows = counts.withColumn("_below", F.coalesce(F.sum("_n").over(earlier), F.lit(0))) \
+            .withColumn("n", F.sum("_n").over(Window.partitionBy(key)))
+    else:
+        ranked = with_running_sum(counts, [F.col(key).asc_nulls_first(), F.col(value).asc()],
+                                  "_n", "_cum")
+        # _cum runs over all keys; rebase it so each key counts from zero.
+        per_key = ranked.groupBy(key).agg(F.sum("_n").alias("n"),
+                                          F.min("_cum").alias("_start"))
+        rows = ranked.join(per_key, key).withColumn("_below", F.col("_cum") - F.col("_start"))
+    below = F.col("_below")
     low_rank = F.floor((F.col("n") + 1) / 2)
     high_rank = F.floor(F.col("n") / 2) + 1
 

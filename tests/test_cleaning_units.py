@@ -11,6 +11,7 @@ from shelfline.functions.parsing import double_text, price_gbp, price_inr
 from shelfline.operators import cleaning as C
 from shelfline.operators import modeling as M
 from shelfline.operators.ordered import with_position, with_previous, with_running_max_before
+from shelfline.operators import stats
 from shelfline.operators.stats import exact_medians
 from shelfline.sources.tables import RAW_LISTINGS_DDL
 
@@ -93,7 +94,9 @@ def test_fallback_fills_and_empty_result(spark):
     assert out.columns == C.CLEAN_COLUMNS
 
 
-def test_exact_median_even_odd_and_rounding(spark):
+@pytest.mark.parametrize("window_max", [0, 1_000_000])
+def test_exact_median_even_odd_and_rounding(spark, monkeypatch, window_max):
+    monkeypatch.setattr(stats, "WINDOW_MAX_VALUES", window_max)
     values = [("a", 1.0), ("a", 4.0), ("a", 2.0), ("a", 3.0),
               ("b", 5.0), ("b", 1.0), ("b", 5.0), ("c", None)]
     df = spark.createDataFrame(values, "k string, v double").repartition(3)
