@@ -14,6 +14,8 @@ cuts the lineage of each stage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,14 +44,18 @@ def answer_named_queries(spark: SparkSession, books: DataFrame, categories: Data
     Manifest columns: query_name, columns (output names without pos, comma
     separated), n_rows. Each result is written sorted by its position.
     """
-    parts = []
-    for name, result in QY.named_queries(spark, books, categories).items():
+    def store(item):
+        name, result = item
         ordered = result.orderBy("pos") if "pos" in result.columns else result
         stored = S.write_table(ordered, f"{out}/{name}")
         columns = ",".join(c for c in stored.columns if c != "pos")
-        parts.append(stored.agg(F.count(F.lit(1)).alias("n_rows"))
-                     .select(F.lit(name).alias("query_name"), F.lit(columns).alias("columns"),
-                             "n_rows"))
+        return (stored.agg(F.count(F.lit(1)).alias("n_rows"))
+                .select(F.lit(name).alias("query_name"), F.lit(columns).alias("columns"),
+                        "n_rows"))
+
+    # The five results are independent; their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        parts = list(pool.map(store, QY.named_queries(spark, books, categories).items()))
     manifest = parts[0]
     for p in parts[1:]:
         manifest = manifest.unionByName(p)
