@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.parsing import is_missing_text, price_gbp
+from ..functions.parsing import in_stock_flag, is_missing_text, price_gbp
 from ..sources.tables import RAW_LISTINGS_DDL
 from .cleaning import distinct_deliveries
 from .ordered import with_previous, with_running_max_before
@@ -85,6 +85,28 @@ def price_changes(raw: DataFrame) -> DataFrame:
                     F.col("price_gbp").alias("new_price")))
 
 
+def stock_turnover(raw: DataFrame) -> DataFrame:
+    """Per category and scrape run: re-sighted listings, and how many changed stock state.
+
+    Each sighting whose stock text parses is compared with the listing's
+    previous such sighting (by scraped_at, then src_order); the result counts,
+    per category and batch of the later sighting, the comparisons made, the
+    listings that went out of stock and those that came back.
+    """
+    flagged = (sightings(raw).select(*LISTING_KEY, "batch_id", "src_order", "scraped_at",
+                                     in_stock_flag(F.col("availability")).alias("in_stock"))
+               .where(F.col("in_stock").isNotNull()))
+    order = [F.col(c).asc() for c in LISTING_KEY + ["scraped_at", "src_order"]]
+    paired = with_previous(flagged, order, LISTING_KEY + ["in_stock"])
+    same_listing = reduce(lambda a, b: a & b,
+                          [F.col(c).eqNullSafe(F.col("prev_" + c)) for c in LISTING_KEY])
+    compared = paired.where(same_listing)
+    return compared.groupBy("category", "batch_id").agg(
+        F.count(F.lit(1)).alias("n_compared"),
+        F.count_if(F.col("prev_in_stock") & ~F.col("in_stock")).alias("went_out"),
+        F.count_if(~F.col("prev_in_stock") & F.col("in_stock")).alias("came_back"))
+
+
 def late_rows_report(raw: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Rows scraped at least ``late_after_seconds`` before a row that arrived ahead of them."""
     rows = distinct_deliveries(raw).select("src_order", "batch_id", "scraped_at")
@@ -196,5 +218,22 @@ SELECT s.site, title, category, min(batch_id) AS first_batch_id, max(batch_id) A
 FROM s JOIN latest l ON s.site = l.site
 GROUP BY s.site, title, category"""
 
+STOCK_TURNOVER_SQL = f"""WITH {_DEDUP},
+s AS (
+  SELECT site, title, category, batch_id, src_order, scraped_at,
+    CASE WHEN contains(lower(availability), 'in stock') THEN true
+         WHEN contains(lower(availability), 'out of stock') THEN false END AS in_stock
+  FROM dedup WHERE coalesce(title, '') <> '' AND coalesce(category, '') <> ''
+),
+q AS (
+  SELECT *, lag(in_stock) OVER (PARTITION BY site, title, category
+                                ORDER BY scraped_at, src_order) AS prev_in_stock
+  FROM s WHERE in_stock IS NOT NULL
+)
+SELECT category, batch_id, count(*) AS n_compared,
+  count(*) FILTER (WHERE prev_in_stock AND NOT in_stock) AS went_out,
+  count(*) FILTER (WHERE NOT prev_in_stock AND in_stock) AS came_back
+FROM q WHERE prev_in_stock IS NOT NULL GROUP BY category, batch_id"""
+
 LISTING_CONCAT_SQL = """SELECT src_order, batch_id, scraped_at, site, title, price, star_rating,
   availability, category FROM raw_listings"""

@@ -131,6 +131,11 @@ def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.price_changes(tables.raw_listings(spark, tables_dir))
 
 
+def stock_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings that went out of stock or came back, per category and scrape run."""
+    return L.stock_turnover(tables.raw_listings(spark, tables_dir))
+
+
 def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows scraped at least an hour before a row that arrived ahead of them."""
     return L.late_rows_report(tables.raw_listings(spark, tables_dir))

@@ -130,3 +130,11 @@ def test_reader_edge_cases():
          "availability": "In stock"}]
     assert page["next_href"] == "page-2.html"
     assert read_page(None) == {"links": [], "cards": [], "next_href": None}
+
+
+def test_reader_survives_other_web_pages():
+    pages = pd.read_parquet(f"{tables_dir('sf0.01')}/pages.parquet", columns=["html"])
+    for html in pages["html"]:
+        page = read_page(html)
+        assert isinstance(page["links"], list) and isinstance(page["cards"], list)
+    assert len(pages) > 0

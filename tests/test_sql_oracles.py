@@ -38,6 +38,7 @@ CASES = {
     "price_changes": (CJ.price_changes, L.PRICE_CHANGES_SQL),
     "late_rows_report": (CJ.late_rows_report, L.LATE_ROWS_SQL),
     "most_repeated_titles": (CJ.most_repeated_titles, L.MOST_REPEATED_TITLES_SQL),
+    "stock_turnover": (CJ.stock_turnover, L.STOCK_TURNOVER_SQL),
     "q1_top_priced": (SJ.q1_top_priced, QY.duckdb_text(QY.Q1_TOP_PRICED_SQL)),
     "q2_distinct_categories": (SJ.q2_distinct_categories,
                                QY.duckdb_text(QY.Q2_DISTINCT_CATEGORIES_SQL)),
