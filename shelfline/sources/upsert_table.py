@@ -3,44 +3,91 @@
 Each micro-batch's changed rows are written under their own epoch folder with
 overwrite semantics, so a batch replayed after a restart replaces its own
 earlier attempt and is never applied twice. Readers see, for every key, the
-row of the latest epoch that touched it (merge on read). ``compact`` folds the
-log into one snapshot epoch so reads stay cheap as the log grows.
+row of the latest epoch that touched it (merge on read).
+
+Every ``snapshot_every`` epochs the current rows are also written once as a
+snapshot, and its epoch is recorded in a small index table. A read then takes
+the latest snapshot plus only the epochs after it (partition pruning skips
+the rest), so reads do not grow with the life of the stream. A snapshot is
+derived only from epochs up to its own, so rewriting it on a replay gives the
+same rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 EPOCH = "epoch"
+SNAPSHOT_EVERY = 50
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 class UpsertTable:
-    def __init__(self, spark: SparkSession, root: str, key: list[str], schema: StructType):
+    def __init__(self, spark: SparkSession, root: str, key: list[str], schema: StructType,
+                 snapshot_every: int = SNAPSHOT_EVERY):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.schema = schema
+        self.snapshot_every = snapshot_every
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
         """Store one micro-batch of changed rows; idempotent for a given epoch."""
         batch.select(*self.schema.fieldNames()).write.mode("overwrite") \
-            .parquet(f"{self.root}/{EPOCH}={epoch_id}")
+            .parquet(f"{self.root}/log/{EPOCH}={epoch_id}")
+        if self.snapshot_every and epoch_id % self.snapshot_every == self.snapshot_every - 1:
+            self.snapshot(epoch_id)
 
-    def _log(self) -> DataFrame:
-        schema = StructType(self.schema.fields).add(EPOCH, "long")
-        try:
-            return self.spark.read.schema(schema).parquet(self.root)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], schema)
-            raise
+    def _with_epoch(self) -> StructType:
+        return StructType(self.schema.fields + [StructField(EPOCH, LongType())])
 
-    def current(self) -> DataFrame:
-        """Every key's row from the latest epoch that wrote it."""
+    def _latest_snapshot(self, upto: int | None = None) -> int | None:
+        index = _read_or_empty(self.spark, f"{self.root}/snapshots",
+                               StructType([StructField(EPOCH, LongType())]))
+        if upto is not None:
+            index = index.where(F.col(EPOCH) <= upto)
+        return index.agg(F.max(EPOCH)).first()[0]
+
+    def _rows(self, upto: int | None = None, since: int | None = None) -> DataFrame:
+        """Rows of snapshot ``since`` (tagged with its epoch) and logged rows after it."""
+        log = _read_or_empty(self.spark, f"{self.root}/log", self._with_epoch())
+        if since is not None:
+            log = log.where(F.col(EPOCH) > since)
+        if upto is not None:
+            log = log.where(F.col(EPOCH) <= upto)
+        if since is None:
+            return log
+        snap = _read_or_empty(self.spark, f"{self.root}/snapshot/{EPOCH}={since}", self.schema)
+        return snap.withColumn(EPOCH, F.lit(since).cast("long")).unionByName(log)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
         values = [c for c in self.schema.fieldNames() if c not in self.key]
         latest = F.max_by(F.struct(*values), F.col(EPOCH)).alias("v")
-        return (self._log().groupBy(*self.key).agg(latest)
+        return (rows.groupBy(*self.key).agg(latest)
                 .select(*self.key, *[F.col("v")[c].alias(c) for c in values]))
 
+    def current(self) -> DataFrame:
+        """Every key's row from the latest epoch that wrote it."""
+        return self._merge(self._rows(since=self._latest_snapshot()))
+
+    def snapshot(self, epoch_id: int) -> None:
+        """Write the rows current at ``epoch_id`` as a snapshot and index it.
+
+        Built from the previous snapshot and the log, never from a snapshot at
+        this epoch, so a replay rewrites the same rows.
+        """
+        rows = self._rows(upto=epoch_id, since=self._latest_snapshot(upto=epoch_id - 1))
+        self._merge(rows).write.mode("overwrite") \
+            .parquet(f"{self.root}/snapshot/{EPOCH}={epoch_id}")
+        self.spark.createDataFrame([(epoch_id,)], f"{EPOCH} long") \
+            .write.mode("append").parquet(f"{self.root}/snapshots")
