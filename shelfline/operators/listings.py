@@ -19,6 +19,7 @@ from ..functions.parsing import in_stock_flag, is_missing_text, price_gbp
 from ..sources.tables import RAW_LISTINGS_DDL
 from .cleaning import distinct_deliveries
 from .ordered import with_previous, with_running_max_before
+from .stats import exact_medians
 
 LISTING_KEY = ["site", "title", "category"]
 LATE_AFTER_SECONDS = 3600
@@ -107,6 +108,27 @@ def stock_turnover(raw: DataFrame) -> DataFrame:
         F.count_if(~F.col("prev_in_stock") & F.col("in_stock")).alias("came_back"))
 
 
+def price_index_by_run(raw: DataFrame) -> DataFrame:
+    """Per category and scrape run: the exact median parsed price and its change.
+
+    Listings are counted once per delivery; sightings whose price does not
+    parse are left out. ``prev_median`` is the category's median in its
+    previous run that priced anything (by batch_id), ``change`` the
+    difference. Medians use the exact-median operator keyed by (category,
+    run); the run-to-run window is per category over one row per run.
+    """
+    priced = (sightings(raw).select("category", "batch_id",
+                                    price_gbp(F.col("price")).alias("price_gbp"))
+              .where(F.col("price_gbp").isNotNull())
+              .select(F.struct("category", "batch_id").alias("_grp"), "price_gbp"))
+    medians = exact_medians(priced, "_grp", "price_gbp").select(
+        "_grp.category", "_grp.batch_id", F.col("n").alias("n_priced"),
+        F.col("median").alias("median_price"))
+    runs = Window.partitionBy("category").orderBy("batch_id")
+    return (medians.withColumn("prev_median", F.lag("median_price").over(runs))
+            .withColumn("change", F.col("median_price") - F.col("prev_median")))
+
+
 def late_rows_report(raw: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Rows scraped at least ``late_after_seconds`` before a row that arrived ahead of them."""
     rows = distinct_deliveries(raw).select("src_order", "batch_id", "scraped_at")
@@ -235,5 +257,26 @@ SELECT category, batch_id, count(*) AS n_compared,
   count(*) FILTER (WHERE NOT prev_in_stock AND in_stock) AS came_back
 FROM q WHERE prev_in_stock IS NOT NULL GROUP BY category, batch_id"""
 
+PRICE_INDEX_BY_RUN_SQL = f"""WITH {_DEDUP},
+s AS (
+  SELECT category, batch_id,
+    CASE WHEN regexp_extract(price, '[0-9.]+', 0) <> ''
+         THEN TRY_CAST(regexp_extract(price, '[0-9.]+', 0) AS DOUBLE) END AS p
+  FROM dedup WHERE coalesce(title, '') <> '' AND coalesce(category, '') <> ''
+),
+r AS (
+  SELECT category, batch_id, p,
+    row_number() OVER (PARTITION BY category, batch_id ORDER BY p) AS rk,
+    count(*) OVER (PARTITION BY category, batch_id) AS m
+  FROM s WHERE p IS NOT NULL
+),
+med AS (
+  SELECT category, batch_id, max(m) AS n_priced, (min(p) + max(p)) / 2 AS median_price
+  FROM r WHERE rk IN ((m + 1) // 2, m // 2 + 1) GROUP BY category, batch_id
+)
+SELECT *, lag(median_price) OVER (PARTITION BY category ORDER BY batch_id) AS prev_median,
+  median_price - lag(median_price) OVER (PARTITION BY category ORDER BY batch_id) AS change
+FROM med"""
+
 LISTING_CONCAT_SQL = """SELECT src_order, batch_id, scraped_at, site, title, price, star_rating,
   availability, category FROM raw_listings"""

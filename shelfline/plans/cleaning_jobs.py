@@ -136,6 +136,11 @@ def stock_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.stock_turnover(tables.raw_listings(spark, tables_dir))
 
 
+def price_index_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median parsed price per category and scrape run, with its change between runs."""
+    return L.price_index_by_run(tables.raw_listings(spark, tables_dir))
+
+
 def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows scraped at least an hour before a row that arrived ahead of them."""
     return L.late_rows_report(tables.raw_listings(spark, tables_dir))

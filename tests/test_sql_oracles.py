@@ -39,6 +39,7 @@ CASES = {
     "late_rows_report": (CJ.late_rows_report, L.LATE_ROWS_SQL),
     "most_repeated_titles": (CJ.most_repeated_titles, L.MOST_REPEATED_TITLES_SQL),
     "stock_turnover": (CJ.stock_turnover, L.STOCK_TURNOVER_SQL),
+    "price_index_by_run": (CJ.price_index_by_run, L.PRICE_INDEX_BY_RUN_SQL),
     "q1_top_priced": (SJ.q1_top_priced, QY.duckdb_text(QY.Q1_TOP_PRICED_SQL)),
     "q2_distinct_categories": (SJ.q2_distinct_categories,
                                QY.duckdb_text(QY.Q2_DISTINCT_CATEGORIES_SQL)),
@@ -73,3 +74,11 @@ def test_listing_first_seen(spark, size):
     folder = tables_dir(size)
     expected = duck_connection(folder).sql(L.LISTING_FIRST_SEEN_SQL).df()
     assert_same_rows(CJ.listing_first_seen(spark, folder), expected)
+
+
+def test_price_index_on_the_ordered_scan_path(spark, monkeypatch):
+    from shelfline.operators import stats
+    monkeypatch.setattr(stats, "WINDOW_MAX_VALUES", 0)
+    folder = tables_dir("odd")
+    expected = duck_connection(folder).sql(L.PRICE_INDEX_BY_RUN_SQL).df()
+    assert_same_rows(CJ.price_index_by_run(spark, folder), expected)
