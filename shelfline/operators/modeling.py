@@ -15,10 +15,6 @@ from .cleaning import PARSED_LISTINGS_SQL
 from .joins import join_dimension
 from .ordered import with_position
 
-BOOK_COLUMNS = ["book_id", "title", "price_gbp", "price_inr", "rating", "in_stock",
-                "category_id"]
-
-
 def category_dimension(clean: DataFrame) -> DataFrame:
     """Distinct clean category names, byte for byte, numbered from 1 in code-point order."""
     names = clean.select(F.col("category").alias("category_name")).distinct()

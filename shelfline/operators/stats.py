@@ -56,12 +56,3 @@ def exact_medians(values: DataFrame, key: str, value: str) -> DataFrame:
                  F.max(F.when(covers(high_rank), F.col(value))).alias("_hi"))
             .select(key, "n", ((F.col("_lo") + F.col("_hi")) / F.lit(2.0)).alias("median")))
 
-
-def approximate_median(values: DataFrame, value: str, accuracy: int = 100_000) -> DataFrame:
-    """One row: a value of ``value`` whose rank is within n / accuracy of the middle.
-
-    ``percentile_approx`` keeps a fixed-size sketch per task and merges the
-    sketches, so memory does not grow with the number of rows or values.
-    """
-    return values.agg(F.percentile_approx(F.col(value), 0.5, accuracy).alias("median"),
-                      F.count(F.col(value)).alias("n"))

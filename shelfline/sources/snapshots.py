@@ -18,8 +18,6 @@ from .tables import BOOKS_DDL, CATEGORIES_DDL, RAW_SNAPSHOT_DDL
 
 RAW_SNAPSHOT_COLUMNS = ["src_order", "title", "price", "star_rating", "availability",
                         "category"]
-CLEAN_CSV_COLUMNS = ["title", "category", "price_gbp", "rating", "in_stock", "price_inr",
-                     "src_order"]
 CLEAN_CSV_DDL = ("title STRING, category STRING, price_gbp STRING, rating STRING, "
                  "in_stock STRING, price_inr STRING, src_order STRING")
 

@@ -137,3 +137,14 @@ def test_previous_row_and_running_max(spark):
 def test_double_text(spark, value, text):
     df = spark.createDataFrame([(value,)], "v double")
     assert df.select(double_text(F.col("v"))).first()[0] == text
+
+
+def test_listing_concat_keeps_every_row(spark):
+    from shelfline.operators.listings import listing_concat
+    ts = dt.datetime(2026, 3, 2)
+    first = [(1, 0, ts, "s", "A", "£1", "One", "In stock", "c"),
+             (1, 0, ts, "s", "A", "£1", "One", "In stock", "c")]
+    second = [(2, 1, ts, "s", "A", "£2", "One", "In stock", "c")]
+    batches = [spark.createDataFrame(rows, RAW_LISTINGS_DDL) for rows in (second, first)]
+    got = sorted(tuple(r) for r in listing_concat(batches).collect())
+    assert got == sorted(first + second)
