@@ -71,18 +71,26 @@ def reconcile_q5(spark: SparkSession, books: DataFrame, categories: DataFrame,
 
 
 def run_from_raw(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
-    """The batch run over raw listings; returns ``query_name, n_rows`` per named query."""
-    S.write_raw_snapshot(raw, f"{out}/raw_snapshot")
-    # Three steps read the parsed rows; store them once instead of de-duplicating thrice.
-    parsed = durable(C.parse_listings(raw))
-    fills = C.median_fills(parsed)
-    clean = S.write_table(C.fill_and_convert(parsed, fills), f"{out}/clean")
-    S.write_table(C.cleaning_audit(parsed), f"{out}/cleaning_audit")
-    store = S.StarStore(spark, f"{out}/star")
-    load_star_schema(clean, store)
-    books, categories = store.books(), store.categories()
-    manifest = answer_named_queries(spark, books, categories, f"{out}/queries")
-    reconcile_q5(spark, books, categories, f"{out}/queries")
+    """The batch run over raw listings; returns ``query_name, n_rows`` per named query.
+
+    The raw snapshot and the cleaning audit do not feed later steps, so their
+    jobs run in background threads while cleaning and loading go on.
+    """
+    with ThreadPoolExecutor(max_workers=2) as side_jobs:
+        snapshot = side_jobs.submit(S.write_raw_snapshot, raw, f"{out}/raw_snapshot")
+        # Three steps read the parsed rows; store them once instead of de-duplicating thrice.
+        parsed = durable(C.parse_listings(raw))
+        audit = side_jobs.submit(S.write_table, C.cleaning_audit(parsed),
+                                 f"{out}/cleaning_audit")
+        fills = C.median_fills(parsed)
+        clean = S.write_table(C.fill_and_convert(parsed, fills), f"{out}/clean")
+        store = S.StarStore(spark, f"{out}/star")
+        load_star_schema(clean, store)
+        books, categories = store.books(), store.categories()
+        manifest = answer_named_queries(spark, books, categories, f"{out}/queries")
+        reconcile_q5(spark, books, categories, f"{out}/queries")
+        snapshot.result()
+        audit.result()
     return manifest.select("query_name", "n_rows")
 
 
