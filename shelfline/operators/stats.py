@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import durable
-from .joins import small_enough
+from ..session import durable_counted
 from .ordered import with_running_sum
 
 # Up to this many distinct values per call, the running count over the value
@@ -30,9 +29,9 @@ def exact_medians(values: DataFrame, key: str, value: str) -> DataFrame:
     ``WINDOW_MAX_VALUES`` of them; otherwise the running count comes from the
     ordered scan, which has no such bound.
     """
-    counts = durable(values.where(F.col(value).isNotNull())
-                     .groupBy(key, value).agg(F.count(F.lit(1)).alias("_n")))
-    if small_enough(counts, WINDOW_MAX_VALUES):
+    counts, n_values = durable_counted(values.where(F.col(value).isNotNull())
+                                       .groupBy(key, value).agg(F.count(F.lit(1)).alias("_n")))
+    if n_values <= WINDOW_MAX_VALUES:
         earlier = Window.partitionBy(key).orderBy(value).rowsBetween(
             Window.unboundedPreceding, -1)
         rows = counts.withColumn("_below", F.coalesce(F.sum("_n").over(earlier), F.lit(0))) \

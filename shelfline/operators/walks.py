@@ -34,7 +34,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import durable
+from ..session import durable, durable_counted
 
 
 @dataclass
@@ -51,16 +51,14 @@ def _compose(first: DataFrame, second: DataFrame) -> DataFrame:
 
 def jump_tables(succ: DataFrame) -> JumpTables:
     """Pointer-doubling tables of ``succ`` (columns u, v; one row per u)."""
-    base = durable(succ.select("u", "v"))
-    n = base.count()
+    base, n = durable_counted(succ.select("u", "v"))
     if n == 0:
         return JumpTables(levels=[], cycle=None)
     # 2^top steps from any page land on a cycle once top covers every tail.
     top = max(1, math.ceil(math.log2(n + 1)))
     levels, sizes = [base], [n]
     while len(levels) <= top:
-        nxt = durable(_compose(levels[-1], levels[-1]))
-        size = nxt.count()
+        nxt, size = durable_counted(_compose(levels[-1], levels[-1]))
         if size == 0:
             return JumpTables(levels=levels, cycle=None)
         if size == sizes[-1]:
@@ -79,9 +77,9 @@ def cycle_lengths(tables: JumpTables) -> DataFrame:
     if tables.cycle is None:
         return spark.createDataFrame([], "u string, cycle_len int") if spark else None
     on_cycle = tables.levels[0].join(tables.cycle, "u", "left_semi")
-    label = durable(on_cycle.select("u", "v", F.col("u").alias("m")))
+    label, n_cycle = durable_counted(on_cycle.select("u", "v", F.col("u").alias("m")))
     # A cycle is no longer than the number of cycle pages.
-    rounds = max(1, math.ceil(math.log2(label.count() + 1)))
+    rounds = max(1, math.ceil(math.log2(n_cycle + 1)))
     for _ in range(rounds):
         ahead = label.select(F.col("u").alias("v"), F.col("v").alias("v2"), F.col("m").alias("m2"))
         label = durable(label.join(ahead, "v").select(
