@@ -124,6 +124,7 @@ def sidebar_links(state: DataFrame) -> DataFrame:
 
 
 def category_links(state: DataFrame) -> DataFrame:
+    """Sidebar categories of every site, in sidebar order, with absolute listing URLs."""
     return sidebar_links(state).select("site", "category_pos", "category", "url")
 
 
@@ -166,13 +167,11 @@ def walk_chains(state: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFram
             .select(*CHAIN_KEY, "category", (F.col("dist") + 1).cast("int").alias("page_no"),
                     F.col("node").alias("url"), F.col("n_cards").cast("int").alias("n_cards")))
     # Why each walk ended: at its first page, at the page after its last, or on a cycle.
-    info = state.select("url", "status", "ok", "n_cards", "next_url")
+    info = state.select("url", "status", "next_url")
     after = (ends.join(info, ends["last"] == info["url"], "left")
              .select("s", "cycle", F.col("next_url").alias("_after")))
     at = info.select(F.col("url").alias("_at"), F.lit(True).alias("_fetched"),
-                     F.col("status").alias("_status"), F.col("ok").alias("_ok"),
-                     F.col("n_cards").alias("_n"))
-
+                     F.col("status").alias("_status"))
     walked = (links.join(after, links["url"] == after["s"], "left")
               .join(at, F.coalesce(F.col("_after"), F.col("url")) == F.col("_at"), "left"))
     unusable = (F.when(F.col("_fetched").isNull(), F.lit("missing"))
@@ -189,6 +188,7 @@ def walk_chains(state: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def pagination_walk(state: DataFrame) -> DataFrame:
+    """Every listing page reached from a sidebar category, with its page number."""
     used, _ = walk_chains(state, category_links(state))
     return used
 
