@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import in_stock_flag, is_missing_text, price_gbp
 from ..sources.tables import RAW_LISTINGS_DDL
 from .cleaning import distinct_deliveries
+from .joins import join_dimension
 from .ordered import with_previous, with_running_max_before
 from .stats import exact_medians
 
@@ -59,7 +60,7 @@ def listing_first_seen(raw: DataFrame) -> DataFrame:
         F.min("batch_id").alias("first_batch_id"), F.max("batch_id").alias("last_batch_id"),
         F.min("scraped_at").alias("first_seen"), F.max("scraped_at").alias("last_seen"),
         F.count(F.lit(1)).alias("n_sightings"))
-    return (per_listing.join(latest_run, "site")
+    return (join_dimension(per_listing, latest_run, "site")
             .select(*LISTING_KEY, "first_batch_id", "last_batch_id", "first_seen", "last_seen",
                     "n_sightings", (F.col("last_batch_id") == F.col("_latest"))
                     .alias("still_listed")))

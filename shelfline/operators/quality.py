@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.parsing import price_inr
+from .joins import join_dimension
 
 
 def key_integrity(books: DataFrame, categories: DataFrame) -> DataFrame:
@@ -125,7 +126,7 @@ def category_variant_groups(books: DataFrame, categories: DataFrame) -> DataFram
         .withColumn("norm_name", normalized_name(F.col("category_name")))
     per_category = books.where(F.col("category_id").isNotNull()).groupBy("category_id") \
         .agg(F.count(F.lit(1)).alias("_n"))
-    joined = named.join(per_category, "category_id", "left")
+    joined = join_dimension(named, per_category, "category_id", "left")
     return (joined.groupBy("norm_name")
             .agg(F.count_distinct("category_name").alias("n_variants"),
                  F.array_sort(F.collect_set("category_id")).alias("category_ids"),
@@ -149,7 +150,7 @@ def price_outliers(books: DataFrame, fence: float = 3.0, accuracy: int = 10_000)
                               F.col("q")[1].alias("p75"),
                               (F.col("q")[0] - F.lit(fence) * spread).alias("fence_low"),
                               (F.col("q")[1] + F.lit(fence) * spread).alias("fence_high"))
-    return (priced.join(fences, "category_id")
+    return (join_dimension(priced, fences, "category_id")
             .where((F.col("price_gbp") < F.col("fence_low"))
                    | (F.col("price_gbp") > F.col("fence_high")))
             .select("book_id", "category_id", "title", "price_gbp", "p25", "p75", "fence_low",
