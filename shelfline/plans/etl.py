@@ -189,10 +189,13 @@ def q5_readback_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = run_folder(spark, "readback")
     books, categories = tables.books(spark, tables_dir), tables.categories(spark, tables_dir)
-    S.write_table(QY.q1_top_priced(books), f"{out}/q1_top_priced")
-    S.write_table(QY.q3_price_range(books), f"{out}/q3_price_range")
-    return reconcile_q5(spark, books, categories, out).select("only_left", "only_right",
-                                                              "identical")
+    with ThreadPoolExecutor(max_workers=2) as side_jobs:
+        q1 = side_jobs.submit(S.write_table, QY.q1_top_priced(books), f"{out}/q1_top_priced")
+        q3 = side_jobs.submit(S.write_table, QY.q3_price_range(books), f"{out}/q3_price_range")
+        verdict = reconcile_q5(spark, books, categories, out)
+        q1.result()
+        q3.result()
+    return verdict.select("only_left", "only_right", "identical")
 
 
 def star_overwrite_sink(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,3 +42,8 @@ def test_filters_reach_the_scan(spark):
     plan = _plan(SJ.q1_top_priced(spark, tables_dir("sf0.01")))
     assert "TakeOrderedAndProject" in plan
     assert "GreaterThanOrEqual(rating,4)" in plan and "EqualTo(in_stock,1)" in plan
+
+
+def test_redelivered_copies_combine_before_the_shuffle(spark):
+    plan = _plan(CJ.tolerant_parse(spark, tables_dir("sf0.01")))
+    assert "partial_first" in plan
