@@ -25,7 +25,7 @@ from ..operators import modeling as M
 from ..operators import quality as Q
 from ..operators import queries as QY
 from ..operators.ordered import with_position
-from ..session import durable, run_folder
+from ..session import durable, intermediate_tables, run_folder
 from ..sources import snapshots as S
 from ..sources import tables
 
@@ -74,8 +74,15 @@ def run_from_raw(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     """The batch run over raw listings; returns ``query_name, n_rows`` per named query.
 
     The raw snapshot and the cleaning audit do not feed later steps, so their
-    jobs run in background threads while cleaning and loading go on.
+    jobs run in background threads while cleaning and loading go on. The
+    intermediate tables the run stores are removed when it ends; its results
+    are all read from its own outputs under ``out``.
     """
+    with intermediate_tables(spark):
+        return _run_from_raw(spark, raw, out)
+
+
+def _run_from_raw(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     with ThreadPoolExecutor(max_workers=2) as side_jobs:
         snapshot = side_jobs.submit(S.write_raw_snapshot, raw, f"{out}/raw_snapshot")
         # Three steps read the parsed rows; store them once instead of de-duplicating thrice.
@@ -111,9 +118,9 @@ def scrape_pages(pages: DataFrame) -> DataFrame:
 
 def run_from_pages(spark: SparkSession, pages: DataFrame, out: str) -> DataFrame:
     """The batch run starting from stored shop pages."""
-    raw = scrape_pages(pages)
-    raw = S.write_table(raw, f"{out}/raw_listings")
-    return run_from_raw(spark, raw, out)
+    with intermediate_tables(spark):
+        raw = S.write_table(scrape_pages(pages), f"{out}/raw_listings")
+        return _run_from_raw(spark, raw, out)
 
 
 def _manifest_sql(books: str, categories: str, prefix: str = "") -> str:

@@ -7,7 +7,9 @@ executor can reach. Nothing here picks a machine-local folder on its own.
 
 from __future__ import annotations
 
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +53,38 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
 
 
+_scopes: list[list[str]] = []
+_scopes_lock = threading.Lock()
+
+
+def _record(path: str) -> None:
+    with _scopes_lock:
+        if _scopes:
+            _scopes[-1].append(path)
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession):
+    """Remove, on leaving, the intermediate tables this block stored with ``durable``.
+
+    Only for blocks whose results are read from their own written outputs,
+    never from the intermediate tables; nothing else is removed.
+    """
+    made: list[str] = []
+    with _scopes_lock:
+        _scopes.append(made)
+    try:
+        yield
+    finally:
+        with _scopes_lock:
+            _scopes.remove(made)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(conf).delete(target, True)
+
+
 def durable(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
@@ -62,6 +96,7 @@ def durable(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    _record(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -73,6 +108,7 @@ def durable_counted(df: DataFrame) -> tuple[DataFrame, int]:
 
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    _record(path)
     seen = Observation()
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
     return spark.read.schema(df.schema).parquet(path), int(seen.get["rows"])

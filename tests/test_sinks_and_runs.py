@@ -164,3 +164,16 @@ def test_append_job_returns_new_books(spark):
     assert got.columns == ["book_id", "title", "price_gbp", "price_inr", "rating", "in_stock",
                            "category_id"]
     assert got.where(F.col("category_id").isNull()).count() == 0
+
+
+def test_runs_remove_only_their_intermediate_tables(spark):
+    import os
+    from shelfline.session import checkpoint_root, durable
+    kept = durable(spark.range(3))
+    tables_root = checkpoint_root(spark) + "/tables"
+    before = set(os.listdir(tables_root))
+    raw = tables.raw_listings(spark, tables_dir("odd"))
+    counts = etl.run_from_raw(spark, raw, _folder())
+    assert counts.count() == 5
+    assert set(os.listdir(tables_root)) == before
+    assert kept.count() == 3
