@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning as C
-from ..session import run_folder
+from ..session import intermediate_tables, run_folder
 from ..sources import tables
 from ..sources.star_append import StarAppendStore
 
@@ -19,5 +19,6 @@ def books_incremental_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = StarAppendStore(spark, run_folder(spark, "star-append"),
                             tables.categories(spark, tables_dir),
                             tables.books(spark, tables_dir))
-    clean = C.clean_catalog(tables.raw_listings(spark, tables_dir))
-    return store.append(clean, "raw_listings")
+    with intermediate_tables(spark):
+        clean = C.clean_catalog(tables.raw_listings(spark, tables_dir))
+        return store.append(clean, "raw_listings")

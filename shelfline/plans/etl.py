@@ -179,14 +179,16 @@ def catalog_etl_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_star_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the raw listings, replace the star schema with them, return stored books."""
     store = S.StarStore(spark, run_folder(spark, "star"))
-    return load_star_schema(C.clean_catalog(tables.raw_listings(spark, tables_dir)), store)
+    with intermediate_tables(spark):
+        return load_star_schema(C.clean_catalog(tables.raw_listings(spark, tables_dir)), store)
 
 
 def named_query_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five named queries over the stored star schema, with their manifest."""
-    return answer_named_queries(spark, tables.books(spark, tables_dir),
-                                tables.categories(spark, tables_dir),
-                                run_folder(spark, "named-queries"))
+    with intermediate_tables(spark):
+        return answer_named_queries(spark, tables.books(spark, tables_dir),
+                                    tables.categories(spark, tables_dir),
+                                    run_folder(spark, "named-queries"))
 
 
 def q5_readback_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +198,7 @@ def q5_readback_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = run_folder(spark, "readback")
     books, categories = tables.books(spark, tables_dir), tables.categories(spark, tables_dir)
-    with ThreadPoolExecutor(max_workers=2) as side_jobs:
+    with intermediate_tables(spark), ThreadPoolExecutor(max_workers=2) as side_jobs:
         q1 = side_jobs.submit(S.write_table, QY.q1_top_priced(books), f"{out}/q1_top_priced")
         q3 = side_jobs.submit(S.write_table, QY.q3_price_range(books), f"{out}/q3_price_range")
         verdict = reconcile_q5(spark, books, categories, out)
@@ -222,5 +224,6 @@ def raw_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the clean catalogue as CSV and return the text read back."""
     path = run_folder(spark, "clean-csv") + "/clean"
-    S.write_clean_csv(C.clean_catalog(tables.raw_listings(spark, tables_dir)), path)
+    with intermediate_tables(spark):
+        S.write_clean_csv(C.clean_catalog(tables.raw_listings(spark, tables_dir)), path)
     return S.read_clean_csv(spark, path)
