@@ -25,6 +25,7 @@ from ..functions.html_pages import read_page
 from ..functions.parsing import host_of
 from ..session import durable
 from . import walks as W
+from .joins import join_dimension
 
 # Minimums a site's kept categories must reach.
 MIN_CATEGORIES = 3
@@ -162,7 +163,9 @@ def walk_chains(state: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFram
         .select(F.col("url").alias("s"))
     visits, ends = W.walks(tables, starts)
     cards = state.select(F.col("url").alias("node"), "n_cards")
-    used = (links.join(visits, links["url"] == visits["s"])
+    # Every page of a walk carries its start, so a join keyed on the start
+    # would put a long chain in one task; the sidebar side is broadcast instead.
+    used = (join_dimension(visits, links, visits["s"] == links["url"])
             .join(cards, "node")
             .select(*CHAIN_KEY, "category", (F.col("dist") + 1).cast("int").alias("page_no"),
                     F.col("node").alias("url"), F.col("n_cards").cast("int").alias("n_cards")))
@@ -301,7 +304,7 @@ def site_reachability(state: DataFrame) -> DataFrame:
     succ = state.where((F.col("status") == 200) & F.col("next_url").isNotNull()) \
         .select(F.col("url").alias("u"), F.col("next_url").alias("v"))
     visits, _ = W.walks(W.jump_tables(succ), roots.select("s"))
-    reached = (roots.join(visits, "s")
+    reached = (join_dimension(visits, roots, "s")
                .groupBy("site", F.col("node").alias("url"))
                .agg(F.min(F.col("base") + F.col("dist")).alias("depth")))
     status = state.select("url", F.lit(True).alias("fetched"),
