@@ -267,7 +267,9 @@ def scraped_rows(state: DataFrame, used: DataFrame, quota: DataFrame) -> DataFra
     """Cards of the walked pages of kept categories, as raw listing text."""
     cards = listing_cards(state)
     kept = quota.select(*CHAIN_KEY)
-    pages = used.join(kept, CHAIN_KEY, "left_semi")
+    # All pages of a chain share its key; broadcasting the kept categories
+    # keeps a long chain from being shuffled into one task.
+    pages = join_dimension(used, kept, CHAIN_KEY, "left_semi")
     return (pages.join(cards, "url")
             .select("site", "category_pos", "page_no", "card_pos", "title", "price",
                     "star_rating", "availability", "category"))

@@ -162,7 +162,9 @@ def approx_distinct_titles(raw: DataFrame, rsd: float = 0.01, exact_below: int =
     """
     est = raw.groupBy("category").agg(F.approx_count_distinct("title", rsd).alias("est"))
     small = est.where(F.col("est") < exact_below).select("category")
-    exact = (raw.join(small, raw["category"].eqNullSafe(small["category"]), "left_semi")
+    # Broadcast the few small groups so a hot category is never shuffled whole.
+    exact = (join_dimension(raw, small, raw["category"].eqNullSafe(small["category"]),
+                            "left_semi")
              .where(F.col("title").isNotNull())
              .select("category", "title").distinct()
              .groupBy("category").agg(F.count(F.lit(1)).alias("exact")))
