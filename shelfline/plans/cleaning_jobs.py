@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import cleaning as C
 from ..operators import listings as L
 from ..operators import modeling as M
+from ..session import durable, intermediate_tables, run_folder
 from ..sources import tables
+from ..sources.snapshots import write_table
+from ..sources.upsert_table import UpsertTable
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,13 +47,23 @@ def tolerant_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_unusable(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed listings that have a stock flag, a title and a category."""
-    return C.drop_unusable(_parsed(spark, tables_dir))
+    """Parsed listings that have a stock flag, a title and a category.
+
+    The dropped rows are recorded (src_order, title and reasons) in their own
+    table under a fresh run folder; the kept rows are returned as stored.
+    """
+    out = run_folder(spark, "drop-unusable")
+    with intermediate_tables(spark):
+        parsed = durable(_parsed(spark, tables_dir))
+        write_table(C.dropped_rows(parsed).select("src_order", "title", "reasons"),
+                    f"{out}/dropped")
+        return write_table(C.drop_unusable(parsed), f"{out}/kept")
 
 
 def dropped_rows_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listings the cleaning drops, with every reason."""
-    return C.dropped_rows(_parsed(spark, tables_dir))
+    """Listings the cleaning drops, with every reason, written as their own table."""
+    return write_table(C.dropped_rows(_parsed(spark, tables_dir)),
+                       run_folder(spark, "quarantine") + "/dropped")
 
 
 def price_median_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,8 +79,12 @@ def rating_median_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean typed catalogue."""
-    return _clean(spark, tables_dir)
+    """The clean typed catalogue, written with its cleaning audit beside it."""
+    out = run_folder(spark, "clean")
+    with intermediate_tables(spark):
+        parsed = durable(_parsed(spark, tables_dir))
+        write_table(C.cleaning_audit(parsed), f"{out}/cleaning_audit")
+        return write_table(C.fill_and_convert(parsed, C.median_fills(parsed)), f"{out}/clean")
 
 
 def approx_median_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,8 +93,9 @@ def approx_median_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row of cleaning outcome counts."""
-    return C.cleaning_audit(_parsed(spark, tables_dir))
+    """One row of cleaning outcome counts, written as a table."""
+    return write_table(C.cleaning_audit(_parsed(spark, tables_dir)),
+                       run_folder(spark, "audit") + "/cleaning_audit")
 
 
 def audit_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,8 +135,17 @@ def category_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_listing_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each listing's latest sighting across scrape runs."""
-    return L.latest_listing_state(tables.raw_listings(spark, tables_dir))
+    """Each listing's latest sighting across scrape runs, upserted into a state table.
+
+    The state table is keyed by (site, title, category); this run's rows
+    replace the stored rows of the same keys and leave other keys alone.
+    """
+    from ..streaming.listings import LISTING_STATE_SCHEMA
+    table = UpsertTable(spark, run_folder(spark, "listing-state"),
+                        ["site", "title", "category"], LISTING_STATE_SCHEMA)
+    table.write_batch(L.latest_listing_state(tables.raw_listings(spark, tables_dir)),
+                      table.next_epoch())
+    return table.current()
 
 
 def listing_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import extraction as X
+from ..session import intermediate_tables, run_folder
 from ..sources import tables
+from ..sources.snapshots import write_table
 
 
 def _state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,13 +63,18 @@ def minimum_volume_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def site_scrape_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw listings scraped from the stored pages, after the quota and the volume gate."""
-    state = _state(spark, tables_dir)
-    links = X.category_links(state)
-    used, _ = X.walk_chains(state, links)
-    quota = X.category_quota(links, used)
-    X.require_gate(X.volume_gate(state, quota))
-    return X.scraped_rows(state, used, quota)
+    """Raw listings scraped from the stored pages, after the quota and the volume gate.
+
+    The gate is checked for every site before anything is written; the rows
+    are then written with ``src_order`` numbering them by site, category
+    position, page and card, and returned as stored.
+    """
+    from .etl import scrape_pages
+    out = run_folder(spark, "scrape") + "/raw_listings"
+    with intermediate_tables(spark):
+        raw = write_table(scrape_pages(tables.shop_pages(spark, tables_dir)), out)
+    return raw.select("site", "category_pos", "page_no", "card_pos", "title", "price",
+                      "star_rating", "availability", "category")
 
 
 def fetch_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

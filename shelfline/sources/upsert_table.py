@@ -48,6 +48,12 @@ class UpsertTable:
         if self.snapshot_every and epoch_id % self.snapshot_every == self.snapshot_every - 1:
             self.snapshot(epoch_id)
 
+    def next_epoch(self) -> int:
+        """The epoch after the last one written (0 for a new table)."""
+        log = _read_or_empty(self.spark, f"{self.root}/log", self._with_epoch())
+        last = log.agg(F.max(EPOCH)).first()[0]
+        return 0 if last is None else int(last) + 1
+
     def _with_epoch(self) -> StructType:
         return StructType(self.schema.fields + [StructField(EPOCH, LongType())])
 
