@@ -46,6 +46,24 @@ def latest_listing_state(raw: DataFrame) -> DataFrame:
                     "s.availability", "n_sightings"))
 
 
+def cross_site_price_spread(raw: DataFrame) -> DataFrame:
+    """Books (title and category) listed by several sites, with their latest prices' spread.
+
+    Each site's price for a book is the parsed price of that site's latest
+    sighting of it (as in the latest listing state); books whose latest
+    price does not parse on a site leave that site out. One row per book
+    priced on two or more sites: n_sites, min_price, max_price and spread.
+    """
+    state = latest_listing_state(raw).select(
+        "site", "title", "category", price_gbp(F.col("price")).alias("price_gbp"))
+    return (state.where(F.col("price_gbp").isNotNull())
+            .groupBy("title", "category")
+            .agg(F.count(F.lit(1)).alias("n_sites"), F.min("price_gbp").alias("min_price"),
+                 F.max("price_gbp").alias("max_price"))
+            .where(F.col("n_sites") >= 2)
+            .withColumn("spread", F.col("max_price") - F.col("min_price")))
+
+
 def listing_first_seen(raw: DataFrame) -> DataFrame:
     """Per listing: first and last scrape run and time seen, sightings, still listed.
 
@@ -234,6 +252,20 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, title) AS INTEGER) AS ran
 FROM dedup WHERE title IS NOT NULL GROUP BY title
 ORDER BY n_rows DESC, title LIMIT 20"""
 
+CROSS_SITE_PRICE_SPREAD_SQL = f"""WITH {_DEDUP},
+s AS (SELECT * FROM dedup WHERE coalesce(title, '') <> '' AND coalesce(category, '') <> ''),
+latest AS (
+  SELECT site, title, category,
+    CASE WHEN regexp_extract(price, '[0-9.]+', 0) <> ''
+         THEN TRY_CAST(regexp_extract(price, '[0-9.]+', 0) AS DOUBLE) END AS p
+  FROM s
+  QUALIFY row_number() OVER (PARTITION BY site, title, category
+                             ORDER BY scraped_at DESC, src_order DESC) = 1
+)
+SELECT title, category, count(*) AS n_sites, min(p) AS min_price, max(p) AS max_price,
+  max(p) - min(p) AS spread
+FROM latest WHERE p IS NOT NULL GROUP BY title, category HAVING count(*) >= 2"""
+
 LISTING_FIRST_SEEN_SQL = f"""WITH {_DEDUP},
 latest AS (SELECT site, max(batch_id) AS latest FROM dedup GROUP BY site),
 s AS (SELECT * FROM dedup WHERE coalesce(title, '') <> '' AND coalesce(category, '') <> '')

@@ -148,6 +148,11 @@ def latest_listing_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.current()
 
 
+def cross_site_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Books listed by several sites, with the spread of their latest prices."""
+    return L.cross_site_price_spread(tables.raw_listings(spark, tables_dir))
+
+
 def listing_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last sighting of every listing and whether it is still listed."""
     return L.listing_first_seen(tables.raw_listings(spark, tables_dir))

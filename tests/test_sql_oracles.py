@@ -40,6 +40,7 @@ CASES = {
     "most_repeated_titles": (CJ.most_repeated_titles, L.MOST_REPEATED_TITLES_SQL),
     "stock_turnover": (CJ.stock_turnover, L.STOCK_TURNOVER_SQL),
     "price_index_by_run": (CJ.price_index_by_run, L.PRICE_INDEX_BY_RUN_SQL),
+    "cross_site_price_spread": (CJ.cross_site_price_spread, L.CROSS_SITE_PRICE_SPREAD_SQL),
     "q1_top_priced": (SJ.q1_top_priced, QY.duckdb_text(QY.Q1_TOP_PRICED_SQL)),
     "q2_distinct_categories": (SJ.q2_distinct_categories,
                                QY.duckdb_text(QY.Q2_DISTINCT_CATEGORIES_SQL)),
