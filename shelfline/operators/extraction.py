@@ -8,10 +8,9 @@ Plan shape:
   ``mapInPandas``, into a small record (links, cards, next href). Joining
   those records to the latest fetches by ``page_id`` gives the page state
   table, which is checkpointed because every later step reads it.
-* Chains are walked one link per step over that small state table; each step
-  is a join of the active chain heads (one row per category still walking)
-  with the state table. Cycles in next links are found with pointer doubling,
-  which needs only a logarithmic number of joins.
+* Chains, reachability and cycles are computed over that small state table
+  by pointer jumping (``walks.py``): a logarithmic number of joins in the
+  longest chain, however many pages a chain holds.
 """
 
 from __future__ import annotations
