@@ -116,3 +116,14 @@ def test_chain_endings(spark):
     cycles = {r["url"].rsplit("/", 2)[1]: r["cycle_len"]
               for r in X.next_link_cycles(X.next_page_links(state)).collect()}
     assert cycles == {"loop": 2}
+
+
+@pytest.mark.parametrize("href", ["category/books/maps_3/index.html",
+                                  "../category/books/maps_3/index.html",
+                                  "../../../category/books/maps_3/index.html",
+                                  "catalogue/category/books/maps_3/index.html"])
+def test_sidebar_hrefs_resolve_to_one_url(spark, href):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(href, "shop.example")], "href string, site string")
+    url = df.select(X.normalize_href(F.col("href"), F.col("site"))).first()[0]
+    assert url == "https://shop.example/catalogue/category/books/maps_3/index.html"
