@@ -35,3 +35,12 @@ def test_snapshots_and_replays_keep_latest_rows(spark):
 def test_empty_table_reads_empty(spark):
     table = UpsertTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), ["k"], SCHEMA)
     assert table.current().count() == 0
+
+
+def test_batch_runs_upsert_by_key(spark):
+    table = UpsertTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), ["k"], SCHEMA)
+    assert table.next_epoch() == 0
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 2)], SCHEMA), table.next_epoch())
+    assert table.next_epoch() == 1
+    table.write_batch(spark.createDataFrame([("b", 20), ("c", 30)], SCHEMA), table.next_epoch())
+    assert {r["k"]: r["v"] for r in table.current().collect()} == {"a": 1, "b": 20, "c": 30}
