@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import packing, token_files
+from shelfline.llm import language, packing, token_files
 from shelfline.llm.encoding import tokenizer_file
 from shelfline.session import run_folder
 
@@ -25,3 +25,12 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens and digest each piece's ids."""
     packed = packing.pack_documents(_documents(spark, folder), tokenizer_file(), end_id=0)
     return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language; one fold of the documents is held out from learning."""
+    docs = _documents(spark, folder)
+    held_out = F.coalesce(language.fold_of(F.col("doc_id")) == 1, F.lit(False))
+    model = language.learn_languages(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.language_of(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans")
