@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import language, packing, token_files
+from shelfline.llm import language, mixing, packing, quality_rules, token_files
 from shelfline.llm.encoding import tokenizer_file
 from shelfline.session import run_folder
 
@@ -34,3 +34,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.learn_languages(docs.filter(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.language_of(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans")
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by its own text and by the lines it shares with its host's others."""
+    return quality_rules.quality_verdicts(_documents(spark, folder))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents to the sources' target weights: how many words the mix takes of each."""
+    planned = mixing.plan_mix(_documents(spark, folder).select("doc_id", "text", "source"))
+    taken = (F.col("size") * F.size("draws")).alias("taken")
+    return planned.select("doc_id", "size", "source_size", "target", taken)
