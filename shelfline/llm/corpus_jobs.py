@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import language, mixing, packing, quality_rules, token_files
+from shelfline.llm import language, mixing, near_duplicates, packing, quality_rules, token_files
 from shelfline.llm.encoding import tokenizer_file
 from shelfline.session import run_folder
 
@@ -46,3 +46,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     planned = mixing.plan_mix(_documents(spark, folder).select("doc_id", "text", "source"))
     taken = (F.col("size") * F.size("draws")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents whose five-word shingles are at least 80 % the same."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, folder))

@@ -8,11 +8,14 @@ from prefix sums over the whole batch, so no Python code runs per word.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
 SHINGLE_WORDS = 5
+TOKEN_BITS = 46  # the other 18 bits number the sets of a block
 BLOCK_BYTES = 2_000_000  # texts are hashed in blocks of about this size, to bound memory
+BLOCK_TEXTS = 100_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -48,7 +51,7 @@ def blocks(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
     first, size, block = 0, 0, []
     for i, text in enumerate(texts):
         data = (text or "").encode("utf-8", "surrogatepass")
-        if block and size + len(data) > BLOCK_BYTES:
+        if block and (size + len(data) > BLOCK_BYTES or len(block) == BLOCK_TEXTS):
             yield first, block
             first, size, block = i, 0, []
         block.append(data)
@@ -74,8 +77,37 @@ def hash_words(texts: Sequence[bytes], lower: bool = True,
     return words, bounds
 
 
-def shingle_sets(texts: Sequence[bytes], words_each: int = SHINGLE_WORDS) -> list[np.ndarray]:
-    """Per text, the sorted distinct hashes of its word shingles, ASCII case ignored.
+@dataclass(frozen=True)
+class TokenSets:
+    """Sets of TOKEN_BITS-wide token hashes, one after another, each sorted.
+
+    owner is the text a set comes from and part its place there; bounds has one entry more.
+    """
+
+    tokens: np.ndarray
+    bounds: np.ndarray
+    owner: np.ndarray
+    part: np.ndarray
+
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.bounds)
+
+    def signatures(self) -> np.ndarray:
+        """A 64-bit value per set, equal for equal sets."""
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(self.tokens + _STEP))])
+        return mix(sums[self.bounds[1:]] - sums[self.bounds[:-1]] + self.sizes().astype(np.uint64)).view(np.int64)
+
+
+def sort_sets(tokens: np.ndarray, number: np.ndarray, n_sets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sort and de-duplicate tokens within each numbered set by one sort of plain numbers."""
+    keys = np.sort((number.astype(np.uint64) << np.uint64(TOKEN_BITS)) | tokens)
+    keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
+    bounds = np.searchsorted(keys, np.arange(n_sets + 1, dtype=np.uint64) << np.uint64(TOKEN_BITS))
+    return keys & np.uint64((1 << TOKEN_BITS) - 1), bounds
+
+
+def shingle_sets(texts: Sequence[bytes], words_each: int = SHINGLE_WORDS) -> TokenSets:
+    """Per text, the set of its word shingles, ASCII case ignored.
 
     A text with fewer words than a shingle has its whole word sequence as its
     only shingle; one without words has none.
@@ -85,17 +117,33 @@ def shingle_sets(texts: Sequence[bytes], words_each: int = SHINGLE_WORDS) -> lis
     rolled = np.zeros(n, dtype=np.uint64)
     for k in range(words_each):
         rolled = rolled * _STEP + words[k:k + n]
-    rolled = mix(rolled)
-    sets = []
-    for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        if last - first >= words_each:
-            own = np.sort(rolled[first:last - words_each + 1])
-            sets.append(own[np.concatenate([[True], own[1:] != own[:-1]])])
-        elif last > first:
-            whole = np.uint64(last - first)
-            for word in words[first:last]:
-                whole = mix(np.array([whole]) * _STEP + word)[0]
-            sets.append(np.array([whole], dtype=np.uint64))
-        else:
-            sets.append(np.zeros(0, dtype=np.uint64))
-    return sets
+    counts = np.diff(bounds)
+    owner = np.repeat(np.arange(len(texts)), counts)
+    inside = owner[:n] == owner[words_each - 1:]
+    tokens, owners = [mix(rolled[inside])], [owner[:n][inside]]
+    for i in np.flatnonzero((counts > 0) & (counts < words_each)).tolist():
+        whole = np.array([counts[i]], dtype=np.uint64)
+        for word in words[bounds[i]:bounds[i + 1]]:
+            whole = mix(whole * _STEP + word)
+        tokens.append(whole)
+        owners.append(np.array([i]))
+    sets, bounds = sort_sets(np.concatenate(tokens) >> np.uint64(64 - TOKEN_BITS), np.concatenate(owners), len(texts))
+    return TokenSets(sets, bounds, np.arange(len(texts)), np.zeros(len(texts), np.int64))
+
+
+def line_sets(texts: Sequence[bytes], min_words: int) -> TokenSets:
+    """The word set of each line with at least ``min_words`` different words; part is the line's number."""
+    lines = [line for text in texts for line in text.split(b"\n")]
+    per_text = np.array([text.count(b"\n") + 1 for text in texts])
+    owner = np.repeat(np.arange(len(texts)), per_text)
+    part = np.arange(len(lines)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+    words, bounds = hash_words(lines)
+    long = np.flatnonzero(np.diff(bounds) >= min_words)
+    line = np.repeat(np.arange(len(lines)), np.diff(bounds))
+    kept = np.isin(line, long) if len(long) < len(lines) else slice(None)
+    number = np.searchsorted(long, line[kept])
+    sets, bounds = sort_sets(words[kept] >> np.uint64(64 - TOKEN_BITS), number, len(long))
+    enough = np.diff(bounds) >= min_words
+    sizes = np.where(enough, np.diff(bounds), 0)
+    return TokenSets(sets[np.repeat(enough, np.diff(bounds))], np.concatenate([[0], np.cumsum(sizes[enough])]),
+                     owner[long[enough]], part[long[enough]])
