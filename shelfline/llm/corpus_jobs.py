@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import language, mixing, near_duplicates, packing, quality_rules, token_files
+from shelfline.llm import language, line_dedup, mixing, near_duplicates, packing, quality_rules, token_files
 from shelfline.llm.encoding import tokenizer_file
 from shelfline.session import run_folder
 
@@ -51,3 +51,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents whose five-word shingles are at least 80 % the same."""
     return near_duplicates.near_duplicate_groups(_documents(spark, folder))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, without the lines that repeat an earlier line of the corpus."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs)
