@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import language, line_dedup, mixing, near_duplicates, packing, quality_rules, token_files
+from shelfline.llm import language, line_dedup, mixing, near_duplicates, packing, quality_rules, repeated_bytes, token_files
 from shelfline.llm.encoding import tokenizer_file
 from shelfline.session import run_folder
 
@@ -57,3 +57,9 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """All documents, without the lines that repeat an earlier line of the corpus."""
     docs = _documents(spark, folder).select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs)
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps after all repeats of 400 bytes or more are cut, as counts and a digest."""
+    found = repeated_bytes.remove_repeated_bytes(_documents(spark, folder))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

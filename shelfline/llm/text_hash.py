@@ -7,7 +7,7 @@ from prefix sums over the whole batch, so no Python code runs per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,6 +60,15 @@ def blocks(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, block
 
 
+def prefix_sums(data: bytes) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """A function that gives the hashes of the substrings at given starts and lengths."""
+    buf = np.frombuffer(data, np.uint8)
+    up, down = _power_table(len(buf) + 1)
+    sums = np.zeros(len(buf) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[buf] * up[:len(buf)], out=sums[1:])
+    return lambda start, length: mix((sums[start + length] - sums[start]) * down[start])
+
+
 def hash_words(texts: Sequence[bytes], lower: bool = True,
                ) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words begin (one more entry than texts)."""
