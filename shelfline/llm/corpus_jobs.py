@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import language, line_dedup, mixing, near_duplicates, packing, quality_rules, repeated_bytes, token_files
+from shelfline.llm import code_search, language, line_dedup, mixing, near_duplicates, packing, quality_rules, repeated_bytes, surrogates, token_files
 from shelfline.llm.encoding import tokenizer_file
-from shelfline.session import run_folder
+from shelfline.session import durable, run_folder
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +63,16 @@ def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFr
     """What each document keeps after all repeats of 400 bytes or more are cut, as counts and a digest."""
     found = repeated_bytes.remove_repeated_bytes(_documents(spark, folder))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors, by the signs of their elements, to every hundredth vector among all."""
+    vectors = durable(spark.read.parquet(f"{folder}/embeddings.parquet").select(
+        "vec_id", code_search.sign_code(F.col("embedding")).alias("code")))
+    return code_search.nearest_vectors(vectors.filter("vec_id % 100 = 0"), vectors)
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str, key: bytes = b"corpus") -> DataFrame:
+    """All documents with personal data replaced. Pass a secret key of your own for real data."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    return surrogates.replace_entities(docs, key)
