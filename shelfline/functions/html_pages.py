@@ -76,6 +76,8 @@ class PageReader(HTMLParser):
         self._cards: list[_Card] = []
         self._card_seq = 0
         self._closed: list[tuple[int, dict]] = []
+        self._next_seen = False
+        self._new_piece = True  # data on either side of a bare "<" belongs together
 
     # Structure -------------------------------------------------------------
     def _in_sidebar_list(self) -> bool:
@@ -105,12 +107,14 @@ class PageReader(HTMLParser):
 
     def _open(self, tag, classes, attrs):
         depth = len(self.stack)
+        self._new_piece = True
         if tag == "a":
             if self._in_sidebar_list():
                 entry = {"href": attrs.get("href"), "text": ""}
                 self.links.append(entry)
                 self._captures.append(_Capture(depth, lambda t, e=entry: e.__setitem__("text", t)))
-            if self.next_href is None and self._inside("li", "next"):
+            if not self._next_seen and self._inside("li", "next"):
+                self._next_seen = True
                 self.next_href = attrs.get("href")
         card = self._cards[-1] if self._cards else None
         if card is not None:
@@ -138,7 +142,11 @@ class PageReader(HTMLParser):
             self._cards.append(_Card(depth, self._card_seq))
             self._card_seq += 1
 
+    def handle_comment(self, data):
+        self._new_piece = True
+
     def handle_endtag(self, tag):
+        self._new_piece = True
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i][0] == tag:
                 self._close_to(i)
@@ -158,7 +166,11 @@ class PageReader(HTMLParser):
 
     def handle_data(self, data):
         for cap in self._captures:
-            cap.pieces.append(data)
+            if self._new_piece or not cap.pieces:
+                cap.pieces.append(data)
+            else:
+                cap.pieces[-1] += data
+        self._new_piece = False
 
     def finish(self):
         self.close()

@@ -245,21 +245,13 @@ class VolumeGateError(RuntimeError):
     """A site's kept categories do not reach the minimum volume."""
 
 
-def require_gate(gate: DataFrame, examples: int = 20) -> None:
-    """Raise if any site fails the gate, naming failing sites with their counts.
-
-    Every site is checked; the message spells out the first ``examples``
-    failing sites by name and gives the total number that failed.
-    """
-    failed = gate.where(~F.col("passed"))
-    n_failed = failed.count()
-    if n_failed:
-        shown = failed.orderBy("site").limit(examples).collect()
+def require_gate(gate: DataFrame) -> None:
+    """Raise if any site fails the gate, naming every failing site with its counts."""
+    failed = gate.where(~F.col("passed")).orderBy("site").collect()
+    if failed:
         detail = "; ".join(f"{r['site']}: {r['n_books']} books across {r['n_categories']} "
-                           f"categories" for r in shown)
-        more = f" and {n_failed - len(shown)} more" if n_failed > len(shown) else ""
-        raise VolumeGateError(
-            f"minimum volume not reached by {n_failed} site(s): {detail}{more}")
+                           f"categories" for r in failed)
+        raise VolumeGateError(f"minimum volume not reached by {len(failed)} site(s): {detail}")
 
 
 def scraped_rows(state: DataFrame, used: DataFrame, quota: DataFrame) -> DataFrame:

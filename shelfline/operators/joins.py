@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 # A dimension with at most this many rows is broadcast to every task; a larger
 # one is joined with a shuffle on the key instead.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 
 def small_enough(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows, counting no further than that."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` has at most ``max_rows`` rows, counted where they are by partial sums."""
+    return df.count() <= max_rows
 
 
 def join_dimension(facts: DataFrame, dim: DataFrame, on: str | list[str] | Column,

@@ -97,7 +97,12 @@ def learned_rating_impute(raw: DataFrame) -> DataFrame:
     parsed = durable(C.parse_listings(raw))
     fills = C.median_fills(parsed)
     data = _features(parsed, fills).withColumn("_label", (F.col("rating") - 1).cast("double"))
-    model = _rating_fit(data.where(F.col("rating").isNotNull()))
+    labelled = data.where(F.col("rating").isNotNull())
+    if labelled.isEmpty():  # nothing to learn from: the median's own fallback fills every rating
+        return C.fill_and_convert(parsed, fills).select(
+            "src_order", "title", "category", "price_gbp", "rating", "in_stock", "price_inr",
+            F.lit(True).alias("rating_imputed"))
+    model = _rating_fit(labelled)
     kept = data.where(F.col("keep"))
     scored = model.transform(kept.where(F.col("rating").isNull()))
     predicted = scored.select("src_order", (F.col("_pred") + 1).cast("int").alias("_predicted"))
@@ -118,7 +123,12 @@ def learned_stock_impute(raw: DataFrame) -> DataFrame:
     parsed = durable(C.parse_listings(raw))
     fills = C.median_fills(parsed)
     data = _features(parsed, fills).withColumn("_label", F.col("in_stock").cast("double"))
-    model = _stock_fit(data.where(F.col("in_stock").isNotNull()))
+    labelled = data.where(F.col("in_stock").isNotNull())
+    if labelled.isEmpty():  # nothing to learn from: rows without a flag are dropped, which is all
+        return C.fill_and_convert(parsed, fills).select(
+            "src_order", "title", "category", "price_gbp", "rating", "in_stock", "price_inr",
+            F.lit(False).alias("stock_imputed"))
+    model = _stock_fit(labelled)
     named = data.where(~is_missing_text(F.col("title")) & ~is_missing_text(F.col("category")))
     scored = model.transform(named.where(F.col("in_stock").isNull()))
     predicted = scored.select("src_order", (F.col("_pred") == 1.0).alias("_predicted"))

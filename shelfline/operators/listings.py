@@ -46,6 +46,27 @@ def latest_listing_state(raw: DataFrame) -> DataFrame:
                     "s.availability", "n_sightings"))
 
 
+def seen_orders(raw: DataFrame) -> DataFrame:
+    """Per listing, the src_order of each of its sightings."""
+    return sightings(raw).groupBy(*LISTING_KEY).agg(
+        F.array_sort(F.collect_set("src_order")).alias("seen"))
+
+
+def merged_listing_state(state: DataFrame, seen: DataFrame) -> DataFrame:
+    """The latest state of each listing together with its sightings."""
+    return state.join(seen, LISTING_KEY)
+
+
+def newest_of(states: DataFrame) -> DataFrame:
+    """Merge several states of the same listings; sightings known to both count once."""
+    latest = F.max(F.struct("scraped_at", "src_order", "price", "star_rating", "availability"))
+    return (states.groupBy(*LISTING_KEY)
+            .agg(latest.alias("s"), F.array_sort(F.array_distinct(F.flatten(
+                F.collect_list("seen")))).alias("seen"))
+            .select(*LISTING_KEY, "s.src_order", "s.scraped_at", "s.price", "s.star_rating",
+                    "s.availability", F.size("seen").cast("long").alias("n_sightings"), "seen"))
+
+
 def cross_site_price_spread(raw: DataFrame) -> DataFrame:
     """Books (title and category) listed by several sites, with their latest prices' spread.
 
@@ -108,14 +129,17 @@ def price_changes(raw: DataFrame) -> DataFrame:
 def stock_turnover(raw: DataFrame) -> DataFrame:
     """Per category and scrape run: re-sighted listings, and how many changed stock state.
 
-    Each sighting whose stock text parses is compared with the listing's
-    previous such sighting (by scraped_at, then src_order); the result counts,
-    per category and batch of the later sighting, the comparisons made, the
-    listings that went out of stock and those that came back.
+    A listing's last sighting in a run whose stock text parses (by scraped_at, then
+    src_order) is compared with the one before it from another run, so a listing counts once
+    per run. The result has, per category and run, the comparisons made, the listings
+    that went out of stock and those that came back.
     """
     flagged = (sightings(raw).select(*LISTING_KEY, "batch_id", "src_order", "scraped_at",
                                      in_stock_flag(F.col("availability")).alias("in_stock"))
-               .where(F.col("in_stock").isNotNull()))
+               .where(F.col("in_stock").isNotNull())
+               .groupBy(*LISTING_KEY, "batch_id")
+               .agg(F.max(F.struct("scraped_at", "src_order", "in_stock")).alias("s"))
+               .select(*LISTING_KEY, "batch_id", "s.*"))
     order = [F.col(c).asc() for c in LISTING_KEY + ["scraped_at", "src_order"]]
     paired = with_previous(flagged, order, LISTING_KEY + ["in_stock"])
     same_listing = reduce(lambda a, b: a & b,
@@ -285,7 +309,9 @@ s AS (
 q AS (
   SELECT *, lag(in_stock) OVER (PARTITION BY site, title, category
                                 ORDER BY scraped_at, src_order) AS prev_in_stock
-  FROM s WHERE in_stock IS NOT NULL
+  FROM (SELECT * FROM s WHERE in_stock IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY site, title, category, batch_id
+                                   ORDER BY scraped_at DESC, src_order DESC) = 1)
 )
 SELECT category, batch_id, count(*) AS n_compared,
   count(*) FILTER (WHERE prev_in_stock AND NOT in_stock) AS went_out,

@@ -8,6 +8,7 @@ scalars (the two imputation fills, table bounds).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from ..operators import cleaning as C
 from ..operators import listings as L
@@ -134,18 +135,31 @@ def category_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.category_key_lookup(clean, M.category_dimension(clean))
 
 
+def listing_state_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The stored state of every listing; ``seen`` holds the src_order of all its sightings."""
+    from ..streaming.listings import LISTING_STATE_SCHEMA
+    schema = StructType(LISTING_STATE_SCHEMA.fields + [StructField("seen", ArrayType(LongType()))])
+    return UpsertTable(spark, path, L.LISTING_KEY, schema)
+
+
+def update_listing_state(table: UpsertTable, raw: DataFrame) -> None:
+    """Merge a delivery into the stored state.
+
+    The latest sighting wins whichever delivery brought it, and a row delivered again changes nothing.
+    """
+    new = L.merged_listing_state(L.latest_listing_state(raw), L.seen_orders(raw))
+    stored = table.current().join(new.select(*L.LISTING_KEY), L.LISTING_KEY, "left_semi")
+    table.write_batch(L.newest_of(stored.unionByName(new)), table.next_epoch())
+
+
 def latest_listing_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listing's latest sighting across scrape runs, upserted into a state table.
 
-    The state table is keyed by (site, title, category); this run's rows
-    replace the stored rows of the same keys and leave other keys alone.
+    The state table is keyed by (site, title, category) and merged with each delivery.
     """
-    from ..streaming.listings import LISTING_STATE_SCHEMA
-    table = UpsertTable(spark, run_folder(spark, "listing-state"),
-                        ["site", "title", "category"], LISTING_STATE_SCHEMA)
-    table.write_batch(L.latest_listing_state(tables.raw_listings(spark, tables_dir)),
-                      table.next_epoch())
-    return table.current()
+    table = listing_state_table(spark, run_folder(spark, "listing-state"))
+    update_listing_state(table, tables.raw_listings(spark, tables_dir))
+    return table.current().drop("seen")
 
 
 def cross_site_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,8 +25,9 @@ from ..operators import modeling as M
 from ..operators import quality as Q
 from ..operators import queries as QY
 from ..operators.ordered import with_position
-from ..session import durable, intermediate_tables, run_folder
+from ..session import submit, durable, intermediate_tables, run_folder
 from ..sources import snapshots as S
+from ..sources.tables import path_exists
 from ..sources import tables
 
 
@@ -84,10 +85,10 @@ def run_from_raw(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
 
 def _run_from_raw(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     with ThreadPoolExecutor(max_workers=2) as side_jobs:
-        snapshot = side_jobs.submit(S.write_raw_snapshot, raw, f"{out}/raw_snapshot")
+        snapshot = submit(side_jobs, S.write_raw_snapshot, raw, f"{out}/raw_snapshot")
         # Three steps read the parsed rows; store them once instead of de-duplicating thrice.
         parsed = durable(C.parse_listings(raw))
-        audit = side_jobs.submit(S.write_table, C.cleaning_audit(parsed),
+        audit = submit(side_jobs, S.write_table, C.cleaning_audit(parsed),
                                  f"{out}/cleaning_audit")
         fills = C.median_fills(parsed)
         clean = S.write_table(C.fill_and_convert(parsed, fills), f"{out}/clean")
@@ -123,6 +124,28 @@ def run_from_pages(spark: SparkSession, pages: DataFrame, out: str) -> DataFrame
         return _run_from_raw(spark, raw, out)
 
 
+def run_from_saved_or_pages(spark: SparkSession, pages: DataFrame, snapshot: str, out: str,
+                            reuse: bool) -> DataFrame:
+    """The batch run from the raw snapshot if ``reuse`` is asked for and it exists, else from pages.
+
+    Listings scraped from pages are saved as the snapshot, replacing an older one only after every
+    site has passed the volume gate. Returns one row that says what was used and loaded.
+    """
+    present = path_exists(spark, snapshot)
+    with intermediate_tables(spark):
+        if reuse and present:
+            source, raw = "snapshot", S.read_raw_snapshot(spark, snapshot)
+        else:
+            source, raw = "pages", S.write_table(scrape_pages(pages), f"{out}/raw_listings")
+            S.write_raw_snapshot(raw, snapshot)
+        _run_from_raw(spark, raw, out)
+    store = S.StarStore(spark, f"{out}/star")
+    row = (reuse, present, source, raw.select("src_order").distinct().count(),
+           store.categories().count(), store.books().count())
+    return spark.createDataFrame([row], "reuse_asked boolean, snapshot_present boolean, source string, "
+                                        "n_listings bigint, n_categories bigint, n_books bigint")
+
+
 def _manifest_sql(books: str, categories: str, prefix: str = "") -> str:
     parts = []
     for name, sql in (("q1_top_priced", QY.Q1_TOP_PRICED_SQL),
@@ -199,8 +222,8 @@ def q5_readback_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "readback")
     books, categories = tables.books(spark, tables_dir), tables.categories(spark, tables_dir)
     with intermediate_tables(spark), ThreadPoolExecutor(max_workers=2) as side_jobs:
-        q1 = side_jobs.submit(S.write_table, QY.q1_top_priced(books), f"{out}/q1_top_priced")
-        q3 = side_jobs.submit(S.write_table, QY.q3_price_range(books), f"{out}/q3_price_range")
+        q1 = submit(side_jobs, S.write_table, QY.q1_top_priced(books), f"{out}/q1_top_priced")
+        q3 = submit(side_jobs, S.write_table, QY.q3_price_range(books), f"{out}/q3_price_range")
         verdict = reconcile_q5(spark, books, categories, out)
         q1.result()
         q3.result()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import extraction as X
 from ..session import intermediate_tables, run_folder
@@ -14,14 +15,20 @@ def _state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.page_state(tables.shop_pages(spark, tables_dir))
 
 
+def _index_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Only index pages have a sidebar, and the latest fetch is chosen per URL, so others need no parsing."""
+    pages = tables.shop_pages(spark, tables_dir)
+    return X.page_state(pages.where(F.col("url").rlike(X.INDEX_URL_PATTERN)))
+
+
 def category_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each site's sidebar categories in order, with absolute listing URLs."""
-    return X.category_links(_state(spark, tables_dir))
+    return X.category_links(_index_state(spark, tables_dir))
 
 
 def link_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sidebar href with the absolute URL it resolves to."""
-    return X.sidebar_links(_state(spark, tables_dir)).select("site", "category_pos", "href", "url")
+    return X.sidebar_links(_index_state(spark, tables_dir)).select("site", "category_pos", "href", "url")
 
 
 def listing_cards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from ..streaming import listings as ST
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ST.read_raw_stream(spark, tables_dir, glob="raw_listings.parquet")
+    return ST.read_raw_stream(spark, f"{tables_dir}/raw_listings.parquet")
 
 
 def stream_listing_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,6 +51,6 @@ def stream_hourly_listing_counts(spark: SparkSession, tables_dir: str) -> DataFr
 def stream_page_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards of each URL's latest fetch, kept current as fetches stream in."""
     root = run_folder(spark, "stream-cards")
-    pages = ST.read_page_stream(spark, tables_dir, glob="shop_pages.parquet")
+    pages = ST.read_page_stream(spark, f"{tables_dir}/shop_pages.parquet")
     ST.stream_page_cards(pages, f"{root}/out", f"{root}/checkpoint")
     return ST.page_cards_table(spark, f"{root}/out")

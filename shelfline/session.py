@@ -7,9 +7,11 @@ executor can reach. Nothing here picks a machine-local folder on its own.
 
 from __future__ import annotations
 
-import threading
 import uuid
+from collections.abc import Callable
+from concurrent.futures import Executor, Future
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,17 +21,18 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 
 
 def build_session(master: str = "local[*]", app: str = "shelfline",
-                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the catalogue jobs expect (UTC, AQE, no UI)."""
     builder = (SparkSession.builder.master(master).appName(app)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
     for key, value in (extra or {}).items():
@@ -53,14 +56,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
 
 
-_scopes: list[list[str]] = []
-_scopes_lock = threading.Lock()
+_made: ContextVar[list[str] | None] = ContextVar("intermediate_tables", default=None)
 
 
 def _record(path: str) -> None:
-    with _scopes_lock:
-        if _scopes:
-            _scopes[-1].append(path)
+    made = _made.get()
+    if made is not None:
+        made.append(path)
 
 
 @contextmanager
@@ -68,16 +70,15 @@ def intermediate_tables(spark: SparkSession):
     """Remove, on leaving, the intermediate tables this block stored with ``durable``.
 
     Only for blocks whose results are read from their own written outputs,
-    never from the intermediate tables; nothing else is removed.
+    never from the intermediate tables; nothing else is removed. Runs in other
+    threads have blocks of their own; a block's own worker threads join it by :func:`submit`.
     """
     made: list[str] = []
-    with _scopes_lock:
-        _scopes.append(made)
+    token = _made.set(made)
     try:
         yield
     finally:
-        with _scopes_lock:
-            _scopes.remove(made)
+        _made.reset(token)
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in made:
@@ -85,6 +86,11 @@ def intermediate_tables(spark: SparkSession):
             target.getFileSystem(conf).delete(target, True)
 
 
+def submit(pool: Executor, job: Callable, *args) -> Future:
+    """Run ``job`` in ``pool`` as part of the block of intermediate tables open here."""
+    return pool.submit(copy_context().run, job, *args)
+
+
 def durable(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import modeling as M
-from .tables import BOOKS_DDL, CATEGORIES_DDL
+from .tables import BOOKS_DDL, CATEGORIES_DDL, read_or_empty
 
 DELIVERY = "delivery"
 
@@ -24,16 +24,6 @@ def _schema(ddl: str) -> T.StructType:
     return T.StructType.fromDDL(ddl)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The Parquet table at ``path``, or an empty one when nothing was written there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 class StarAppendStore:
     def __init__(self, spark: SparkSession, root: str, base_categories: DataFrame,
                  base_books: DataFrame):
@@ -43,13 +33,17 @@ class StarAppendStore:
         self.base_books = base_books
 
     def _deltas(self, name: str, ddl: str) -> DataFrame:
+        """Rows of finished deliveries; what an interrupted one left behind is not read."""
         schema = _schema(ddl).add(DELIVERY, "string")
-        return read_or_empty(self.spark, f"{self.root}/{name}", schema)
+        return read_or_empty(self.spark, f"{self.root}/{name}", schema).join(
+            self._marks().distinct(), DELIVERY, "left_semi").select(schema.fieldNames())
+
+    def _marks(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.root}/_deliveries",
+                             T.StructType().add(DELIVERY, "string"))
 
     def delivered(self, delivery_id: str) -> bool:
-        marks = read_or_empty(self.spark, f"{self.root}/_deliveries",
-                              T.StructType().add(DELIVERY, "string"))
-        return bool(marks.where(F.col(DELIVERY) == delivery_id).take(1))
+        return bool(self._marks().where(F.col(DELIVERY) == delivery_id).take(1))
 
     def categories(self, without: str | None = None) -> DataFrame:
         delta = self._deltas("categories", CATEGORIES_DDL)

@@ -8,6 +8,7 @@ query does not use and pushes its filters into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 RAW_LISTINGS_DDL = (
     "src_order BIGINT, batch_id BIGINT, scraped_at TIMESTAMP, site STRING, title STRING, "
@@ -54,3 +55,16 @@ def categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def books(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "books")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the file system holds ``path``."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one when nothing was written there yet."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)

@@ -19,19 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from .tables import read_or_empty
+
 EPOCH = "epoch"
 SNAPSHOT_EVERY = 50
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 class UpsertTable:
     def __init__(self, spark: SparkSession, root: str, key: list[str], schema: StructType,
                  snapshot_every: int = SNAPSHOT_EVERY):
@@ -50,7 +43,7 @@ class UpsertTable:
 
     def next_epoch(self) -> int:
         """The epoch after the last one written (0 for a new table)."""
-        log = _read_or_empty(self.spark, f"{self.root}/log", self._with_epoch())
+        log = read_or_empty(self.spark, f"{self.root}/log", self._with_epoch())
         last = log.agg(F.max(EPOCH)).first()[0]
         return 0 if last is None else int(last) + 1
 
@@ -58,7 +51,7 @@ class UpsertTable:
         return StructType(self.schema.fields + [StructField(EPOCH, LongType())])
 
     def _latest_snapshot(self, upto: int | None = None) -> int | None:
-        index = _read_or_empty(self.spark, f"{self.root}/snapshots",
+        index = read_or_empty(self.spark, f"{self.root}/snapshots",
                                StructType([StructField(EPOCH, LongType())]))
         if upto is not None:
             index = index.where(F.col(EPOCH) <= upto)
@@ -66,14 +59,14 @@ class UpsertTable:
 
     def _rows(self, upto: int | None = None, since: int | None = None) -> DataFrame:
         """Rows of snapshot ``since`` (tagged with its epoch) and logged rows after it."""
-        log = _read_or_empty(self.spark, f"{self.root}/log", self._with_epoch())
+        log = read_or_empty(self.spark, f"{self.root}/log", self._with_epoch())
         if since is not None:
             log = log.where(F.col(EPOCH) > since)
         if upto is not None:
             log = log.where(F.col(EPOCH) <= upto)
         if since is None:
             return log
-        snap = _read_or_empty(self.spark, f"{self.root}/snapshot/{EPOCH}={since}", self.schema)
+        snap = read_or_empty(self.spark, f"{self.root}/snapshot/{EPOCH}={since}", self.schema)
         return snap.withColumn(EPOCH, F.lit(since).cast("long")).unionByName(log)
 
     def _merge(self, rows: DataFrame) -> DataFrame:

@@ -20,33 +20,34 @@ from pyspark.sql import types as T
 from ..functions.parsing import is_missing_text
 from ..operators import cleaning as C
 from ..operators import extraction as X
-from ..sources.tables import RAW_LISTINGS_DDL, SHOP_PAGES_DDL
+from ..sources.tables import RAW_LISTINGS_DDL, SHOP_PAGES_DDL, path_exists, read_or_empty
 from ..sources.upsert_table import UpsertTable
 
 LATE_TOLERANCE = "6 hours"
 WINDOW = "1 hour"
+FILES_PER_BATCH = 100
 
 
-def read_raw_stream(spark: SparkSession, path: str, files_per_batch: int | None = None,
-                    glob: str | None = None) -> DataFrame:
+def _read_stream(spark: SparkSession, path: str, ddl: str, files_per_batch: int) -> DataFrame:
+    """The table at ``path``, a folder of part files or a single file, as a stream of its files."""
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"no stream source at {path}")
+    # A pattern reads a single file too, which a plain stream path does not.
+    path = path.rstrip("/")
+    return (spark.readStream.schema(ddl).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{path[:-1]}[{path[-1]}]"))
+
+
+def read_raw_stream(spark: SparkSession, path: str,
+                    files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Raw listing files under ``path`` as a stream, oldest files first."""
-    reader = spark.readStream.schema(RAW_LISTINGS_DDL)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(path)
+    return _read_stream(spark, path, RAW_LISTINGS_DDL, files_per_batch)
 
 
-def read_page_stream(spark: SparkSession, path: str, files_per_batch: int | None = None,
-                     glob: str | None = None) -> DataFrame:
+def read_page_stream(spark: SparkSession, path: str,
+                     files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Shop page fetch files under ``path`` as a stream."""
-    reader = spark.readStream.schema(SHOP_PAGES_DDL)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(path)
+    return _read_stream(spark, path, SHOP_PAGES_DDL, files_per_batch)
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -82,12 +83,7 @@ def stream_listing_parse(raw: DataFrame, out: str, checkpoint: str) -> None:
 
 def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows appended by epoch under ``path`` (empty when nothing was written)."""
-    try:
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    return read_or_empty(spark, path, schema).select(*schema.fieldNames())
 
 
 PARSED_STREAM_SCHEMA = T.StructType([

@@ -97,7 +97,7 @@ def test_hourly_counts_within_lateness_bounds(spark):
 
 def test_stream_page_cards_match_batch(spark):
     folder = tables_dir("odd")
-    pages = ST.read_page_stream(spark, folder, glob="shop_pages.parquet")
+    pages = ST.read_page_stream(spark, f"{folder}/shop_pages.parquet")
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     ST.stream_page_cards(pages, f"{out}/t", f"{out}/c")
     got = ST.page_cards_table(spark, f"{out}/t")
