@@ -135,4 +135,5 @@ def token_digests(manifest: DataFrame, folder: str, id_type: str = "long") -> Da
                 ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     shards = manifest.select("shard", "id_bytes", "base")
-    return shards.repartition(F.col("shard")).mapInArrow(digest, schema)
+    # A fixed number keeps adaptive execution from putting these few small rows into one task.
+    return shards.repartition(max(1, manifest.count()), "shard").mapInArrow(digest, schema)
