@@ -8,8 +8,8 @@ be linked with those whose distance to the pivot differs by at most the allowed
 Documents not yet grouped with the pivot serve as the next pivots, until the cell is done.
 
 Defined cases: null and blank texts have no shingles and are linked with nothing;
-repeated rows and ids are ordinary documents; a null id takes part but never names
-a group while another id can; an empty table gives an empty result; other columns are ignored.
+repeated rows and ids are ordinary documents; a row without an id is only linked with equal texts,
+and never names a group while another can; an empty table gives an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -59,7 +59,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     frequent = S.frequent_tokens(tokens)
     sized = found.filter("size > 0").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.first("size").alias("size"))
-    members = S.cells(docs, shingle_sets, frequent).join(sized, "node").withColumn("turn", F.lit(0))
+    members = S.cells(docs, shingle_sets, frequent).join(sized, "node").select(
+        "pivot", "node", "size", F.struct(F.col("first_id").alias("doc_id"), F.lit(-1).alias("part")).alias("turn"))
     links = durable(S.join_cells(docs, shingle_sets, frequent, durable(members), link_cell))
     joined = connected_components(links)
     grouped = sized.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))

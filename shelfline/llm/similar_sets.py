@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.text_hash import TOKEN_BITS, TokenSets, blocks
@@ -27,7 +27,9 @@ SIMILAR_PERCENT = 80
 FREQUENT_TOKENS = 500_000  # the order knows the counts of at most this many tokens, the most frequent
 COUNTED_AT_ONCE = 4_000_000
 CELL_TOKENS = 1_000_000
-BROADCAST_NODES = 2_000_000
+BROADCAST_NODES = 1_000_000
+SMALL_REGION = 16
+SKETCHED_TOKENS = 150
 
 SetsOf = Callable[[list[bytes]], TokenSets]
 
@@ -128,6 +130,59 @@ def prefix_lengths(sizes: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, sizes - (SIMILAR_PERCENT * sizes + 99) // 100 + 1, 0)
 
 
+def _may_be_similar(a: dict[str, np.ndarray], b: dict[str, np.ndarray]) -> np.ndarray:
+    """Whether two sets can be similar if the token that made them meet is the first they share."""
+    total = a["size"] + b["size"]
+    shared = np.minimum(a["size"] - a["place"], b["size"] - b["place"])
+    most_different = total - 2 * -(-SIMILAR_PERCENT * total // (100 + SIMILAR_PERCENT))
+    return similar(shared, a["size"], b["size"]) & (np.bitwise_count(a["sketch"] ^ b["sketch"]) <= most_different)
+
+
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """First tokens in order -> (pivot, node) of each region, without nodes that are similar to none in it.
+
+    Regions up to SMALL_REGION nodes are compared by length, position and sketch; larger ones stay whole.
+    """
+    waiting, large, pivot = None, None, None
+
+    def pairs(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        token, n = rows["token"], len(rows["token"])
+        first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])) if n else np.zeros(0, int)
+        sizes = np.diff(np.append(first, n))
+        keep = np.repeat(sizes > SMALL_REGION, sizes)
+        for k in range(1, min(SMALL_REGION, int(sizes.max(initial=0)))):
+            i = np.flatnonzero((token[k:] == token[:-k]) & ~(keep[k:] & keep[:-k]))
+            i = i[_may_be_similar({c: v[i] for c, v in rows.items()}, {c: v[i + k] for c, v in rows.items()})]
+            keep[i] = keep[i + k] = True
+        token, node = token[keep], rows["node"][keep]
+        first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])) if len(token) else first[:0]
+        return np.repeat(node[first], np.diff(np.append(first, len(node)))), node
+
+    def batch_of(pivots: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+        other = pivots != nodes
+        return pa.RecordBatch.from_arrays([pa.array(pivots[other]), pa.array(nodes[other])], ["pivot", "node"])
+
+    for batch in batches:
+        rows = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in batch.schema.names}
+        if large is not None:
+            n = int(np.searchsorted(rows["token"], large, side="right"))
+            yield batch_of(np.full(n, pivot), rows["node"][:n])
+            rows = {c: v[n:] for c, v in rows.items()}
+        if waiting is not None:
+            rows = {c: np.concatenate([waiting[c], v]) for c, v in rows.items()}
+        if not len(rows["token"]):
+            continue
+        last = int(np.searchsorted(rows["token"], rows["token"][-1]))
+        yield batch_of(*pairs({c: v[:last] for c, v in rows.items()}))
+        waiting, large = {c: v[last:] for c, v in rows.items()}, None
+        if len(waiting["token"]) > SMALL_REGION:  # may go on for many batches, so it is not held
+            large, pivot = waiting["token"][0], waiting["node"][0]
+            yield batch_of(np.full(len(waiting["node"]), pivot), waiting["node"])
+            waiting = None
+    if waiting is not None:
+        yield batch_of(*pairs(waiting))
+
+
 def cells(docs: DataFrame, sets_of: SetsOf, frequent: np.ndarray) -> DataFrame:
     """(pivot, node) for all nodes that may have a similar one, the pivots among them."""
     order = docs.sparkSession.sparkContext.broadcast(frequent)
@@ -139,90 +194,73 @@ def cells(docs: DataFrame, sets_of: SetsOf, frequent: np.ndarray) -> DataFrame:
             new = np.fromiter((n not in seen and not seen.add(n) for n in nodes.tolist()), bool, len(nodes))
             lengths = np.where(new, prefix_lengths(sizes), 0)
             place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            # Sketches tell only small sets apart.
+            sketches = np.where(sizes <= SKETCHED_TOKENS, sets.sketches(), 0)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(codes[np.repeat(sets.bounds[:-1], lengths) + place].view(np.int64)),
-                 pa.array(place.astype(np.int32)), pa.array(np.repeat(nodes, lengths))],
-                ["token", "place", "node"])
-
-    region = Window.partitionBy("token").orderBy("place", "node")
-    met = (docs.select("doc_id", "text").mapInArrow(first_tokens, "token long, place int, node long")
-           .select("node", F.first("node").over(region).alias("pivot")).filter("node <> pivot").distinct())
-    met = durable(met)
-    return met.select("pivot", "node").union(met.select("pivot", F.col("pivot").alias("node")).distinct())
-
-
-def _whole_sets(docs: DataFrame, sets_of: SetsOf, frequent: np.ndarray, nodes: DataFrame) -> DataFrame:
-    """(node, codes): the whole sets of ``nodes``, once each."""
-    context = docs.sparkSession.sparkContext
-    order = context.broadcast(frequent)
-    # Above this size the join below picks the nodes instead.
-    wanted = None
-    if nodes.count() <= BROADCAST_NODES:
-        wanted = context.broadcast(np.sort(nodes.toArrow().column(0).to_numpy()))
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rarity, seen = RarityOrder(order.value), set()
-        for _, sets in _sets(batches, sets_of):
-            signatures = sets.signatures()
-            picked = np.arange(len(signatures))
-            if wanted is not None:
-                at = np.minimum(np.searchsorted(wanted.value, signatures), max(0, len(wanted.value) - 1))
-                picked = np.flatnonzero(wanted.value[at] == signatures) if len(wanted.value) else picked[:0]
-            picked = [i for i in picked.tolist() if signatures[i] not in seen and not seen.add(signatures[i])]
-            if picked:
-                codes = rarity.codes(sets)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(signatures[picked]), pa.array([codes[sets.bounds[i]:sets.bounds[i + 1]].tobytes()
-                                                             for i in picked], pa.binary())], ["node", "codes"])
+                 pa.array(place.astype(np.int32)), *(pa.array(np.repeat(x, lengths)) for x in (
+                     nodes, sizes.astype(np.int32), sketches))], ["token", "place", "node", "size", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(whole, "node long, codes binary").dropDuplicates(["node"])
+    met = durable(docs.select("doc_id", "text")
+                  .mapInArrow(first_tokens, "token long, place int, node long, size int, sketch long")
+                  .repartition("token").sortWithinPartitions("token", "place", "node")
+                  .mapInArrow(_meet, "pivot long, node long").distinct())
+    return met.union(met.select("pivot", F.col("pivot").alias("node")).distinct())
 
 
 def join_cells(docs: DataFrame, sets_of: SetsOf, frequent: np.ndarray, members: DataFrame,
                compare: Callable[[np.ndarray, np.ndarray, np.ndarray, int], list[tuple[int, int]]]) -> DataFrame:
     """Run ``compare`` on each cell; returns its pairs as (node, other).
 
-    ``members`` has pivot, node, size and turn, by which a cell's nodes are ordered.
-    ``compare`` gets all codes of the cell, the bounds of its sets, their nodes and the place of the pivot.
+    ``members`` has pivot, node, size and turn, the (doc_id, part) where the node stands first. A cell's nodes come
+    in that order. ``compare`` gets all codes of the cell, the bounds of its sets, their nodes and the pivot's place.
+    Texts travel to the cells instead of their sets, which are larger.
     """
+    order = docs.sparkSession.sparkContext.broadcast(frequent)
     totals = members.groupBy("pivot").agg(F.ceil(F.sum("size") / CELL_TOKENS).cast("int").alias("n_blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int")
-    others = F.transform(F.sequence(F.lit(0), F.col("n_blocks") - 1),
-                         lambda k: F.struct(F.least(k, own).alias("a"), F.greatest(k, own).alias("b")))
-    every = F.flatten(F.transform(F.sequence(F.lit(0), F.col("n_blocks") - 1), lambda a: F.transform(
+    numbers = F.sequence(F.lit(0), F.col("n_blocks") - 1)
+    others = F.transform(numbers, lambda k: F.struct(F.least(k, own).alias("a"), F.greatest(k, own).alias("b")))
+    every = F.flatten(F.transform(numbers, lambda a: F.transform(
         F.sequence(a, F.col("n_blocks") - 1), lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    placed = (members.join(totals, "pivot")
-              .withColumn("blocks", F.explode(F.when(F.col("node") == F.col("pivot"), every).otherwise(others)))
-              .select("pivot", "blocks", "node", "turn"))
-    nodes = durable(members.select("node").distinct())
-    filled = (placed.join(_whole_sets(docs, sets_of, frequent, nodes), "node")
-              .repartition("pivot", "blocks").sortWithinPartitions("pivot", "blocks", "turn", "node")
-              .select("pivot", F.col("blocks.a").alias("a"), F.col("blocks.b").alias("b"), "node", "codes"))
+    placed = durable(members.join(totals, "pivot")
+                     .withColumn("blocks", F.explode(F.when(F.col("node") == F.col("pivot"), every).otherwise(others)))
+                     .select(F.col("turn.doc_id").alias("doc_id"), "turn.part", "pivot", "blocks.a", "blocks.b", "node"))
+    side = F.broadcast(placed) if placed.count() <= BROADCAST_NODES else placed
+    by_line = F.when(F.col("part") < 0, F.col("text")).otherwise(F.get(F.split("text", "\n"), F.col("part")))
+    filled = (docs.select("doc_id", "text").join(side, "doc_id")
+              .select("node", by_line.alias("text"), "pivot", "a", "b", "doc_id", "part")
+              .repartition("pivot", "a", "b").sortWithinPartitions("pivot", "a", "b", "doc_id", "part", "node")
+              .select("node", "text", "pivot", "a", "b"))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, nodes, sets = None, [], []
+        rarity, key, nodes, held = RarityOrder(order.value), None, [], []
 
         def pairs() -> list[tuple[int, int]]:
             if len(nodes) < 2:
                 return []
-            bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])]) // 8
-            return compare(np.frombuffer(b"".join(sets), np.uint64), bounds, np.array(nodes), nodes.index(key[0]))
+            bounds = np.concatenate([[0], np.cumsum([len(s) for s in held])])
+            return compare(np.concatenate(held), bounds, np.array(nodes), nodes.index(key[0]))
+
+        def batch_of(found: list[tuple[int, int]]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)],
+                                              ["node", "other"])
 
         for batch in batches:
-            found = []
-            for *new, node, codes in zip(*(c.to_pylist() for c in batch.columns)):
-                if new != key:
-                    found += pairs()
-                    key, nodes, sets = new, [], []
-                nodes.append(node)
-                sets.append(codes)
-            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)],
-                                             ["node", "other"])
-        found = pairs()
-        yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)],
-                                         ["node", "other"])
-
-    return filled.mapInArrow(join, "node long, other long")
+            keys, found, at = list(zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)))), [], 0
+            for ids, sets in _sets([batch], sets_of):
+                codes = rarity.codes(sets)
+                for i, node in enumerate(ids.to_pylist()):
+                    if keys[at] != key:
+                        found += pairs()
+                        key, nodes, held = keys[at], [], []
+                    nodes.append(node)
+                    held.append(codes[sets.bounds[i]:sets.bounds[i + 1]])
+                    at += 1
+            yield batch_of(found)
+        yield batch_of(pairs())
+
+    return filled.mapInArrow(join, "node long, other long").filter("node <> other")
 
 
 class Overlaps:
