@@ -28,7 +28,7 @@ FREQUENT_TOKENS = 500_000  # the order knows the counts of at most this many tok
 COUNTED_AT_ONCE = 4_000_000
 CELL_TOKENS = 1_000_000
 BROADCAST_NODES = 1_000_000
-SMALL_REGION = 16
+SMALL_REGION = 256
 SKETCHED_TOKENS = 150
 
 SetsOf = Callable[[list[bytes]], TokenSets]
