@@ -135,7 +135,9 @@ def _may_be_similar(a: dict[str, np.ndarray], b: dict[str, np.ndarray]) -> np.nd
     total = a["size"] + b["size"]
     shared = np.minimum(a["size"] - a["place"], b["size"] - b["place"])
     most_different = total - 2 * -(-SIMILAR_PERCENT * total // (100 + SIMILAR_PERCENT))
-    return similar(shared, a["size"], b["size"]) & (np.bitwise_count(a["sketch"] ^ b["sketch"]) <= most_different)
+    different = np.bitwise_count((a["sketch"] ^ b["sketch"]).view(np.uint64))
+    unknown = (a["sketch"] == 0) | (b["sketch"] == 0)
+    return similar(shared, a["size"], b["size"]) & (unknown | (different <= most_different))
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
