@@ -15,6 +15,7 @@ them are returned; ties go to the smaller id; an empty table gives an empty resu
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,14 +44,14 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int) -> DataFrame:
     """
     spark = queries.sparkSession
     index = durable(codes.select("code", "first_id", F.posexplode(_segments(F.col("code"))).alias("segment", "value")))
-    values = spark.range(1 << SEGMENT_BITS).select(F.col("id").alias("flip"), F.bit_count("id").alias("bits"))
     nearest = Window.partitionBy("query").orderBy("distance", "first_id")
     open_, n_open = durable_counted(queries.select("query").distinct())
     best = spark.createDataFrame([], "query long, code long, first_id long, distance int")
     done, radius = [], 0
     while n_open and radius <= SEGMENT_BITS:
+        flips = np.array([x for x in range(1 << SEGMENT_BITS) if x.bit_count() == radius])
         probes = (open_.select("query", F.posexplode(_segments(F.col("query"))).alias("segment", "own"))
-                  .join(F.broadcast(values.filter(F.col("bits") == radius)))
+                  .select("query", "segment", "own", F.explode(F.lit(flips)).alias("flip"))
                   .select("query", "segment", F.col("own").bitwiseXOR(F.col("flip")).alias("value")))
         found = probes.join(index, ["segment", "value"]).select(
             "query", "code", "first_id", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"))
