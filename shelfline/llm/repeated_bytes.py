@@ -6,6 +6,7 @@ A piece covers up to PIECE_STARTS windows, which have its core of bytes in commo
 have equal cores, and only pieces with equal cores are suffix-sorted together: suffixes
 smaller than their successors directly, the others induced from them by scanning the buckets of first
 bytes. Neighbours with a common prefix of the full length are repeats. Equal pieces are sorted once.
+Where one core stands in very many different pieces, these are cut further, into single windows.
 
 Defined cases: null texts count as empty; rows without an id stay whole; rows that repeat an id must
 repeat its text, and count as copies of each other; an empty table gives an empty result; other columns are ignored.
@@ -29,6 +30,7 @@ LENGTH = 400
 GRAM = 32
 PIECE_STARTS = 64
 BROADCAST_PIECES = 1_000_000
+SORTED_VARIANTS = 1000  # most different pieces around one core whose suffixes one task sorts
 
 
 def _window_minima(keys: np.ndarray, width: int) -> np.ndarray:
@@ -146,6 +148,32 @@ def _sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_pylist(done(), kind)
 
 
+def _single_windows(pieces: DataFrame) -> DataFrame:
+    """(core, whole, n, bytes) -> (core, whole, runs), by cutting the pieces into single windows.
+
+    Single windows are equal as a whole or not at all, so counting them leaves nothing to sort, and
+    a core that stands in very many different pieces is spread over all tasks.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, counts = batch.column(3).to_pylist(), batch.column(2).to_numpy()
+            sizes = np.array([len(t) for t in texts], np.int64)
+            piece = np.repeat(np.arange(len(texts)), counts)
+            at = np.arange(len(piece)) - (np.cumsum(counts) - counts)[piece]
+            windows = prefix_sums(b"".join(texts))((np.cumsum(sizes) - sizes)[piece] + at, LENGTH)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(piece)), batch.column(1).take(pa.array(piece)),
+                 pa.array(at.astype(np.int32)), pa.array(windows.view(np.int64))], ["core", "whole", "at", "window"])
+
+    windows = durable(pieces.dropDuplicates(["core", "whole"])
+                      .mapInArrow(cut, "core long, whole long, at int, window long"))
+    often = windows.groupBy("core", "window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    places = windows.join(often, ["core", "window"]).groupBy("core", "whole").agg(F.collect_set("at").alias("at"))
+    return (places.withColumn("first", F.array_sort(F.filter("at", lambda i: ~F.array_contains("at", i - 1))))
+            .withColumn("last", F.array_sort(F.filter("at", lambda i: ~F.array_contains("at", i + 1))))
+            .select("core", "whole", F.arrays_zip("first", "last").cast(_RUNS).alias("runs")))
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """(doc_id, ranges): the byte ranges [first, last) covered by strings that also start elsewhere."""
     docs = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
@@ -165,14 +193,21 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     cores = variants.groupBy("core").agg(F.count(F.lit(1)).alias("n_variants"), F.sum("copies").alias("n_pieces"))
     shared = durable(variants.join(cores.filter("n_pieces > 1"), "core"))
     # Pieces that differ around an equal core are compared as bytes, one of each kind.
-    wanted = shared.filter("n_variants > 1").select(F.col("at.doc_id").alias("doc_id"), "at.start", "n", "core", "whole")
-    side = F.broadcast(wanted) if wanted.count() <= BROADCAST_PIECES else wanted
-    sorted_ones = (docs.join(side, "doc_id")
-                   .select("core", "whole", "n", F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1,
-                                                             F.col("n").cast("int") + LENGTH - 1).alias("bytes"))
+    wanted = shared.filter("n_variants > 1").select(
+        F.col("at.doc_id").alias("doc_id"), "at.start", "n", "core", "whole", "n_variants")
+    n_wanted, most = wanted.agg(F.count(F.lit(1)), F.max("n_variants")).first()
+
+    def bytes_of(pieces: DataFrame) -> DataFrame:
+        return (docs.join(F.broadcast(pieces) if n_wanted <= BROADCAST_PIECES else pieces, "doc_id")
+                .select("core", "whole", "n", F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1,
+                                                          F.col("n").cast("int") + LENGTH - 1).alias("bytes")))
+
+    sorted_ones = (bytes_of(wanted.filter(F.col("n_variants") <= SORTED_VARIANTS))
                    .repartition("core").sortWithinPartitions("core", "whole")
                    .dropDuplicates(["core", "whole"]).sortWithinPartitions("core", "whole")
                    .mapInArrow(_sort_suffixes, f"core long, whole long, runs {_RUNS}"))
+    if (most or 0) > SORTED_VARIANTS:
+        sorted_ones = sorted_ones.union(_single_windows(bytes_of(wanted.filter(F.col("n_variants") > SORTED_VARIANTS))))
     whole = F.array(F.struct(F.lit(0).alias("first"), (F.col("n") - 1).cast("int").alias("last")))
     marks = (shared.filter("copies > 1").select("core", "whole", whole.alias("runs"))
              .union(sorted_ones.join(shared.filter("copies = 1").select("core", "whole"), ["core", "whole"])))

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -184,30 +184,58 @@ def redrawn_entities(docs: DataFrame, key: bytes, text: str = "text") -> DataFra
     raise ValueError(f"{n} entities still share a surrogate after {MAX_DRAWS} draws")
 
 
+def _replaced(old: str | None, key: bytes, redraws: dict[tuple[str, str], int]) -> tuple[str | None, list[dict]]:
+    """The text with surrogates, and where they stand in it."""
+    parts, spans, at, size = [], [], 0, 0
+    for kind, start, end in entities(old) if isinstance(old, str) else ():
+        value = old[start:end]
+        new = surrogate(kind, value, key, redraws.get((kind, normal_form(kind, value)), 0))
+        parts += [old[at:start], new]
+        size += start - at
+        spans.append({"kind": kind, "start": size, "end": size + len(new)})
+        at, size = end, size + len(new)
+    return "".join([*parts, old[at:]]) if parts else old, spans
+
+
+def _redraws_by_text(docs: DataFrame, redrawn: DataFrame, text: str) -> DataFrame:
+    """(_text, _redraws): the redrawn entities of each text that has any; _text is the text's hash."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = list({(number, kind, normal_form(kind, t[a:b])) for number, t in zip(*(c.to_pylist() for c in batch.columns))
+                         if t for kind, a, b in entities(t)})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.string(), pa.string()))],
+                ["_text", "kind", "value"])
+
+    held = docs.select(F.xxhash64(text), text).mapInArrow(find, "_text long, kind string, value string")
+    return (held.join(redrawn, ["kind", "value"]).groupBy("_text")
+            .agg(F.collect_set(F.struct("kind", "value", "attempt")).alias("_redraws")))
+
+
 def replace_entities(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
-    """``docs`` with personal data in ``text`` replaced, and the replaced spans as ``replaced``."""
+    """``docs`` with personal data in ``text`` replaced, and the replaced spans as ``replaced``.
+
+    Up to BROADCAST_REDRAWS second draws are sent to every task; more of them are joined to their texts.
+    """
     redrawn = durable(redrawn_entities(docs, key, text))
+    result = StructType.fromDDL("text string, replaced array<struct<kind: string, start: int, end: int>>")
+    if redrawn.count() <= BROADCAST_REDRAWS:
+        redraws = {(r["kind"], r["value"]): r["attempt"] for r in redrawn.collect()}
 
-    def spans_of(column: Column, redraws: dict[tuple[str, str], int]) -> Column:
-        @F.pandas_udf(StructType.fromDDL("text string, replaced array<struct<kind: string, start: int, end: int>>"))
+        @F.pandas_udf(result)
         def replace(texts: pd.Series) -> pd.DataFrame:
-            rows = []
-            for old in texts:
-                parts, spans, at, size = [], [], 0, 0
-                for kind, start, end in entities(old) if isinstance(old, str) else ():
-                    value = old[start:end]
-                    new = surrogate(kind, value, key, redraws.get((kind, normal_form(kind, value)), 0))
-                    parts += [old[at:start], new]
-                    size += start - at
-                    spans.append({"kind": kind, "start": size, "end": size + len(new)})
-                    at, size = end, size + len(new)
-                rows.append(("".join([*parts, old[at:]]) if parts else old, spans))
+            return pd.DataFrame([_replaced(old, key, redraws) for old in texts], columns=["text", "replaced"])
+
+        found = docs.withColumn("_found", replace(text))
+    else:
+        @F.pandas_udf(result)
+        def replace_joined(texts: pd.Series, kinds: pd.Series, values: pd.Series, attempts: pd.Series) -> pd.DataFrame:
+            rows = [_replaced(old, key, {} if kind is None else dict(zip(zip(kind, value), attempt)))
+                    for old, kind, value, attempt in zip(texts, kinds, values, attempts)]
             return pd.DataFrame(rows, columns=["text", "replaced"])
-        return replace(column)
 
-    n = redrawn.count()
-    if n > BROADCAST_REDRAWS:
-        raise ValueError(f"{n} entities need another draw; more than {BROADCAST_REDRAWS}")
-    redraws = {(r["kind"], r["value"]): r["attempt"] for r in redrawn.collect()}
-    return (docs.withColumn("_found", spans_of(F.col(text), redraws)).withColumn(text, F.col("_found.text"))
+        found = (docs.withColumn("_text", F.xxhash64(text)).join(_redraws_by_text(docs, redrawn, text), "_text", "left")
+                 .withColumn("_found", replace_joined(text, "_redraws.kind", "_redraws.value", "_redraws.attempt"))
+                 .drop("_text", "_redraws"))
+    return (found.withColumn(text, F.col("_found.text"))
             .withColumn("replaced", F.col("_found.replaced")).drop("_found"))

@@ -168,7 +168,7 @@ def test_every_shard_gets_its_share_of_blocks(spark):
     assert set(Counter(r["shard"] for r in shards).values()) == {100}
 
 
-def test_repeated_bytes_equal_all_windows(docs, empty):
+def test_repeated_bytes_equal_all_windows(docs, empty, monkeypatch):
     data = [(t or "").encode() for t in _texts()]
     often = Counter(d[i:i + 400] for d in data for i in range(len(d) - 399))
     got = _by_id(repeated_bytes.remove_repeated_bytes(docs))
@@ -180,6 +180,8 @@ def test_repeated_bytes_equal_all_windows(docs, empty):
         spans = bytes(mark).replace(b"\0", b" ").split()
         assert tuple(got[i])[1:] == (len(d), sum(mark), len(spans), bytes(b for b, m in zip(d, mark) if not m))
     assert repeated_bytes.remove_repeated_bytes(empty).isEmpty()
+    monkeypatch.setattr(repeated_bytes, "SORTED_VARIANTS", 1)  # every group counts as too large to sort
+    assert _by_id(repeated_bytes.remove_repeated_bytes(docs)) == got
 
 
 def test_code_search_equals_full_scan(spark):
@@ -212,7 +214,7 @@ def test_languages_spans_and_odd_texts(spark, docs, empty):
     assert docs.select(language.language_of(F.col("text"), nothing)["lang"]).distinct().collect()[0][0] == "und"
 
 
-def test_surrogates_are_consistent_and_distinct(spark, empty):
+def test_surrogates_are_consistent_and_distinct(spark, empty, monkeypatch):
     # Made-up personal data.
     texts = ["Mail ann.b@mail.test or Ann.B@mail.test, +1 (212) 555-0100", "ann.b@mail.test from 10.1.2.3",
              'card 4111111111111111 token = "0123456789abcdef0123"', "Frau Schmidt and Mr John Miller", None, "no data 12"]
@@ -226,6 +228,12 @@ def test_surrogates_are_consistent_and_distinct(spark, empty):
     assert got[3]["text"].startswith("Frau ") and "Miller" not in got[3]["text"]
     assert re.search(r"Mr (\w+) ", got[3]["text"])[1] in surrogates.FIRST_NAMES["m"]
     assert (got[4]["text"], got[5]["text"]) == (None, "no data 12")
-    many = spark.createDataFrame([(i, f"id {i:03}-11-2222") for i in range(200)], "doc_id long, text string")
-    assert surrogates.replace_entities(many, b"key").select("text").distinct().count() == 200
+    # So many short addresses that some first draws meet.
+    many = spark.createDataFrame([(i, f"to {chr(97 + i % 26)}@mail{i // 26}.test") for i in range(3000)] + [(3000, None)],
+                                 "doc_id long, text string")
+    assert surrogates.redrawn_entities(many, b"key").count() > 0
+    replaced = _by_id(surrogates.replace_entities(many, b"key"))
+    assert len({r["text"] for r in replaced.values()}) == 3001
+    monkeypatch.setattr(surrogates, "BROADCAST_REDRAWS", 0)  # second draws are joined to their texts
+    assert _by_id(surrogates.replace_entities(many, b"key")) == replaced
     assert surrogates.replace_entities(empty, b"key").isEmpty()
