@@ -14,6 +14,7 @@ task ever holds more than two blocks, however large a group of near copies is.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ FREQUENT_TOKENS = 500_000  # the order knows the counts of at most this many tok
 COUNTED_AT_ONCE = 4_000_000
 CELL_TOKENS = 1_000_000
 BROADCAST_NODES = 1_000_000
-SMALL_REGION = 256
+SMALL_REGION = 4096
+MET_AT_ONCE = 200_000
 SKETCHED_TOKENS = 150
 
 SetsOf = Callable[[list[bytes]], TokenSets]
@@ -140,6 +142,17 @@ def _may_be_similar(a: dict[str, np.ndarray], b: dict[str, np.ndarray]) -> np.nd
     return similar(shared, a["size"], b["size"]) & (unknown | (different <= most_different))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[dict[str, np.ndarray]]:
+    """The columns of the batches, joined until they hold ``n_rows`` rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held.append(batch)
+        if held and (batch is None or sum(b.num_rows for b in held) >= n_rows):
+            table, held = pa.Table.from_batches(held), []
+            yield {c: table.column(c).to_numpy() for c in table.column_names}
+
+
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """First tokens in order -> (pivot, node) of each region, without nodes that are similar to none in it.
 
@@ -149,13 +162,18 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def pairs(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         token, n = rows["token"], len(rows["token"])
+        by_size = np.lexsort((rows["size"], token))
+        own = {c: rows[c][by_size] for c in ("size", "place", "sketch")}
         first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])) if n else np.zeros(0, int)
         sizes = np.diff(np.append(first, n))
         keep = np.repeat(sizes > SMALL_REGION, sizes)
-        for k in range(1, min(SMALL_REGION, int(sizes.max(initial=0)))):
-            i = np.flatnonzero((token[k:] == token[:-k]) & ~(keep[k:] & keep[:-k]))
-            i = i[_may_be_similar({c: v[i] for c, v in rows.items()}, {c: v[i + k] for c, v in rows.items()})]
-            keep[i] = keep[i + k] = True
+        # Each set meets the next larger ones in turn, until they are too large for it.
+        i, k = np.flatnonzero(~keep), 1
+        while len(i := i[:np.searchsorted(i, n - k)]):
+            i = i[(token[i + k] == token[i]) & (100 * own["size"][i] >= SIMILAR_PERCENT * own["size"][i + k])]
+            near = i[_may_be_similar({c: v[i] for c, v in own.items()}, {c: v[i + k] for c, v in own.items()})]
+            keep[by_size[near]] = keep[by_size[near + k]] = True
+            k += 1
         token, node = token[keep], rows["node"][keep]
         first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])) if len(token) else first[:0]
         return np.repeat(node[first], np.diff(np.append(first, len(node)))), node
@@ -164,8 +182,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         other = pivots != nodes
         return pa.RecordBatch.from_arrays([pa.array(pivots[other]), pa.array(nodes[other])], ["pivot", "node"])
 
-    for batch in batches:
-        rows = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in batch.schema.names}
+    for rows in _gathered(batches, MET_AT_ONCE):
         if large is not None:
             n = int(np.searchsorted(rows["token"], large, side="right"))
             yield batch_of(np.full(n, pivot), rows["node"][:n])
