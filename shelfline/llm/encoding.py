@@ -58,9 +58,10 @@ class Encoder:
         self._newline = self._encode(["\n"])[0]
         self._marks = {"": [], **{mark: self._encode([mark])[0] for mark in ".,"}}
         self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 65536 else "<u4")
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free the remembered pieces; workers outlive their tasks and would hold on to them."""
         self._pieces, self._chars = _Pieces(), 0
         self._ids = np.zeros(0, self.id_type)
         self._starts = np.zeros(0, np.int64)
@@ -107,7 +108,7 @@ class Encoder:
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The ids of each text; null counts as empty."""
         if self._chars > MEMO_CHARS:
-            self._forget()
+            self.forget()
         gc.disable()  # many small lists live for a moment; scanning them for cycles is wasted
         try:
             return self._encode_pieces(texts)

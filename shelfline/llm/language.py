@@ -28,7 +28,7 @@ UNKNOWN = "und"
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0  # in nats; a span must beat the language around it by more than this
 TRAINING_DOCS = 2000  # most labelled documents per language that the scores are learned from
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 500_000
 _ALPHABET = 1 << 18  # code points from here on hold no letters
 
 # First and last code point of the scripts told apart; other letters count as script 0.

@@ -100,6 +100,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
                      pa.array(ids, pa.binary()), pa.array([task] * len(ids), pa.int32()),
                      pa.array(rank, pa.int64())],
                     ["doc_id", "piece", "start", "length", "ids", "task", "task_rank"])
+        encode.forget()
 
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 

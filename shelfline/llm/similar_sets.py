@@ -26,7 +26,8 @@ from shelfline.session import durable
 
 SIMILAR_PERCENT = 80
 FREQUENT_TOKENS = 500_000  # the order knows the counts of at most this many tokens, the most frequent
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 2_000_000
+REMEMBERED_NODES = 500_000  # sets a task recalls, to send equal ones on once
 CELL_TOKENS = 1_000_000
 BROADCAST_NODES = 1_000_000
 SMALL_REGION = 4096
@@ -209,6 +210,8 @@ def cells(docs: DataFrame, sets_of: SetsOf, frequent: np.ndarray) -> DataFrame:
     def first_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rarity, seen = RarityOrder(order.value), set()
         for _, sets in _sets(batches, sets_of):
+            if len(seen) > REMEMBERED_NODES:
+                seen.clear()
             codes, nodes, sizes = rarity.codes(sets), sets.signatures(), sets.sizes()
             new = np.fromiter((n not in seen and not seen.add(n) for n in nodes.tolist()), bool, len(nodes))
             lengths = np.where(new, prefix_lengths(sizes), 0)

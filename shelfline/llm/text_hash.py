@@ -14,7 +14,7 @@ import numpy as np
 
 SHINGLE_WORDS = 5
 TOKEN_BITS = 46  # the other 18 bits number the sets of a block
-BLOCK_BYTES = 2_000_000  # texts are hashed in blocks of about this size, to bound memory
+BLOCK_BYTES = 1_000_000  # texts are hashed in blocks of about this size, to bound memory
 BLOCK_TEXTS = 100_000
 
 _SPACE = np.zeros(256, dtype=bool)
