@@ -36,8 +36,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take each document as often as its source's target weight asks for."""
-    return mixing.mixed_documents(mixing.plan_mix(docs)).select(docs.columns)
+    """Take each document as often as its source's target weight asks for, in shuffled shards."""
+    return mixing.in_mix_order(mixing.mixed_documents(mixing.plan_mix(docs))).select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -125,7 +125,9 @@ def mixed_documents(planned: DataFrame) -> DataFrame:
             .withColumn("mix_order", F.xxhash64(F.lit(SEED), "_draw.copy", "doc_id")).drop("_draw", "draws"))
 
 
-def write_mix(mixed: DataFrame, path: str) -> None:
-    """Write the mix as one folder per shard, its documents in their random order."""
-    (mixed.repartition("shard").sortWithinPartitions("shard", "mix_order")
-     .write.partitionBy("shard").parquet(path))
+def in_mix_order(mixed: DataFrame) -> DataFrame:
+    """The mix shard by shard, each in its random order, so that the copies of a document stand apart.
+
+    Sorting by range splits large shards over several tasks.
+    """
+    return mixed.orderBy("shard", "mix_order")

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shelfline.llm import (code_search, language, line_dedup, mixing, near_duplicates, packing, quality_rules,
                            repeated_bytes, surrogates, token_files)
 from shelfline.llm.encoding import encoder, tokenizer_file
@@ -161,6 +162,13 @@ def test_mix_meets_targets_and_repeats(docs, empty):
     assert mixing.plan_mix(empty).isEmpty()
 
 
+def test_copies_in_the_mix_stand_apart(spark):
+    rows = [(i, f"text {i}", None, "s", None, 1, 1) for i in range(400)]
+    mixed = [r["doc_id"] for r in corpus_pipeline.mixed_sources(spark, spark.createDataFrame(rows, DDL), "").collect()]
+    assert len(mixed) - len(set(mixed)) > 150
+    assert sum(a == b for a, b in zip(mixed, mixed[1:])) < 5
+
+
 def test_every_shard_gets_its_share_of_blocks(spark):
     drawn = spark.createDataFrame([(s, t) for s, n in ((0, 300), (1, 100)) for t in range(n)], "number int, turn int")
     shards = mixing.shard_quotas(drawn, 2).collect()
