@@ -7,9 +7,9 @@ overlap. Lines are ordered by document id and place. One is removed if
 any line before it is similar enough, whether that one stays or not, so the result
 does not depend on the order of work.
 
-Defined cases: lines with fewer than MIN_WORDS different words always stay, and so do
-null texts; rows without an id are left as they are; rows that repeat an id and its lines
-count as one document; an empty table gives an empty result; all columns are kept.
+Defined cases: lines without a word always stay, and so do null texts; rows without an
+id are left as they are; rows that repeat an id and its lines count as one document; an
+empty table gives an empty result; all columns are kept.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from shelfline.llm import similar_sets as S
 from shelfline.llm.text_hash import line_sets
 from shelfline.session import durable
 
-MIN_WORDS = 5
+MIN_WORDS = 1
 BROADCAST_LINES = 1_000_000
 
 

@@ -119,10 +119,9 @@ def test_line_removal_equals_all_pairs(docs, empty):
         kept = []
         for line in (text or "").split("\n"):
             words = set(WORD.findall(line.translate(LOWER)))
-            long = len(words) >= line_dedup.MIN_WORDS
-            if not (long and any(100 * len(words & s) >= 80 * len(words | s) for s in seen)):
+            if not (words and any(100 * len(words & s) >= 80 * len(words | s) for s in seen)):
                 kept.append(line)
-            if long:
+            if words:
                 seen.append(words)
         assert got[i]["text"] == (None if text is None else "\n".join(kept))
     assert line_dedup.remove_repeated_lines(empty).isEmpty()
