@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.text_hash import TOKEN_BITS, TokenSets, blocks
+from shelfline.llm.text_hash import SETS_AT_ONCE, TOKEN_BITS, TokenSets, blocks
 from shelfline.session import durable
 
 SIMILAR_PERCENT = 80
@@ -124,8 +124,12 @@ class RarityOrder:
             at = np.minimum(np.searchsorted(self._sorted, sets.tokens[maybe]), len(self._sorted) - 1)
             found = self._sorted[at] == sets.tokens[maybe]
             codes[maybe[found]] = np.uint64(1 << (TOKEN_BITS - 1)) + self._order[at[found]].astype(np.uint64)
-        number = np.repeat(np.arange(len(sets.owner), dtype=np.uint64), sets.sizes())
-        return np.sort((number << np.uint64(TOKEN_BITS)) | codes) & np.uint64((1 << TOKEN_BITS) - 1)
+        for first in range(0, len(sets.owner), SETS_AT_ONCE):
+            bounds = sets.bounds[first:first + SETS_AT_ONCE + 1]
+            number = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
+            run = codes[bounds[0]:bounds[-1]]
+            run[:] = np.sort((number << np.uint64(TOKEN_BITS)) | run) & np.uint64((1 << TOKEN_BITS) - 1)
+        return codes
 
 
 def prefix_lengths(sizes: np.ndarray) -> np.ndarray:

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 
 SHINGLE_WORDS = 5
-TOKEN_BITS = 46  # the other 18 bits number the sets of a block
+TOKEN_BITS = 46  # the other 18 bits number the sets that are sorted together
+SETS_AT_ONCE = (1 << 64 - TOKEN_BITS) - 1
 BLOCK_BYTES = 1_000_000  # texts are hashed in blocks of about this size, to bound memory
 BLOCK_TEXTS = 100_000
 
@@ -152,13 +153,20 @@ def line_sets(texts: Sequence[bytes], min_words: int) -> TokenSets:
     per_text = np.array([text.count(b"\n") + 1 for text in texts])
     owner = np.repeat(np.arange(len(texts)), per_text)
     part = np.arange(len(lines)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+    runs = [_word_sets(lines[at:at + SETS_AT_ONCE], min_words) for at in range(0, len(lines), SETS_AT_ONCE)]
+    tokens, sizes, line = (np.concatenate(column) for column in zip(*runs))
+    line += np.repeat(np.arange(len(runs)) * SETS_AT_ONCE, [len(run[2]) for run in runs])
+    return TokenSets(tokens, np.concatenate([[0], np.cumsum(sizes)]), owner[line], part[line])
+
+
+def _word_sets(lines: Sequence[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens, sizes and line numbers of the word sets of up to SETS_AT_ONCE lines."""
     words, bounds = hash_words(lines)
     long = np.flatnonzero(np.diff(bounds) >= min_words)
     line = np.repeat(np.arange(len(lines)), np.diff(bounds))
     kept = np.isin(line, long) if len(long) < len(lines) else slice(None)
     number = np.searchsorted(long, line[kept])
     sets, bounds = sort_sets(words[kept] >> np.uint64(64 - TOKEN_BITS), number, len(long))
-    enough = np.diff(bounds) >= min_words
-    sizes = np.where(enough, np.diff(bounds), 0)
-    return TokenSets(sets[np.repeat(enough, np.diff(bounds))], np.concatenate([[0], np.cumsum(sizes[enough])]),
-                     owner[long[enough]], part[long[enough]])
+    sizes = np.diff(bounds)
+    enough = sizes >= min_words
+    return sets[np.repeat(enough, sizes)], sizes[enough], long[enough]

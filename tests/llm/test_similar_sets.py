@@ -35,3 +35,16 @@ def test_similar_sets_meet(monkeypatch, small_region, at_once):
                if 100 * len(held[a] & held[b]) >= S.SIMILAR_PERCENT * len(held[a] | held[b])]
     assert len(similar) > 40
     assert all(any(a in cell and b in cell for cell in cells.values()) for a, b in similar)
+
+
+def test_one_text_with_more_lines_than_are_sorted_together():
+    n = (1 << 18) + 10
+    text = "\n".join(f"b{i} a{i} a{i}" if i % 2 else "" for i in range(n)).encode() + b"\n" + b"\n".join([b"x y"] * n)
+    sets = line_sets([b"y x", text], 1)
+    assert sets.owner.tolist() == [0] + [1] * (n // 2 + n)
+    assert sets.part.tolist() == [0, *range(1, n, 2), *range(n, 2 * n)]
+    assert set(sets.sizes().tolist()) == {2}
+    nodes = sets.signatures()
+    assert (nodes[n // 2 + 1:] == nodes[0]).all() and len(set(nodes.tolist())) == n // 2 + 1
+    codes = S.RarityOrder(sets.tokens[:1]).codes(sets).reshape(-1, 2)
+    assert (codes[:, 0] < codes[:, 1]).all() and (codes[n // 2 + 1:] == codes[0]).all()
