@@ -6,6 +6,9 @@ can tell which. Surrogates are then checked over the whole corpus: where two ent
 got the same one, or one that is itself a real entity, the later draws again, so
 different entities stay different.
 
+First and last names are entities of their own, so a person keeps one name under all titles.
+Names found with a title are replaced wherever they stand in that text.
+
 Defined cases: a null text stays null; rows without an entity stay as they are; repeated
 rows get equal answers; an empty table gives an empty result; all columns are kept.
 """
@@ -15,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -42,6 +46,9 @@ PATTERNS = {
 }
 _FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 _MARKS = re.compile(r"[@=:\d]")
+_NAME = re.compile(r"(?<!\w)[^\W\d_a-z]\w+")
+_SEPARATOR = re.compile(r"[\s.()-]")
+_COUNTRY_CODE = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|")
 
 FIRST_NAMES = {
     "f": ["Alice", "Anna", "Clara", "Elena", "Emma", "Eva", "Ida", "Julia", "Laura", "Lena", "Maria", "Nora", "Sara"],
@@ -92,11 +99,11 @@ def normal_form(kind: str, value: str) -> str:
     """Writings of one entity that differ only in separators or case are the same entity."""
     if kind == "email":
         return value.lower()
-    return re.sub(r"[\s.()-]", "", value) if kind in ("card", "phone", "iban", "ssn") else value
+    return _SEPARATOR.sub("", value) if kind in ("card", "phone", "iban", "ssn") else value
 
 
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
-    """The replacement of ``value``: same type and form. A name's kind ends in its gender (name-f, name-m, name-u)."""
+    """The replacement of ``value``: same type and form. A first name's kind ends in its gender (first-f, first-m, first-u)."""
     draw = _Draws(key, f"{kind}:{attempt}:{normal_form(kind, value)}")
     if kind == "email":
         local, _, domain = value.rpartition("@")
@@ -108,25 +115,45 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     if kind == "secret":
         hexadecimal = re.fullmatch(r"[0-9a-f]+", value)
         return "".join("0123456789abcdef"[draw.below(16)] if hexadecimal else _letter(c, draw) for c in value)
-    if kind.startswith("name-"):
-        parts = value.split(" ")
-        latin = all(ord(c) < 0x250 for c in value)
-        last = "".join(_letter(c, draw) for c in parts[-1])
-        first = FIRST_NAMES[kind[-1]][draw.below(len(FIRST_NAMES[kind[-1]]))] if latin else "".join(
-            _letter(c, draw) for c in parts[0])
-        return f"{first} {last}" if len(parts) > 1 else last
-    kept = 1 if kind == "card" else len(re.match(r"\+\d{1,3}(?=\D)|", value)[0]) if kind == "phone" else 4 if kind == "iban" else 0
-    new = value[:kept] + "".join(_letter(c, draw) for c in value[kept:])
-    if kind == "card" and not _luhn(re.sub(r"\D", "", value)):
-        digits = re.sub(r"\D", "", new)[:-1]
-        new = new[:-1] + str(-_luhn(digits + "0") % 10)
-    return new
-
-
-def entities(text: str) -> Iterator[tuple[str, int, int]]:
-    """(kind, start, end) of each entity in ``text``, in order.
-
-    No entity spans lines, and most lines lack the characters and titles that any entity has.
+    if kind.startswith("first-") and all(ord(c) < 0x250 for c in value):
+        # There are few names, so later draws join several.
+        names = FIRST_NAMES[kind[-1]]
+        return "-".join(names[draw.below(len(names))] for _ in range(1 + (attempt + 3) // 4))
+    if kind == "last" or kind.startswith("first-"):
+        # Later draws are longer, since short names may all be taken.
+        return "".join(_letter(c, draw) for c in value + value[-1] * (attempt // 10))
+    plain = normal_form(kind, value)
+    kept = {"card": 1, "phone": len(_COUNTRY_CODE.match(plain)[0]), "iban": 4}.get(kind, 0)
+    new = plain[:kept] + "".join(_letter(c, draw) for c in plain[kept:])
+    if kind == "card" and not _luhn(plain):
+        new = new[:-1] + str(-_luhn(new[:-1] + "0") % 10)
+    drawn = iter(new)
+    return "".join(c if _SEPARATOR.match(c) else next(drawn) for c in value)
+
+
+def entities(text: str) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of each entity in ``text``, in order."""
+    found = list(_marked_entities(text))
+    names: dict[str, str] = {}
+    for kind, start, end in found:
+        if kind == "last" or kind.startswith("first-"):
+            names.setdefault(text[start:end], kind)
+    if not names:
+        return found
+    ends = [end for _, _, end in found]
+    mentions = []
+    for match in _NAME.finditer(text):
+        if match[0] in names:
+            after = bisect_right(ends, match.start())
+            if after == len(found) or found[after][1] >= match.end():
+                mentions.append((names[match[0]], *match.span()))
+    return sorted(found + mentions, key=lambda entity: entity[1])
+
+
+def _marked_entities(text: str) -> Iterator[tuple[str, int, int]]:
+    """The entities that show by their form or by a title.
+
+    None of them spans lines, and most lines lack the characters and titles that any of them has.
     """
     if not (_MARKS.search(text) or any(title in text for title in TITLE_GENDER) or "Dr" in text):
         return
@@ -144,7 +171,11 @@ def _entities(text: str, start: int, end: int) -> Iterator[tuple[str, int, int]]
         if kind == "secret":
             yield kind, *match.span("value")
         elif kind == "name":
-            yield f"name-{TITLE_GENDER.get(match['title'], 'u')}", *match.span("person")
+            start, end = match.span("person")
+            first, space, _ = match["person"].rpartition(" ")
+            if space:
+                yield f"first-{TITLE_GENDER.get(match['title'], 'u')}", start, start + len(first)
+            yield "last", start + len(first + space), end
         else:
             yield kind, *match.span(kind)
 
@@ -158,7 +189,10 @@ def _draw(found: DataFrame, key: bytes) -> DataFrame:
 
 
 def redrawn_entities(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
-    """(kind, value, attempt) of the entities whose first surrogate was taken; value is in normal form."""
+    """(kind, value, drawn_as, attempt) of the entities that do not have the first surrogate of their kind.
+
+    Value is in normal form. A first name under a title without gender is drawn as the same name under one with it.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = {(kind, normal_form(kind, t[a:b])): t[a:b] for t in batch.column(0).to_pylist() if t
@@ -167,29 +201,37 @@ def redrawn_entities(docs: DataFrame, key: bytes, text: str = "text") -> DataFra
                                               pa.array([r[1] for r in rows], pa.string())], ["kind", "value"])
 
     real = durable(docs.select(text).mapInArrow(find, "kind string, value string").distinct())
-    drawn = durable(_draw(real.withColumn("attempt", F.lit(0)), key))
+    gendered = real.filter("kind in ('first-f', 'first-m')").groupBy("value").agg(F.min("kind").alias("drawn_as"))
+    same = durable(real.filter("kind = 'first-u'").join(gendered, "value").select("kind", "value", "drawn_as"))
+    drawn = durable(_draw(real.join(same, ["kind", "value"], "left_anti").withColumn("attempt", F.lit(0)), key))
+    # A first name may become another real one, since the last name never does.
+    clashes = ~F.col("kind").startswith("first-") | (F.col("value") == F.col("new"))
     for _ in range(MAX_DRAWS):
         first = drawn.groupBy("kind", "new").agg(F.min(F.struct("attempt", "value")).alias("owner"), F.count(F.lit(1)).alias("n"))
         shared = first.filter("n > 1")
         taken = (drawn.join(shared, ["kind", "new"]).filter(F.struct("attempt", "value") != F.col("owner"))
                  .select("kind", "value")
-                 .union(drawn.join(real.select("kind", F.col("value").alias("new")), ["kind", "new"]).select("kind", "value"))
+                 .union(drawn.join(real.select("kind", F.col("value").alias("new")), ["kind", "new"])
+                        .filter(clashes).select("kind", "value"))
                  .distinct())
         taken, n = durable_counted(taken)
         if not n:
-            return drawn.filter("attempt > 0").select("kind", "value", "attempt")
+            again = drawn.filter("attempt > 0").select("kind", "value", F.col("kind").alias("drawn_as"), "attempt")
+            return again.union(same.join(drawn.select(F.col("kind").alias("drawn_as"), "value", "attempt"),
+                                         ["drawn_as", "value"]).select("kind", "value", "drawn_as", "attempt"))
         again = drawn.join(taken, ["kind", "value"]).select("kind", "value", (F.col("attempt") + 1).alias("attempt"))
         drawn = durable(drawn.join(taken, ["kind", "value"], "left_anti").select("kind", "value", "attempt", "new")
                         .union(_draw(again, key)))
     raise ValueError(f"{n} entities still share a surrogate after {MAX_DRAWS} draws")
 
 
-def _replaced(old: str | None, key: bytes, redraws: dict[tuple[str, str], int]) -> tuple[str | None, list[dict]]:
+def _replaced(old: str | None, key: bytes, redraws: dict[tuple[str, str], tuple[str, int]]) -> tuple[str | None, list[dict]]:
     """The text with surrogates, and where they stand in it."""
     parts, spans, at, size = [], [], 0, 0
     for kind, start, end in entities(old) if isinstance(old, str) else ():
         value = old[start:end]
-        new = surrogate(kind, value, key, redraws.get((kind, normal_form(kind, value)), 0))
+        drawn_as, attempt = redraws.get((kind, normal_form(kind, value)), (kind, 0))
+        new = surrogate(drawn_as, value, key, attempt)
         parts += [old[at:start], new]
         size += start - at
         spans.append({"kind": kind, "start": size, "end": size + len(new)})
@@ -209,7 +251,7 @@ def _redraws_by_text(docs: DataFrame, redrawn: DataFrame, text: str) -> DataFram
 
     held = docs.select(F.xxhash64(text), text).mapInArrow(find, "_text long, kind string, value string")
     return (held.join(redrawn, ["kind", "value"]).groupBy("_text")
-            .agg(F.collect_set(F.struct("kind", "value", "attempt")).alias("_redraws")))
+            .agg(F.collect_set(F.struct("kind", "value", "drawn_as", "attempt")).alias("_redraws")))
 
 
 def replace_entities(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
@@ -220,7 +262,7 @@ def replace_entities(docs: DataFrame, key: bytes, text: str = "text") -> DataFra
     redrawn = durable(redrawn_entities(docs, key, text))
     result = StructType.fromDDL("text string, replaced array<struct<kind: string, start: int, end: int>>")
     if redrawn.count() <= BROADCAST_REDRAWS:
-        redraws = {(r["kind"], r["value"]): r["attempt"] for r in redrawn.collect()}
+        redraws = {(r["kind"], r["value"]): (r["drawn_as"], r["attempt"]) for r in redrawn.collect()}
 
         @F.pandas_udf(result)
         def replace(texts: pd.Series) -> pd.DataFrame:
@@ -229,13 +271,15 @@ def replace_entities(docs: DataFrame, key: bytes, text: str = "text") -> DataFra
         found = docs.withColumn("_found", replace(text))
     else:
         @F.pandas_udf(result)
-        def replace_joined(texts: pd.Series, kinds: pd.Series, values: pd.Series, attempts: pd.Series) -> pd.DataFrame:
-            rows = [_replaced(old, key, {} if kind is None else dict(zip(zip(kind, value), attempt)))
-                    for old, kind, value, attempt in zip(texts, kinds, values, attempts)]
+        def replace_joined(texts: pd.Series, kinds: pd.Series, values: pd.Series, drawn_as: pd.Series,
+                           attempts: pd.Series) -> pd.DataFrame:
+            rows = [_replaced(old, key, {} if kind is None else dict(zip(zip(kind, value), zip(drawn, attempt))))
+                    for old, kind, value, drawn, attempt in zip(texts, kinds, values, drawn_as, attempts)]
             return pd.DataFrame(rows, columns=["text", "replaced"])
 
         found = (docs.withColumn("_text", F.xxhash64(text)).join(_redraws_by_text(docs, redrawn, text), "_text", "left")
-                 .withColumn("_found", replace_joined(text, "_redraws.kind", "_redraws.value", "_redraws.attempt"))
+                 .withColumn("_found", replace_joined(text, "_redraws.kind", "_redraws.value", "_redraws.drawn_as",
+                                                          "_redraws.attempt"))
                  .drop("_text", "_redraws"))
     return (found.withColumn(text, F.col("_found.text"))
             .withColumn("replaced", F.col("_found.replaced")).drop("_found"))

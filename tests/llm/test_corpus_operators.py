@@ -244,3 +244,22 @@ def test_surrogates_are_consistent_and_distinct(spark, empty, monkeypatch):
     monkeypatch.setattr(surrogates, "BROADCAST_REDRAWS", 0)  # second draws are joined to their texts
     assert _by_id(surrogates.replace_entities(many, b"key")) == replaced
     assert surrogates.replace_entities(empty, b"key").isEmpty()
+
+
+def test_one_entity_has_one_surrogate_in_all_writings(spark, monkeypatch):
+    # Made-up names and numbers.
+    texts = ["Dr Anna Smith met Mrs Smith. Anna Smith left, Smith too.", "Mrs Anna Smith", "+1 (073) 555-8658 or +10735558658",
+             *(f"Ms {name} Smith" for name in ("Amy", "Bea", "Cleo", "Dora", "Edna", "Fay", "Gina", "Hana", "Ines", "Jane",
+                                               "Kate", "Lisa", "Mona", "Nina", "Olga"))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    replaced = _by_id(surrogates.replace_entities(docs, b"key"))
+    got = [replaced[i]["text"] for i in range(len(texts))]
+    first, last = got[1].removeprefix("Mrs ").split(" ")
+    assert first != "Anna" and last != "Smith"
+    assert got[0] == f"Dr {first} {last} met Mrs {last}. {first} {last} left, {last} too."
+    spaced, plain = got[2].split(" or ")
+    assert spaced.startswith("+1 (") and surrogates.normal_form("phone", spaced) == plain != "+10735558658"
+    assert surrogates.surrogate("phone", "+10735558658", b"key") == plain
+    assert len(set(got[3:] + [f"Ms {first} {last}"])) == 16
+    monkeypatch.setattr(surrogates, "BROADCAST_REDRAWS", 0)
+    assert _by_id(surrogates.replace_entities(docs, b"key")) == replaced
