@@ -46,25 +46,21 @@ def latest_listing_state(raw: DataFrame) -> DataFrame:
                     "s.availability", "n_sightings"))
 
 
-def seen_orders(raw: DataFrame) -> DataFrame:
-    """Per listing, the src_order of each of its sightings."""
-    return sightings(raw).groupBy(*LISTING_KEY).agg(
-        F.array_sort(F.collect_set("src_order")).alias("seen"))
+def undelivered(raw: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of ``raw`` that are not among the ``known`` sightings (listing and src_order)."""
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}")) for c in [*LISTING_KEY, "src_order"]]
+    return raw.alias("r").join(known.alias("k"), reduce(lambda a, b: a & b, same), "left_anti")
 
 
-def merged_listing_state(state: DataFrame, seen: DataFrame) -> DataFrame:
-    """The latest state of each listing together with its sightings."""
-    return state.join(seen, LISTING_KEY)
-
-
-def newest_of(states: DataFrame) -> DataFrame:
-    """Merge several states of the same listings; sightings known to both count once."""
+def newest_of(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The state of each listing in ``new``, merged with its stored one; the two share no sighting."""
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"n.{c}")) for c in LISTING_KEY]
+    touched = stored.alias("s").join(new.alias("n"), reduce(lambda a, b: a & b, same), "left_semi")
     latest = F.max(F.struct("scraped_at", "src_order", "price", "star_rating", "availability"))
-    return (states.groupBy(*LISTING_KEY)
-            .agg(latest.alias("s"), F.array_sort(F.array_distinct(F.flatten(
-                F.collect_list("seen")))).alias("seen"))
+    return (touched.unionByName(new).groupBy(*LISTING_KEY)
+            .agg(latest.alias("s"), F.sum("n_sightings").alias("n_sightings"))
             .select(*LISTING_KEY, "s.src_order", "s.scraped_at", "s.price", "s.star_rating",
-                    "s.availability", F.size("seen").cast("long").alias("n_sightings"), "seen"))
+                    "s.availability", "n_sightings"))
 
 
 def cross_site_price_spread(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ scalars (the two imputation fills, table bounds).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators import cleaning as C
 from ..operators import listings as L
@@ -16,7 +17,7 @@ from ..operators import modeling as M
 from ..session import durable, intermediate_tables, run_folder
 from ..sources import tables
 from ..sources.snapshots import write_table
-from ..sources.upsert_table import UpsertTable
+from ..sources.upsert_table import EPOCH, UpsertTable
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,20 +137,29 @@ def category_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listing_state_table(spark: SparkSession, path: str) -> UpsertTable:
-    """The stored state of every listing; ``seen`` holds the src_order of all its sightings."""
+    """The stored state of every listing."""
     from ..streaming.listings import LISTING_STATE_SCHEMA
-    schema = StructType(LISTING_STATE_SCHEMA.fields + [StructField("seen", ArrayType(LongType()))])
-    return UpsertTable(spark, path, L.LISTING_KEY, schema)
+    return UpsertTable(spark, path, L.LISTING_KEY, LISTING_STATE_SCHEMA)
+
+
+def listing_sightings(table: UpsertTable) -> DataFrame:
+    """The sightings counted in the stored state, one row each, with the epoch that brought them."""
+    fields = [table.schema[c] for c in [*L.LISTING_KEY, "src_order"]]
+    return tables.read_or_empty(table.spark, f"{table.root}/sightings",
+                                StructType([*fields, StructField(EPOCH, LongType())]))
 
 
 def update_listing_state(table: UpsertTable, raw: DataFrame) -> None:
     """Merge a delivery into the stored state.
 
     The latest sighting wins whichever delivery brought it, and a row delivered again changes nothing.
+    Sightings are stored before the state of their epoch, so an interrupted update is simply repeated.
     """
-    new = L.merged_listing_state(L.latest_listing_state(raw), L.seen_orders(raw))
-    stored = table.current().join(new.select(*L.LISTING_KEY), L.LISTING_KEY, "left_semi")
-    table.write_batch(L.newest_of(stored.unionByName(new)), table.next_epoch())
+    epoch = table.next_epoch()
+    fresh = L.undelivered(raw, listing_sightings(table).where(F.col(EPOCH) < epoch))
+    (L.sightings(fresh).select(*L.LISTING_KEY, "src_order")
+     .write.mode("overwrite").parquet(f"{table.root}/sightings/{EPOCH}={epoch}"))
+    table.write_batch(L.newest_of(table.current(), L.latest_listing_state(fresh)), epoch)
 
 
 def latest_listing_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,7 +169,7 @@ def latest_listing_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     table = listing_state_table(spark, run_folder(spark, "listing-state"))
     update_listing_state(table, tables.raw_listings(spark, tables_dir))
-    return table.current().drop("seen")
+    return table.current()
 
 
 def cross_site_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:

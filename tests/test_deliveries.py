@@ -35,7 +35,10 @@ def test_listing_state_keeps_the_latest_sighting_of_all_deliveries(spark):
     cleaning_jobs.update_listing_state(table, _raw(spark, [(5, 2, 9, "£9", "In stock")]))
     cleaning_jobs.update_listing_state(table, _raw(spark, [(6, 2, 2, "£2", "In stock"), (5, 2, 9, "£9", "In stock")]))
     row = table.current().first()
-    assert (row["price"], row["n_sightings"], row["seen"]) == ("£9", 2, [5, 6])
+    assert (row["price"], row["n_sightings"]) == ("£9", 2)
+    # Sightings are rows, so that a listing with very many of them never has to fit into one.
+    assert sorted(r["src_order"] for r in cleaning_jobs.listing_sightings(table).collect()) == [5, 6]
+    assert not any(kind.startswith("array") for _, kind in table.current().dtypes)
 
 
 def test_turnover_counts_a_listing_once_per_run(spark):
