@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm import language, line_dedup, mixing, near_duplicates, packing
 from shelfline.llm.encoding import tokenizer_file
-from shelfline.session import run_folder
+from shelfline.session import durable, run_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,11 +28,21 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """One row for each pair of id and text, nulls counting as equal. Only texts that repeat are moved."""
+    keyed = docs.withColumn("_digest", F.sha2("text", 256))
+    repeated = durable(keyed.groupBy(F.col("doc_id").alias("_id"), F.col("_digest").alias("_same"))
+                       .agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_digest").eqNullSafe(F.col("_same"))
+    return (keyed.join(repeated, same, "left_anti")
+            .union(keyed.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_digest"])).drop("_digest"))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
     groups = near_duplicates.near_duplicate_groups(docs)
     later = groups.filter("doc_id <> component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    return without_repeated_rows(docs).join(later, "doc_id", "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -113,6 +113,13 @@ def test_near_duplicates_equal_all_pairs(docs, empty):
     assert near_duplicates.near_duplicate_groups(empty).isEmpty()
 
 
+def test_repeated_rows_leave_one_document(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (None, "d e"), (None, "d e"), (None, "f g"), (3, None), (3, None)]
+    docs = spark.createDataFrame([(i, t, None, "s", None, 1, 1) for i, t in rows], DDL).repartition(3)
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert Counter(kept) == Counter([(1, "a b c"), (None, "d e"), (None, "f g"), (3, None)])
+
+
 def test_line_removal_equals_all_pairs(docs, empty):
     got, seen = _by_id(line_dedup.remove_repeated_lines(docs)), []
     for i, text in enumerate(_texts()):
