@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import code_search, language, line_dedup, mixing, near_duplicates, packing, quality_rules, repeated_bytes, surrogates, token_files
+from shelfline.llm import (code_search, language, line_dedup, mixing, near_duplicates, packing, quality_rules,
+                           repeated_bytes, surrogates, token_counts, token_files)
 from shelfline.llm.encoding import tokenizer_file
 from shelfline.session import durable, run_folder
 
@@ -76,3 +77,11 @@ def documents_with_surrogates(spark: SparkSession, folder: str, key: bytes = b"c
     """All documents with personal data replaced. Pass a secret key of your own for real data."""
     docs = _documents(spark, folder).select("doc_id", "text")
     return surrogates.replace_entities(docs, key)
+
+
+def document_token_counts(spark: SparkSession, folder: str, limit: int = 4096) -> DataFrame:
+    """How many tokens every document has for the SentencePiece model, and which are over a context of ``limit``."""
+    n_tokens = token_counts.token_count(F.col("text"), tokenizer_file("piece_bpe_32k.model"))
+    counted = _documents(spark, folder).select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                                               n_tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
