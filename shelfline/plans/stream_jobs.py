@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import run_folder
+from ..sources import tables
 from ..streaming import listings as ST
+from ..streaming.replay import ROWS_PER_BATCH, replay_in_order
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,11 +42,16 @@ def stream_latest_listing_state(spark: SparkSession, tables_dir: str) -> DataFra
     return ST.listing_state_table(spark, f"{root}/out")
 
 
-def stream_hourly_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listings per category and hour of scraped_at, with six hours of lateness allowed."""
+def stream_hourly_listing_counts(spark: SparkSession, tables_dir: str,
+                                 rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Listings per category and hour of scraped_at, with six hours of lateness allowed.
+
+    The stored table is replayed in src_order order: what is late depends on it.
+    """
     root = run_folder(spark, "stream-hourly")
-    ST.stream_hourly_listing_counts(_raw(spark, tables_dir), f"{root}/out",
-                                    f"{root}/checkpoint")
+    replay_in_order(tables.raw_listings(spark, tables_dir), "src_order", f"{root}/replay",
+                    lambda raw: ST.stream_hourly_listing_counts(raw, f"{root}/out", f"{root}/checkpoint"),
+                    rows_per_batch)
     return ST.hourly_counts_table(spark, f"{root}/out")
 
 

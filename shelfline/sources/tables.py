@@ -57,10 +57,31 @@ def books(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "books")
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether the file system holds ``path``."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+    files, target = _file_system(spark, path)
+    return files.exists(target)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names of what a folder holds."""
+    files, target = _file_system(spark, path)
+    return [entry.getPath().getName() for entry in files.listStatus(target)]
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another name in one step, so that readers see all of its files or none."""
+    files, old = _file_system(spark, source)
+    new = _file_system(spark, target)[1]
+    files.mkdirs(new.getParent())
+    if not files.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

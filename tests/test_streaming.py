@@ -6,14 +6,17 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck_connection, rows_of, tables_dir
 from shelfline.operators import cleaning as C
 from shelfline.operators import extraction as X
 from shelfline.operators import listings as L
+from shelfline.plans import stream_jobs
 from shelfline.sources import tables
 from shelfline.streaming import listings as ST
+from shelfline.streaming.replay import replay_in_order
 
 N_FILES = 6
 
@@ -73,12 +76,9 @@ def test_stream_parse_audit_and_state_match_batch(spark):
     assert_same_rows(ST.listing_state_table(spark, out), expected)
 
 
-def test_hourly_counts_within_lateness_bounds(spark):
-    folder = tables_dir("odd")
-    parts = _split_raw(spark, folder)
-    out = _two_runs(spark, ST.stream_hourly_listing_counts, parts)
-    got = {(r["category"], r["window_start"]): r["n_listings"]
-           for r in ST.hourly_counts_table(spark, out).collect()}
+def _assert_hourly_bounds(spark, counts, folder):
+    """Every window counts all its rows that were on time, and no row twice."""
+    got = {(r["category"], r["window_start"]): r["n_listings"] for r in counts.collect()}
     con = duck_connection(folder)
     bounds = con.sql("""
       WITH d AS (SELECT * FROM raw_listings
@@ -93,6 +93,39 @@ def test_hourly_counts_within_lateness_bounds(spark):
         n = got.get(key, 0)
         assert rec.on_time <= n <= rec.full_n, (key, n, rec.on_time, rec.full_n)
     assert len(got) <= len(bounds)
+    return sum(got.values()), int(bounds["full_n"].sum())
+
+
+def test_hourly_counts_within_lateness_bounds(spark):
+    folder = tables_dir("odd")
+    out = _two_runs(spark, ST.stream_hourly_listing_counts, _split_raw(spark, folder))
+    _assert_hourly_bounds(spark, ST.hourly_counts_table(spark, out), folder)
+
+
+def test_hourly_counts_of_hundreds_of_shuffled_files(spark):
+    folder, source = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tables_dir("odd")
+    tables.raw_listings(spark, source).repartition(350).write.parquet(f"{folder}/raw_listings.parquet")
+    n_rows = tables.raw_listings(spark, folder).count()
+    counts = stream_jobs.stream_hourly_listing_counts(spark, folder, rows_per_batch=n_rows // 5)
+    counted, total = _assert_hourly_bounds(spark, counts, source)
+    # Late rows were dropped, so the watermark was really at work between the batches.
+    assert counted < total
+
+
+def test_replay_goes_on_where_it_stopped(spark):
+    raw, root = tables.raw_listings(spark, tables_dir("odd")), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    seen = []
+
+    def run(stream, stop_at):
+        seen.append(stream)
+        if len(seen) == stop_at:
+            raise InterruptedError("stopped for the test")
+        ST.stream_hourly_listing_counts(stream, f"{root}/out", f"{root}/checkpoint")
+
+    with pytest.raises(InterruptedError):
+        replay_in_order(raw, "src_order", f"{root}/replay", lambda s: run(s, 3), raw.count() // 4)
+    replay_in_order(raw, "src_order", f"{root}/replay", lambda s: run(s, None), raw.count() // 4)
+    _assert_hourly_bounds(spark, ST.hourly_counts_table(spark, f"{root}/out"), tables_dir("odd"))
 
 
 def test_stream_page_cards_match_batch(spark):
