@@ -46,12 +46,6 @@ def latest_listing_state(raw: DataFrame) -> DataFrame:
                     "s.availability", "n_sightings"))
 
 
-def undelivered(raw: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows of ``raw`` that are not among the ``known`` sightings (listing and src_order)."""
-    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}")) for c in [*LISTING_KEY, "src_order"]]
-    return raw.alias("r").join(known.alias("k"), reduce(lambda a, b: a & b, same), "left_anti")
-
-
 def newest_of(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The state of each listing in ``new``, merged with its stored one; the two share no sighting."""
     same = [F.col(f"s.{c}").eqNullSafe(F.col(f"n.{c}")) for c in LISTING_KEY]

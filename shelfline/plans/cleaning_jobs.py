@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators import cleaning as C
 from ..operators import listings as L
@@ -17,7 +16,7 @@ from ..operators import modeling as M
 from ..session import durable, intermediate_tables, run_folder
 from ..sources import tables
 from ..sources.snapshots import write_table
-from ..sources.upsert_table import EPOCH, UpsertTable
+from .listing_state import refreshed_listing_state
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,40 +135,9 @@ def category_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.category_key_lookup(clean, M.category_dimension(clean))
 
 
-def listing_state_table(spark: SparkSession, path: str) -> UpsertTable:
-    """The stored state of every listing."""
-    from ..streaming.listings import LISTING_STATE_SCHEMA
-    return UpsertTable(spark, path, L.LISTING_KEY, LISTING_STATE_SCHEMA)
-
-
-def listing_sightings(table: UpsertTable) -> DataFrame:
-    """The sightings counted in the stored state, one row each, with the epoch that brought them."""
-    fields = [table.schema[c] for c in [*L.LISTING_KEY, "src_order"]]
-    return tables.read_or_empty(table.spark, f"{table.root}/sightings",
-                                StructType([*fields, StructField(EPOCH, LongType())]))
-
-
-def update_listing_state(table: UpsertTable, raw: DataFrame) -> None:
-    """Merge a delivery into the stored state.
-
-    The latest sighting wins whichever delivery brought it, and a row delivered again changes nothing.
-    Sightings are stored before the state of their epoch, so an interrupted update is simply repeated.
-    """
-    epoch = table.next_epoch()
-    fresh = L.undelivered(raw, listing_sightings(table).where(F.col(EPOCH) < epoch))
-    (L.sightings(fresh).select(*L.LISTING_KEY, "src_order")
-     .write.mode("overwrite").parquet(f"{table.root}/sightings/{EPOCH}={epoch}"))
-    table.write_batch(L.newest_of(table.current(), L.latest_listing_state(fresh)), epoch)
-
-
 def latest_listing_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each listing's latest sighting across scrape runs, upserted into a state table.
-
-    The state table is keyed by (site, title, category) and merged with each delivery.
-    """
-    table = listing_state_table(spark, run_folder(spark, "listing-state"))
-    update_listing_state(table, tables.raw_listings(spark, tables_dir))
-    return table.current()
+    """Each listing's latest sighting across scrape runs, from the stored state that every run brings up to date."""
+    return refreshed_listing_state(spark, tables_dir).current()
 
 
 def cross_site_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:

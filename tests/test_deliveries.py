@@ -14,8 +14,10 @@ from shelfline.functions.html_pages import read_page
 from shelfline.operators import extraction as X
 from shelfline.operators import learned, listings
 from shelfline.plans import cleaning_jobs, etl, stream_jobs
+from shelfline.plans.listing_state import ListingState
 from shelfline.session import durable, intermediate_tables
 from shelfline.sources import tables
+from shelfline.sources.seen_ids import SeenIds
 from shelfline.sources.star_append import StarAppendStore
 
 
@@ -31,14 +33,53 @@ def _raw(spark, rows):
 
 
 def test_listing_state_keeps_the_latest_sighting_of_all_deliveries(spark):
-    table = cleaning_jobs.listing_state_table(spark, _folder())
-    cleaning_jobs.update_listing_state(table, _raw(spark, [(5, 2, 9, "£9", "In stock")]))
-    cleaning_jobs.update_listing_state(table, _raw(spark, [(6, 2, 2, "£2", "In stock"), (5, 2, 9, "£9", "In stock")]))
-    row = table.current().first()
+    state = ListingState(spark, _folder())
+    state.update(_raw(spark, [(5, 2, 9, "£9", "In stock")]))
+    state.update(_raw(spark, [(6, 2, 2, "£2", "In stock"), (5, 2, 9, "£9", "In stock")]))
+    state.update(_raw(spark, [(5, 2, 9, "£9", "In stock")]))
+    row = state.current().first()
     assert (row["price"], row["n_sightings"]) == ("£9", 2)
-    # Sightings are rows, so that a listing with very many of them never has to fit into one.
-    assert sorted(r["src_order"] for r in cleaning_jobs.listing_sightings(table).collect()) == [5, 6]
-    assert not any(kind.startswith("array") for _, kind in table.current().dtypes)
+
+
+def test_small_delivery_reads_only_its_buckets(spark):
+    state = ListingState(spark, _folder())
+    state.update(_raw(spark, [(i, 1, 1, "£1", "In stock") for i in range(300)]).withColumn("title", F.col("src_order").cast("string")))
+    one = _raw(spark, [(300, 1, 2, "£2", "In stock")]).withColumn("title", F.lit("7"))
+    touched = [r[0] for r in one.select(state.table.bucket()).collect()]
+    read = state.table.current(touched)
+    assert 0 < read.count() < 300 / 8
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(bucket" in plan  # the other buckets' files are not opened
+    state.update(one)
+    got = {r["title"]: (r["price"], r["n_sightings"]) for r in state.current().collect()}
+    assert got == {str(i): ("£2", 2) if i == 7 else ("£1", 1) for i in range(300)}
+
+
+def test_later_runs_find_the_state_and_take_in_new_files_only(spark, monkeypatch):
+    folder, taken = _folder(), []
+    update = ListingState.update
+    monkeypatch.setattr(ListingState, "update", lambda self, raw: (taken.append(raw.count()), update(self, raw)))
+    path = f"{folder}/raw_listings.parquet"
+    _raw(spark, [(1, 1, 1, "£1", "In stock"), (2, 1, 2, "£2", "In stock")]).coalesce(1).write.parquet(path)
+    for _ in range(2):
+        assert cleaning_jobs.latest_listing_state(spark, folder).first()["n_sightings"] == 2
+    _raw(spark, [(2, 1, 2, "£2", "In stock"), (3, 2, 3, "£3", "In stock")]).coalesce(1).write.mode("append").parquet(path)
+    row = cleaning_jobs.latest_listing_state(spark, folder).first()
+    assert (row["price"], row["n_sightings"], taken) == ("£3", 3, [2, 2])
+    # A table that was replaced gets a state of its own.
+    _raw(spark, [(9, 1, 1, "£9", "In stock")]).write.mode("overwrite").parquet(path)
+    assert cleaning_jobs.latest_listing_state(spark, folder).first()["n_sightings"] == 1
+
+
+def test_seen_ids_tell_old_from_new(spark):
+    seen = SeenIds(spark, _folder())
+    old = [-70_000, -1, 0, 1, 7, 8, 32_768, 32_769, 10**12]
+    seen.add(spark.createDataFrame([(i,) for i in old[:5]], "id long"), 0)
+    seen.add(spark.createDataFrame([(i,) for i in old[5:]], "id long"), 1)
+    new = [-69_999, -2, 2, 6, 9, 32_767, 32_770, 65_536, 10**12 + 1]
+    rows = spark.createDataFrame([(i, i) for i in old + new], "id long, _other long")
+    assert sorted(r["id"] for r in seen.unseen(rows, "id", 2).collect()) == new
+    assert seen.unseen(rows, "id", 1).count() == len(new) + 4
 
 
 def test_turnover_counts_a_listing_once_per_run(spark):
