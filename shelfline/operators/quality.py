@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from ..functions.parsing import price_inr
 from .joins import join_dimension
+from .queries import stored_table_scan
 
 
 def key_integrity(books: DataFrame, categories: DataFrame) -> DataFrame:
@@ -72,6 +73,26 @@ def _as_text(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*[c.alias(n) for c, n in zip(cols, names)])
 
 
+def catalogue_changes(old_books: DataFrame, old_categories: DataFrame,
+                      new_books: DataFrame, new_categories: DataFrame) -> DataFrame:
+    """Books (title and category name) that two catalogues hold differently, ids aside.
+
+    Equal rows are counted before anything is gathered, so a title loaded very often stays one small sum per task.
+    """
+    what = ["title", "category_name", "price_gbp", "rating", "in_stock"]
+    old = stored_table_scan(old_books, old_categories).select(*what, F.lit(1).alias("old"), F.lit(0).alias("new"))
+    new = stored_table_scan(new_books, new_categories).select(*what, F.lit(0).alias("old"), F.lit(1).alias("new"))
+    kinds = old.unionByName(new).groupBy(*what).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    groups = kinds.groupBy("title", "category_name").agg(
+        F.sum("old").alias("n_old"), F.sum("new").alias("n_new"),
+        F.min(F.when(F.col("old") > 0, F.col("price_gbp"))).alias("old_price"),
+        F.min(F.when(F.col("new") > 0, F.col("price_gbp"))).alias("new_price"),
+        F.bool_or(F.col("old") != F.col("new")).alias("differs"))
+    change = (F.when(F.col("n_old") == 0, "added").when(F.col("n_new") == 0, "removed").otherwise("changed"))
+    return groups.where("differs").select("title", "category_name", change.alias("change"), "n_old", "n_new",
+                                          "old_price", "new_price")
+
+
 def currency_convert(books: DataFrame) -> DataFrame:
     """Stored pound prices converted to rupees at the fixed rate."""
     return books.select("book_id", "price_gbp", price_inr(F.col("price_gbp")).alias("price_inr"))

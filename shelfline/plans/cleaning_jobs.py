@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from ..operators import cleaning as C
 from ..operators import listings as L
 from ..operators import modeling as M
+from ..operators import running_medians as RM
 from ..session import durable, intermediate_tables, run_folder
 from ..sources import tables
+from ..sources.seen_ids import AppendedCounts
 from ..sources.snapshots import write_table
 from .listing_state import refreshed_listing_state
+from .standing import bring_up_to_date
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,6 +143,16 @@ def latest_listing_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refreshed_listing_state(spark, tables_dir).current()
 
 
+def running_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The medians that cleaning fills in, after each scrape run, from standing counts that only new rows are added to."""
+    def counts(folder: str) -> AppendedCounts:
+        return AppendedCounts(spark, folder, RM.VALUE_COUNTS_DDL)
+
+    folder = bring_up_to_date(spark, tables_dir, "raw_listings", "value-counts",
+                              lambda home, raw: counts(home).add(raw, "src_order", RM.value_counts))
+    return RM.running_medians(counts(folder).read())
+
+
 def cross_site_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Books listed by several sites, with the spread of their latest prices."""
     return L.cross_site_price_spread(tables.raw_listings(spark, tables_dir))

@@ -27,11 +27,12 @@ from ..operators import queries as QY
 from ..operators.ordered import with_position
 from ..session import submit, durable, intermediate_tables, run_folder
 from ..sources import snapshots as S
-from ..sources.tables import path_exists
 from ..sources import tables
+from ..sources.star_store import StarStore
+from ..sources.tables import path_exists
 
 
-def load_star_schema(clean: DataFrame, store: S.StarStore) -> DataFrame:
+def load_star_schema(clean: DataFrame, store: StarStore) -> DataFrame:
     """Replace the stored star schema with one built from ``clean``; return stored books."""
     categories, books = M.star_schema(clean)
     store.save(categories, books)
@@ -92,7 +93,7 @@ def _run_from_raw(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
                                  f"{out}/cleaning_audit")
         fills = C.median_fills(parsed)
         clean = S.write_table(C.fill_and_convert(parsed, fills), f"{out}/clean")
-        store = S.StarStore(spark, f"{out}/star")
+        store = StarStore(spark, f"{out}/star")
         load_star_schema(clean, store)
         books, categories = store.books(), store.categories()
         manifest = answer_named_queries(spark, books, categories, f"{out}/queries")
@@ -139,7 +140,7 @@ def run_from_saved_or_pages(spark: SparkSession, pages: DataFrame, snapshot: str
             source, raw = "pages", S.write_table(scrape_pages(pages), f"{out}/raw_listings")
             S.write_raw_snapshot(raw, snapshot)
         _run_from_raw(spark, raw, out)
-    store = S.StarStore(spark, f"{out}/star")
+    store = StarStore(spark, f"{out}/star")
     row = (reuse, present, source, raw.select("src_order").distinct().count(),
            store.categories().count(), store.books().count())
     return spark.createDataFrame([row], "reuse_asked boolean, snapshot_present boolean, source string, "
@@ -176,6 +177,22 @@ built_books AS (
 manifest AS ({_manifest_sql("built_books", "built_categories")})
 SELECT query_name, n_rows FROM manifest"""
 
+# Changes between the stored catalogue and the one built from raw_listings.
+CATALOGUE_RELEASE_SQL = f"""WITH {C.PARSED_LISTINGS_SQL},
+names AS (SELECT category_id, min(category_name) AS category_name FROM categories GROUP BY ALL),
+both_sides AS (
+  SELECT title, category_name, price_gbp, rating, in_stock, 1 AS old, 0 AS new
+  FROM books LEFT JOIN names USING (category_id)
+  UNION ALL SELECT title, category, price_gbp, rating, CAST(in_stock AS INTEGER), 0, 1 FROM clean),
+kinds AS (
+  SELECT title, category_name, price_gbp, sum(old) AS old, sum(new) AS new
+  FROM both_sides GROUP BY title, category_name, price_gbp, rating, in_stock)
+SELECT title, category_name,
+  CASE WHEN sum(old) = 0 THEN 'added' WHEN sum(new) = 0 THEN 'removed' ELSE 'changed' END AS change,
+  CAST(sum(old) AS BIGINT) AS n_old, CAST(sum(new) AS BIGINT) AS n_new,
+  min(price_gbp) FILTER (old > 0) AS old_price, min(price_gbp) FILTER (new > 0) AS new_price
+FROM kinds GROUP BY title, category_name HAVING bool_or(old <> new)"""
+
 # The stored books read back equal the books given.
 STORED_BOOKS_SQL = "SELECT * FROM books"
 
@@ -201,11 +218,31 @@ def catalog_etl_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_star_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the raw listings, replace the star schema with them, return stored books."""
-    store = S.StarStore(spark, run_folder(spark, "star"))
+    store = StarStore(spark, run_folder(spark, "star"))
     with intermediate_tables(spark):
         return load_star_schema(C.clean_catalog(tables.raw_listings(spark, tables_dir)), store)
 
 
+def release_catalogue(clean: DataFrame, store: StarStore) -> DataFrame:
+    """Replace the stored catalogue by one built from ``clean``; returns the books that this changed.
+
+    The report of changes is stored with the release, and published with it.
+    """
+    old, new = store.latest(), store.begin()
+    new.write_star(*M.star_schema(clean))
+    changes = new.write("changes", Q.catalogue_changes(old.books(), old.categories(), new.books(), new.categories()))
+    new.publish()
+    return changes
+
+
+def catalogue_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release the raw listings as the new catalogue over the stored one, and report what changed."""
+    store = StarStore(spark, run_folder(spark, "release"))
+    with intermediate_tables(spark):
+        store.save(tables.categories(spark, tables_dir), tables.books(spark, tables_dir))
+        return release_catalogue(C.clean_catalog(tables.raw_listings(spark, tables_dir)), store)
+
+
 def named_query_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five named queries over the stored star schema, with their manifest."""
     with intermediate_tables(spark):
@@ -232,7 +269,7 @@ def q5_readback_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def star_overwrite_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the given categories and books, replacing older copies; return stored books."""
-    store = S.StarStore(spark, run_folder(spark, "star-sink"))
+    store = StarStore(spark, run_folder(spark, "star-sink"))
     store.save(tables.categories(spark, tables_dir), tables.books(spark, tables_dir))
     return store.books()
 

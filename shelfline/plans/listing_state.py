@@ -3,28 +3,20 @@
 The state is one row per listing, kept in buckets of the listing's key. A delivery is first
 reduced to one row per listing it touches; only their buckets are read and merged. Which rows
 were counted before is told by a bitmap of their ids, not by the rows themselves.
-
-Later runs find the state again. It remembers the part files it has taken in, so a run over
-a table that has grown reads only the new files. If files it has taken in were changed or
-removed, the state no longer describes the table, and a new one is begun beside it.
 """
 
 from __future__ import annotations
 
-from hashlib import sha256
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import listings as L
-from ..session import checkpoint_root, durable_counted
-from ..sources import tables
+from ..session import durable_counted
 from ..sources.seen_ids import SeenIds
 from ..sources.upsert_table import UpsertTable
 from ..streaming.listings import LISTING_STATE_SCHEMA
+from .standing import bring_up_to_date
 
 BUCKETS = 32
-FILES_DDL = "path string, size long, changed timestamp"
 
 
 class ListingState:
@@ -56,28 +48,7 @@ class ListingState:
         self.table.write_batch(new, epoch)
 
 
-def _part_files(table: DataFrame) -> DataFrame:
-    return table.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
-                        F.col("_metadata.file_modification_time").alias("changed")).distinct()
-
-
 def refreshed_listing_state(spark: SparkSession, tables_dir: str) -> ListingState:
-    """The shared state of the raw listings in ``tables_dir``, with all their part files taken in."""
-    path = tables.table_path(tables_dir, "raw_listings")
-    home = f"{checkpoint_root(spark)}/state/listings-{sha256(path.encode()).hexdigest()[:16]}"
-    files = _part_files(tables.raw_listings(spark, tables_dir)).collect()  # names only, as Spark's own scan keeps them
-    versions = sorted(map(int, tables.list_folder(spark, home))) if tables.path_exists(spark, home) else []
-    version = versions[-1] if versions else 0
-    taken_in = f"{home}/{version}/files"
-    known = set()
-    if tables.path_exists(spark, taken_in):
-        known = set(map(tuple, spark.read.schema(FILES_DDL).parquet(taken_in).collect()))
-        if not known <= set(map(tuple, files)):
-            version, known = version + 1, set()
-    state = ListingState(spark, f"{home}/{version}")
-    new = [f for f in files if tuple(f) not in known]
-    if new:
-        rows = spark.read.schema(tables.SCHEMAS["raw_listings"]).parquet(*(f["path"] for f in new))
-        state.update(rows)
-        spark.createDataFrame(new, FILES_DDL).coalesce(1).write.mode("append").parquet(f"{home}/{version}/files")
-    return state
+    """The standing state of the raw listings in ``tables_dir``, with all their part files taken in."""
+    return ListingState(spark, bring_up_to_date(
+        spark, tables_dir, "raw_listings", "listing-state", lambda folder, raw: ListingState(spark, folder).update(raw)))

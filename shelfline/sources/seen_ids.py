@@ -8,11 +8,13 @@ Each delivery adds its bitmaps under its epoch. Writing an epoch again gives the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import join_dimension
-from .tables import path_exists
+from .tables import list_folder, path_exists
 
 BROADCAST_BITMAPS = 8_000  # of 4 KB each
 
@@ -48,3 +50,29 @@ class SeenIds:
                               F.col("_own") == F.col("_from"), "left", BROADCAST_BITMAPS)
         seen = _bit(F.col("_bits"), F.bitmap_bit_position(F.col(column))) == 1
         return held.where(F.col("_bits").isNull() | ~seen).select(rows.columns)
+
+
+class AppendedCounts:
+    """Counts that deliveries add to, each row of a delivery once however often it is brought."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+        self.seen = SeenIds(spark, f"{root}/seen")
+
+    def _next_epoch(self) -> int:
+        log = f"{self.root}/counts"
+        names = list_folder(self.spark, log) if path_exists(self.spark, log) else []
+        whole = [int(n.split("=")[1]) for n in names if path_exists(self.spark, f"{log}/{n}/_SUCCESS")]
+        return max(whole, default=-1) + 1
+
+    def add(self, rows: DataFrame, id_column: str, count: Callable[[DataFrame], DataFrame]) -> None:
+        """Store ``count`` of the rows not brought before. A stopped call is simply repeated."""
+        epoch = self._next_epoch()
+        new = count(self.seen.unseen(rows, id_column, epoch))
+        self.seen.add(rows.select(id_column), epoch)
+        new.write.mode("overwrite").parquet(f"{self.root}/counts/epoch={epoch}")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/counts")

@@ -1,4 +1,4 @@
-"""CSV snapshots of raw and clean listings, and the stored star schema.
+"""CSV snapshots of raw and clean listings.
 
 CSV options are chosen so text survives a round trip byte for byte: quotes
 are doubled rather than backslash-escaped, leading and trailing white space is
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parsing import double_text
-from .tables import BOOKS_DDL, CATEGORIES_DDL, RAW_SNAPSHOT_DDL
+from .tables import RAW_SNAPSHOT_DDL
 
 RAW_SNAPSHOT_COLUMNS = ["src_order", "title", "price", "star_rating", "availability",
                         "category"]
@@ -67,40 +67,6 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
                      "price_gbp", "rating", "in_stock", "price_inr")
 
 
-class StarStore:
-    """The category and book tables stored as Parquet under one root folder.
-
-    ``save`` replaces both tables; writing the same input twice leaves the
-    same tables. Each table is written by Spark's commit protocol, so a
-    reader never sees a half-written file set, and a rerun after a stop
-    rewrites both tables whole.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    @property
-    def categories_path(self) -> str:
-        return f"{self.root}/categories"
-
-    @property
-    def books_path(self) -> str:
-        return f"{self.root}/books"
-
-    def save(self, categories: DataFrame, books: DataFrame) -> None:
-        categories.select("category_id", "category_name").write.mode("overwrite") \
-            .parquet(self.categories_path)
-        books.select("book_id", "title", "price_gbp", "price_inr", "rating", "in_stock",
-                     "category_id").write.mode("overwrite").parquet(self.books_path)
-
-    def categories(self) -> DataFrame:
-        return self.spark.read.schema(CATEGORIES_DDL).parquet(self.categories_path)
-
-    def books(self) -> DataFrame:
-        return self.spark.read.schema(BOOKS_DDL).parquet(self.books_path)
-
-
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return it read back."""
     df.write.mode("overwrite").parquet(path)

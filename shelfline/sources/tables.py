@@ -75,6 +75,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in files.listStatus(target)]
 
 
+def create_file(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it was there already. Of several callers at once, one gets True."""
+    files, target = _file_system(spark, path)
+    return files.createNewFile(target)
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder another name in one step, so that readers see all of its files or none."""
     files, old = _file_system(spark, source)

@@ -13,11 +13,12 @@ from conftest import tables_dir
 from shelfline.functions.html_pages import read_page
 from shelfline.operators import extraction as X
 from shelfline.operators import learned, listings
+from shelfline.operators import running_medians as RM
 from shelfline.plans import cleaning_jobs, etl, stream_jobs
 from shelfline.plans.listing_state import ListingState
 from shelfline.session import durable, intermediate_tables
 from shelfline.sources import tables
-from shelfline.sources.seen_ids import SeenIds
+from shelfline.sources.seen_ids import AppendedCounts, SeenIds
 from shelfline.sources.star_append import StarAppendStore
 
 
@@ -71,6 +72,15 @@ def test_later_runs_find_the_state_and_take_in_new_files_only(spark, monkeypatch
     assert cleaning_jobs.latest_listing_state(spark, folder).first()["n_sightings"] == 1
 
 
+def test_medians_follow_each_run_and_count_a_row_once(spark):
+    counts = AppendedCounts(spark, _folder(), RM.VALUE_COUNTS_DDL)
+    first = [(1, 1, 1, "none", "In stock"), (2, 2, 1, "£4", "In stock"), (3, 2, 1, "£7", "In stock")]
+    counts.add(_raw(spark, first), "src_order", RM.value_counts)
+    counts.add(_raw(spark, [*first[1:], (4, 4, 1, "£9", "In stock"), (5, 3, 1, "free", "In stock")]), "src_order", RM.value_counts)
+    got = RM.running_medians(counts.read()).orderBy("batch_id").collect()
+    assert [(r["batch_id"], r["n_prices"], r["price_median"]) for r in got] == [(1, 0, 0.0), (2, 2, 5.5), (3, 2, 5.5), (4, 3, 7.0)]
+
+
 def test_seen_ids_tell_old_from_new(spark):
     seen = SeenIds(spark, _folder())
     old = [-70_000, -1, 0, 1, 7, 8, 32_768, 32_769, 10**12]

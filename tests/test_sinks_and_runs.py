@@ -16,6 +16,7 @@ from shelfline.plans import append_jobs, etl
 from shelfline.sources import snapshots as S
 from shelfline.sources import tables
 from shelfline.sources.star_append import StarAppendStore
+from shelfline.sources.star_store import StarStore
 from shelfline.sources.tables import RAW_LISTINGS_DDL
 
 
@@ -66,7 +67,7 @@ def test_clean_csv_text(spark):
 def test_star_store_replaces_older_version(spark):
     folder = tables_dir("sf0.01")
     books, categories = tables.books(spark, folder), tables.categories(spark, folder)
-    store = S.StarStore(spark, _folder())
+    store = StarStore(spark, _folder())
     store.save(categories.where(F.col("category_id") < 5),
                books.where(F.col("book_id") % 2 == 0).withColumn("title", F.lit("old")))
     store.save(categories, books)
@@ -77,6 +78,32 @@ def test_star_store_replaces_older_version(spark):
     assert rows_of(store.books().toPandas(), books.columns) == first
 
 
+def test_stopped_save_leaves_the_old_pair(spark):
+    folder = tables_dir("odd")
+    books, categories = tables.books(spark, folder), tables.categories(spark, folder)
+    store = StarStore(spark, _folder())
+    store.save(categories, books)
+    n_books, n_categories = books.count(), categories.count()
+    unfinished = store.begin()
+    for name, rows in (("categories", categories.limit(1)), ("books", books.limit(1))):
+        unfinished.write(name, rows)
+        assert (store.books().count(), store.categories().count()) == (n_books, n_categories)
+    reader = store.latest()
+    store.save(categories.limit(2), books.limit(2))
+    # A reader that began before the switch goes on with its pair; a later save has its own number.
+    assert (reader.books().count(), reader.categories().count()) == (n_books, n_categories)
+    assert (store.books().count(), store.categories().count()) == (2, 2)
+
+
+def test_releasing_the_same_load_again_reports_nothing(spark):
+    folder = tables_dir("odd")
+    store = StarStore(spark, _folder())
+    store.save(tables.categories(spark, folder), tables.books(spark, folder))
+    clean = C.clean_catalog(tables.raw_listings(spark, folder))
+    assert not etl.release_catalogue(clean, store).isEmpty()
+    assert etl.release_catalogue(clean, store).isEmpty()
+
+
 def _expected_counts(folder: str) -> dict[str, int]:
     con = duck_connection(folder)
     con.execute(f"CREATE TABLE built_books AS WITH {C.PARSED_LISTINGS_SQL} "
@@ -105,12 +132,12 @@ def test_catalog_run_manifest_and_rerun(spark, size):
     raw = tables.raw_listings(spark, folder)
     first = {r["query_name"]: r["n_rows"] for r in etl.run_from_raw(spark, raw, out).collect()}
     assert first == _expected_counts(folder)
-    stored = rows_of(spark.read.parquet(f"{out}/star/books").toPandas(),
+    stored = rows_of(StarStore(spark, f"{out}/star").books().toPandas(),
                      ["book_id", "title", "price_gbp", "price_inr", "rating", "in_stock",
                       "category_id"])
     again = {r["query_name"]: r["n_rows"] for r in etl.run_from_raw(spark, raw, out).collect()}
     assert again == first
-    assert rows_of(spark.read.parquet(f"{out}/star/books").toPandas(),
+    assert rows_of(StarStore(spark, f"{out}/star").books().toPandas(),
                    ["book_id", "title", "price_gbp", "price_inr", "rating", "in_stock",
                     "category_id"]) == stored
     verdict = spark.read.parquet(f"{out}/queries/q5_reconcile").first()

@@ -10,7 +10,9 @@ from shelfline.operators import listings as L
 from shelfline.operators import modeling as M
 from shelfline.operators import quality as Q
 from shelfline.operators import queries as QY
+from shelfline.operators import running_medians as RM
 from shelfline.plans import cleaning_jobs as CJ
+from shelfline.plans import etl
 from shelfline.plans import star_jobs as SJ
 
 CLEAN = C.PARSED_LISTINGS_SQL
@@ -35,6 +37,8 @@ CASES = {
     "book_ids": (CJ.book_ids, f"WITH {CLEAN} {M.BOOK_IDS_SELECT}"),
     "category_key_lookup": (CJ.category_key_lookup, f"WITH {CLEAN} {M.KEY_LOOKUP_SELECT}"),
     "latest_listing_state": (CJ.latest_listing_state, L.LATEST_LISTING_STATE_SQL),
+    "running_medians": (CJ.running_medians, RM.RUNNING_MEDIANS_SQL),
+    "catalogue_release": (etl.catalogue_release, etl.CATALOGUE_RELEASE_SQL),
     "price_changes": (CJ.price_changes, L.PRICE_CHANGES_SQL),
     "late_rows_report": (CJ.late_rows_report, L.LATE_ROWS_SQL),
     "most_repeated_titles": (CJ.most_repeated_titles, L.MOST_REPEATED_TITLES_SQL),
