@@ -285,21 +285,21 @@ def site_reachability(state: DataFrame) -> DataFrame:
     """URLs reachable from each site's index page via sidebar and next links, with depth.
 
     Only status-200 pages have outgoing links, and every page has at most one
-    next link, so beyond the index the links form a functional graph: the
-    fewest links to a URL is the least of (0 from the index, 1 from each
-    sidebar target) plus its distance along next links, found for all
-    sidebar targets at once by pointer jumping.
+    next link, so beyond the index the links form a functional graph. Each page holds
+    the fewest links known to reach it, and hands that on 1, 2, 4, ... pages ahead;
+    after the last jump every page holds the least. No step has more rows than pages
+    and jumps, however many sidebar links lead into one long chain.
     """
     index_urls = state.where(F.col("url").rlike(INDEX_URL_PATTERN)).select("site", "url")
-    roots = (index_urls.select("site", F.col("url").alias("s"), F.lit(0).alias("base"))
-             .unionByName(sidebar_links(state).select("site", F.col("url").alias("s"),
-                                                      F.lit(1).alias("base"))))
+    found = (index_urls.withColumn("depth", F.lit(0).cast("long"))
+             .unionByName(sidebar_links(state).select("site", "url", F.lit(1).cast("long").alias("depth"))))
     succ = state.where((F.col("status") == 200) & F.col("next_url").isNotNull()) \
         .select(F.col("url").alias("u"), F.col("next_url").alias("v"))
-    visits, _ = W.walks(W.jump_tables(succ), roots.select("s"))
-    reached = (join_dimension(visits, roots, "s")
-               .groupBy("site", F.col("node").alias("url"))
-               .agg(F.min(F.col("base") + F.col("dist")).alias("depth")))
+    reached = durable(found.groupBy("site", "url").agg(F.min("depth").alias("depth")))
+    for k, jump in enumerate(W.jump_tables(succ).levels):
+        ahead = reached.join(jump, F.col("url") == F.col("u")).select(
+            "site", F.col("v").alias("url"), (F.col("depth") + (1 << k)).alias("depth"))
+        reached = durable(reached.unionByName(ahead).groupBy("site", "url").agg(F.min("depth").alias("depth")))
     status = state.select("url", F.lit(True).alias("fetched"),
                           (F.col("status") == 200).alias("ok_status"))
     return (reached.join(status, "url", "left")

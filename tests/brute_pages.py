@@ -16,13 +16,10 @@ def host(url):
     return m.group(1) if m else ""
 
 
-def normalize(href, site):
-    steps = [step for step in href.split("/") if step != ".."]
-    return "/".join(["https:/", site, "catalogue", *steps[steps[0] == "catalogue":]])
-
-
 class Crawl:
-    def __init__(self, pages: pd.DataFrame):
+    """``urls`` gives the absolute URL of each sidebar link by (site, href)."""
+
+    def __init__(self, pages: pd.DataFrame, urls: dict[tuple[str, str], str]):
         pages = pages.sort_values(["fetched_at", "page_id"])
         self.fetched = set(pages["url"])
         self.latest = {}
@@ -39,7 +36,7 @@ class Crawl:
                 site = host(url)
                 for i, link in enumerate(r["links"], start=1):
                     self.links.append((site, i, link["text"], link["href"],
-                                       normalize(link["href"], site)))
+                                       urls[site, link["href"]]))
         self.used = []
         self.stops = {}
         for site, pos, name, _, start in self.links:

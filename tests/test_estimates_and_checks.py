@@ -176,4 +176,4 @@ def test_price_outliers_respect_fences(spark):
         outside = set(members.loc[(members.price_gbp < low) | (members.price_gbp > high),
                                   "book_id"])
         assert outside == set(rows["book_id"])
-    assert flagged <= set(books["book_id"])
+    assert flagged and flagged <= set(books["book_id"])

@@ -12,9 +12,10 @@ from shelfline.plans import extraction_jobs as XJ
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def crawl(request):
+def crawl(request, spark):
     folder = tables_dir(request.param)
-    return folder, Crawl(pd.read_parquet(f"{folder}/shop_pages.parquet"))
+    urls = {(r["site"], r["href"]): r["url"] for r in XJ.link_normalize(spark, folder).collect()}
+    return folder, Crawl(pd.read_parquet(f"{folder}/shop_pages.parquet"), urls)
 
 
 def _same(df, expected, columns):
@@ -34,6 +35,7 @@ def test_link_normalize(spark, crawl):
     folder, c = crawl
     _same(XJ.link_normalize(spark, folder), [(s, p, h, u) for s, p, _, h, u in c.links],
           ["site", "category_pos", "href", "url"])
+    assert all(r["url"].startswith(f"https://{r['site']}/catalogue/") for r in XJ.link_normalize(spark, folder).collect())
 
 
 def test_listing_cards(spark, crawl):

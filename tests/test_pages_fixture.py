@@ -127,3 +127,9 @@ def test_sidebar_hrefs_resolve_to_one_url(spark, href):
     df = spark.createDataFrame([(href, "shop.example")], "href string, site string")
     url = df.select(X.normalize_href(F.col("href"), F.col("site"))).first()[0]
     assert url == "https://shop.example/catalogue/category/books/maps_3/index.html"
+
+
+def test_steps_up_are_removed_wherever_they_stand(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([("foo../bar", "shop.example")], "href string, site string")
+    assert df.select(X.normalize_href(F.col("href"), F.col("site"))).first()[0] == "https://shop.example/catalogue/foobar"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -12,7 +13,7 @@ from conftest import assert_same_rows, duck_connection, rows_of, tables_dir
 from shelfline.operators import cleaning as C
 from shelfline.operators import queries as QY
 from shelfline.operators.extraction import VolumeGateError
-from shelfline.plans import append_jobs, etl
+from shelfline.plans import append_jobs, etl, extraction_jobs
 from shelfline.sources import snapshots as S
 from shelfline.sources import tables
 from shelfline.sources.star_append import StarAppendStore
@@ -157,12 +158,15 @@ def test_run_with_every_row_dropped(spark):
 def test_run_from_pages_gate(spark):
     folder = tables_dir("sf0.01")
     pages = tables.shop_pages(spark, folder)
-    try:
-        got = etl.run_from_pages(spark, pages, _folder()).collect()
-    except VolumeGateError as err:
-        assert "books across" in str(err)
-        return
+    got = etl.run_from_pages(spark, pages, _folder()).collect()
     assert sorted(r["query_name"] for r in got) == sorted(QY.QUERY_COLUMNS)
+    # Without its listing pages a site has no books, and the whole run must stop before it writes anything.
+    site = extraction_jobs.minimum_volume_gate(spark, folder).first()["site"]
+    index = f"https://{site}/index.html"
+    out = _folder()
+    with pytest.raises(VolumeGateError, match=f"{site}: 0 books"):
+        etl.run_from_pages(spark, pages.where((F.col("url") == index) | ~F.col("url").startswith(f"https://{site}/")), out)
+    assert not os.listdir(out)
 
 
 def test_incremental_append_continues_keys_once(spark):
