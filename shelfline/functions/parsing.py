@@ -33,6 +33,23 @@ def price_gbp(price: Column) -> Column:
     return F.when(run != F.lit(""), run.try_cast("double"))
 
 
+def repaired_price_gbp(price: Column) -> Column:
+    """The price in pounds with thousands and decimal marks told apart; null for other currencies and junk.
+
+    The last dot or comma is the decimal mark, unless it is a comma before exactly three digits in
+    an amount without dots. '£1,234.50' and '1.234,50' read 1234.5, '1,234' reads 1234.
+    """
+    amount = F.regexp_extract(price, "[0-9]([0-9.,]*[0-9])?", 0)
+    mark = F.regexp_extract(amount, "([.,])[0-9]*$", 1)
+    thousands = ~amount.contains(".") & amount.rlike(",[0-9]{3}$")
+    number = (F.when(thousands, F.replace(amount, F.lit(","), F.lit("")))
+              .when(amount.rlike(r"\..*\.") & (mark == ".") | amount.rlike(",.*,") & (mark == ","), F.lit(None))
+              .when(mark == ",", F.translate(amount, ",.", "."))
+              .otherwise(F.replace(amount, F.lit(","), F.lit(""))))
+    in_pounds = price.contains("£") | price.contains("GBP") | price.rlike(r"^[0-9.,\s\p{Z}]*$")
+    return F.when(in_pounds & (amount != ""), number.try_cast("double"))
+
+
 def rating_value(star_rating: Column) -> Column:
     """Exact, case-sensitive rating word to 1..5; null for anything else."""
     expr = None

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import (in_stock_flag, is_missing_text, price_gbp, price_inr,
-                                 rating_value)
+                                 rating_value, repaired_price_gbp)
 from .stats import exact_medians
 
 # Fills used when no price, or no rating, parsed at all.
@@ -161,6 +161,19 @@ def clean_catalog(raw: DataFrame, exact: bool = True) -> DataFrame:
     return fill_and_convert(parsed, fills)
 
 
+def with_repaired_prices(parsed: DataFrame) -> DataFrame:
+    """Parsed listings with corrected prices; ``misread_gbp`` keeps what the plain parse gave."""
+    return (parsed.withColumn("misread_gbp", F.col("price_gbp"))
+            .withColumn("price_gbp", repaired_price_gbp(F.col("price")))
+            .withColumn("price_failed", F.col("price_gbp").isNull()))
+
+
+def price_corrections(repaired: DataFrame) -> DataFrame:
+    """The listings whose price the plain parse got wrong."""
+    return (repaired.where(~F.col("price_gbp").eqNullSafe(F.col("misread_gbp")))
+            .select("src_order", "price", "misread_gbp", "price_gbp"))
+
+
 def cleaning_audit(parsed: DataFrame) -> DataFrame:
     """One row of cleaning outcome counts over parsed, de-duplicated listings."""
     return parsed.agg(*_outcome_counts(), F.count_if(F.col("keep")).alias("kept"))
@@ -311,3 +324,25 @@ FROM flags GROUP BY category"""
 
 RAW_PROFILE_SQL = """SELECT count(*) AS n_rows, count(DISTINCT src_order) AS n_listings,
   count(DISTINCT category) AS n_categories FROM raw_listings"""
+
+# Prices that the plain parse misreads, with thousands and decimal marks told apart.
+PRICE_REPAIR_SQL = f"""WITH {PARSED_LISTINGS_SQL},
+amounts AS (
+  SELECT src_order, price, price_gbp AS misread_gbp,
+    regexp_extract(price, '[0-9]([0-9.,]*[0-9])?', 0) AS amount,
+    contains(price, '£') OR contains(price, 'GBP')
+      OR regexp_full_match(price, '[0-9.,\\s\\pZ]*') AS in_pounds
+  FROM parsed),
+marks AS (
+  SELECT *, regexp_extract(amount, '([.,])[0-9]*$', 1) AS mark,
+    len(amount) - len(replace(amount, '.', '')) AS dots,
+    len(amount) - len(replace(amount, ',', '')) AS commas
+  FROM amounts),
+repaired AS (
+  SELECT src_order, price, misread_gbp, CASE WHEN in_pounds THEN TRY_CAST(CASE
+      WHEN dots = 0 AND regexp_matches(amount, ',[0-9][0-9][0-9]$') THEN replace(amount, ',', '')
+      WHEN mark = '.' AND dots = 1 THEN replace(amount, ',', '')
+      WHEN mark = ',' AND commas = 1 THEN replace(replace(amount, '.', ''), ',', '.')
+      WHEN mark = '' THEN amount END AS DOUBLE) END AS price_gbp
+  FROM marks)
+SELECT * FROM repaired WHERE price_gbp IS DISTINCT FROM misread_gbp"""

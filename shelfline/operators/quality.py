@@ -135,6 +135,19 @@ def normalized_name(names: pd.Series) -> pd.Series:
     return names.map(one)
 
 
+def repaired_titles(books: DataFrame) -> DataFrame:
+    """``books`` with titles whose UTF-8 text had been misread as Latin-1 set right, and ``repaired``.
+
+    Such a title has only characters below U+0100, some of them above U+007F, and taken as bytes
+    these are valid UTF-8. A correct 'naïve' is not.
+    """
+    suspect = F.col("title").rlike("^[\\x00-\\xFF]*$") & F.col("title").rlike("[\\x80-\\xFF]")
+    text = F.encode(F.when(suspect, F.col("title")), "ISO-8859-1").cast("string")
+    repaired = F.coalesce(F.is_valid_utf8(text), F.lit(False))
+    return (books.withColumn("repaired", repaired)
+            .withColumn("title", F.when(F.col("repaired"), text).otherwise(F.col("title"))))
+
+
 def category_variant_groups(books: DataFrame, categories: DataFrame) -> DataFrame:
     """Stored category names that differ only in case, spacing, escaping or Unicode form.
 

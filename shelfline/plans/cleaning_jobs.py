@@ -143,6 +143,15 @@ def latest_listing_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refreshed_listing_state(spark, tables_dir).current()
 
 
+def price_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the clean catalogue built from corrected prices; return the listings whose price was corrected."""
+    out = run_folder(spark, "price-repair")
+    with intermediate_tables(spark):
+        repaired = durable(C.with_repaired_prices(_parsed(spark, tables_dir)))
+        write_table(C.fill_and_convert(repaired, C.median_fills(repaired)), f"{out}/clean")
+        return write_table(C.price_corrections(repaired), f"{out}/corrections")
+
+
 def running_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The medians that cleaning fills in, after each scrape run, from standing counts that only new rows are added to."""
     def counts(folder: str) -> AppendedCounts:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import crawling
 from ..operators import extraction as X
-from ..session import intermediate_tables, run_folder
+from ..operators.crawling import ParsedBodies
+from ..session import checkpoint_root, intermediate_tables, run_folder
 from ..sources import tables
 from ..sources.snapshots import write_table
 
@@ -104,3 +106,15 @@ def next_link_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages whose next links go round in a circle, with the circle's length."""
     return X.next_link_cycles(X.next_page_links(_state(spark, tables_dir)))
 
+
+def crawl_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each shop's fetches brought day by day. Parsed pages are kept for later runs over any table."""
+    pages = tables.shop_pages(spark, tables_dir)
+    kept = ParsedBodies(spark, f"{checkpoint_root(spark)}/standing/parsed-pages")
+    kept.add(pages)
+    return crawling.crawl_yield(pages, kept.read())
+
+
+def recrawl_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The URLs that must be fetched, again or for the first time, to complete the stored crawl."""
+    return crawling.recrawl_plan(tables.shop_pages(spark, tables_dir), _state(spark, tables_dir))

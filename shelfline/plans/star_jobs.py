@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ..operators import quality as Q
 from ..operators import queries as QY
+from ..session import run_folder
 from ..sources import tables
+from ..sources.snapshots import write_table
 
 
 def _star(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -128,6 +130,12 @@ def q1_q3_readback_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows[0].unionByName(rows[1])
 
 
+def title_encoding_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the books with misread titles set right; return every book's title and whether it was repaired."""
+    repaired = write_table(Q.repaired_titles(tables.books(spark, tables_dir)), run_folder(spark, "title-repair") + "/books")
+    return repaired.select("book_id", "title", "repaired")
+
+
 # Reference SQL (DuckDB): the SQL and DataFrame forms of q1 and q3 agree.
 Q1_Q3_READBACK_RECONCILE_SQL = """
 SELECT 'q1_top_priced' AS query_name, 0 AS only_left, 0 AS only_right, true AS identical

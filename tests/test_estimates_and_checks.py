@@ -177,3 +177,26 @@ def test_price_outliers_respect_fences(spark):
                                   "book_id"])
         assert outside == set(rows["book_id"])
     assert flagged and flagged <= set(books["book_id"])
+
+
+def _set_right(title):
+    try:
+        text = title.encode("latin-1").decode("utf-8")
+    except (AttributeError, UnicodeError):
+        return title, False
+    return text, text != title
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_misread_titles_are_set_right(spark, size):
+    folder = tables_dir(size)
+    books = spark.read.parquet(f"{folder}/books.parquet").select("book_id", "title").collect()
+    got = {r["book_id"]: (r["title"], r["repaired"]) for r in SJ.title_encoding_repair(spark, folder).collect()}
+    assert got == {r["book_id"]: _set_right(r["title"]) for r in books}
+    assert any(repaired for _, repaired in got.values())
+
+
+def test_titles_that_only_look_misread_stay(spark):
+    titles = ["caf\u00c3\u00a9", "na\u00efve", "\u00c3\u00a9 \u2019", "", None, "plain", "\u00c0\u0080", "\u00ed\u00a0\u0080"]
+    books = spark.createDataFrame(list(enumerate(titles)), "book_id long, title string")
+    assert [tuple(r)[1:] for r in Q.repaired_titles(books).orderBy("book_id").collect()] == [_set_right(t) for t in titles]

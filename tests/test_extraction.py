@@ -8,7 +8,10 @@ import pytest
 from brute_pages import Crawl
 from conftest import rows_of, tables_dir
 from shelfline.functions.html_pages import read_page
+from shelfline.operators.crawling import ParsedBodies
 from shelfline.plans import extraction_jobs as XJ
+from shelfline.session import checkpoint_root
+from shelfline.sources import tables
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -140,3 +143,42 @@ def test_reader_survives_other_web_pages():
         page = read_page(html)
         assert isinstance(page["links"], list) and isinstance(page["cards"], list)
     assert len(pages) > 0
+
+
+def test_crawl_yield_and_kept_pages(spark, crawl):
+    folder, _ = crawl
+    pages = pd.read_parquet(f"{folder}/shop_pages.parquet").sort_values(["fetched_at", "page_id"])
+    days, last_body, seen = {}, {}, {}
+    for r in pages.itertuples(index=False):
+        site = r.url.split("/")[2]
+        day = days.setdefault((site, r.fetched_at.date()), [0, 0, 0, 0])
+        day[0] += 1
+        if r.status == 200 and r.html is not None:
+            day[1] += 1
+            day[2] += last_body.get(r.url) == r.html
+            last_body[r.url] = r.html
+            new = {c["title"] for c in read_page(r.html)["cards"]} - {None} - seen.setdefault(site, set())
+            day[3] += len(new)
+            seen[site] |= new
+    _same(XJ.crawl_yield(spark, folder), [(*key, *counts) for key, counts in days.items()],
+          ["site", "day", "n_fetches", "n_good", "n_unchanged", "n_new_titles"])
+    kept = ParsedBodies(spark, f"{checkpoint_root(spark)}/standing/parsed-pages")
+    assert kept.read().count() == kept.read().select("body").distinct().count() > 0
+    assert kept.add(tables.shop_pages(spark, folder)) == 0
+
+
+def test_recrawl_plan(spark, crawl):
+    folder, c = crawl
+    pages = pd.read_parquet(f"{folder}/shop_pages.parquet")
+    n_fetches = pages["url"].value_counts()
+    expected = []
+    for url in c.fetched | {link[4] for link in c.links} | {c.next_url(u) for u in c.latest} - {None}:
+        rec = c.latest.get(url)
+        if rec is None:
+            expected.append((url, url.split("/")[2], "never_fetched", None, None, 0))
+        elif rec.status != 200 or rec.html is None or "</html>" not in rec.html.lower():
+            reason = "truncated" if rec.status == 200 and rec.html is not None else "failed"
+            status = None if pd.isna(rec.status) else int(rec.status)
+            expected.append((url, url.split("/")[2], reason, status, rec.fetched_at, int(n_fetches[url])))
+    got = {tuple(r[:4]) + (r[5],) for r in XJ.recrawl_plan(spark, folder).collect()}
+    assert got == {e[:4] + (e[5],) for e in expected}

@@ -37,6 +37,7 @@ CASES = {
     "book_ids": (CJ.book_ids, f"WITH {CLEAN} {M.BOOK_IDS_SELECT}"),
     "category_key_lookup": (CJ.category_key_lookup, f"WITH {CLEAN} {M.KEY_LOOKUP_SELECT}"),
     "latest_listing_state": (CJ.latest_listing_state, L.LATEST_LISTING_STATE_SQL),
+    "price_repair": (CJ.price_repair, C.PRICE_REPAIR_SQL),
     "running_medians": (CJ.running_medians, RM.RUNNING_MEDIANS_SQL),
     "catalogue_release": (etl.catalogue_release, etl.CATALOGUE_RELEASE_SQL),
     "price_changes": (CJ.price_changes, L.PRICE_CHANGES_SQL),
