@@ -61,9 +61,13 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 
 
 def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document keeps after all repeats of 400 bytes or more are cut, as counts and a digest."""
+    """What each document keeps after all repeats of 400 bytes or more are cut, with counts and a digest.
+
+    A cut can fall inside a character; what is left of that becomes a replacement character in ``text``.
+    """
     found = repeated_bytes.remove_repeated_bytes(_documents(spark, folder))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,9 +31,8 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words of each text.
 
     n_repeat_words counts the words inside three-word windows that occur more
-    than once. Windows are compared by hashes of at least 44 bits in texts
-    of up to a million words, each stored in one number with its position, so that
-    equal windows meet by sorting plain numbers.
+    than once. Windows first meet by sorting plain numbers, which hold a hash and the
+    window's position. Only those whose hash occurs again are compared word by word.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     trimmed = F.btrim(body, F.lit(_SPACES))
@@ -50,15 +49,19 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("_keys", F.expr(
             "sort_array(transform(slice(_words, 1, greatest(size(_words) - 2, 0)), (word, i) -> "
             "shiftleft(xxhash64(word, get(_words, i + 1), get(_words, i + 2)), _bits) | i))"))
-        .withColumn("_places", F.expr(
+        .withColumn("_windows", F.expr(
             "sort_array(transform(filter(_keys, (key, i) -> "
             "shiftright(key, _bits) = shiftright(get(_keys, i - 1), _bits) or "
             "shiftright(key, _bits) = shiftright(get(_keys, i + 1), _bits)), "
-            "key -> key & (shiftleft(1L, _bits) - 1)))"))
+            "key -> named_struct('words', slice(_words, int(key & (shiftleft(1L, _bits) - 1)) + 1, 3), "
+            "'place', key & (shiftleft(1L, _bits) - 1))))"))
+        .withColumn("_places", F.expr(
+            "sort_array(transform(filter(_windows, (window, i) -> window.words = get(_windows, i - 1).words "
+            "or window.words = get(_windows, i + 1).words), window -> window.place))"))
         .withColumn("n_repeat_words", F.expr(
             "aggregate(transform(_places, (place, i) -> "
             "least(3L, coalesce(get(_places, i + 1) - place, 3L))), 0L, (sum, n) -> sum + n)"))
-        .drop("_words", "_lines", "_bits", "_keys", "_places"))
+        .drop("_words", "_lines", "_bits", "_keys", "_windows", "_places"))
 
 
 def _line_hashes(text: Column) -> Column:
@@ -86,7 +89,7 @@ def host_furniture(docs: DataFrame, host: str = "source", text: str = "text") ->
 
 
 def judge_lines(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
-    """Add removed_share, the share of characters in lines that are their host's furniture."""
+    """Add removed_share, the share of characters in lines that are their host's furniture, and text_left without them."""
     furniture = durable(host_furniture(docs, host, text))
     held = furniture.agg(F.sum(F.size("furniture"))).first()[0] or 0
     side = F.broadcast(furniture) if held <= BROADCAST_LINES else furniture
@@ -99,6 +102,8 @@ def judge_lines(docs: DataFrame, host: str = "source", text: str = "text") -> Da
                      "if(array_contains(_found, hash), length, 0)), 0L, (sum, n) -> sum + n)")
     return (judged.withColumn("removed_share", F.when(F.size("_found") > 0, F.coalesce(removed, F.lit(0))
                                                       / F.length(text)).otherwise(0.0))
+            .withColumn("text_left", F.when(F.size("_found") > 0, without_furniture(F.col(text), F.col("_found")))
+                        .otherwise(F.col(text)))
             .drop("_hashes", "_lengths", "_host", "_furniture", "_found"))
 
 
@@ -110,11 +115,11 @@ def without_furniture(text: Column, furniture: Column) -> Column:
 
 
 def quality_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
-    """The counts of every document, base_failed, removed_share and whether it is kept."""
+    """The counts of every document, base_failed, whether it is kept, and its text without its host's furniture."""
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     narrow = docs.select("doc_id", F.col(host).alias("host"), "text")
     return (text_counts(judge_lines(narrow, "host")).withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (F.col("removed_share") <= MAX_REMOVED_SHARE))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    "base_failed", "kept", "removed_share"))
+                    "base_failed", "kept", "removed_share", F.col("text_left").alias("text")))

@@ -149,9 +149,37 @@ def test_quality_counts_and_shared_lines(spark, docs, empty):
     rows = [(i, f"{menu}\n{' '.join(_words(rng, 60 if i else 5))}", None, "host", None, 1, 1) for i in range(30)]
     kept = _by_id(quality_rules.quality_verdicts(spark.createDataFrame(rows, DDL)))
     assert not kept[0]["kept"] and not kept[0]["base_failed"]
+    assert {i: r["text"] for i, r in kept.items()} == {i: text.split("\n")[1] for i, text, *_ in rows}
     assert quality_rules.quality_verdicts(empty).isEmpty()
 
 
+def test_verdicts_equal_counted_lines(spark):
+    rng = random.Random(9)
+    shared = [" ".join(_words(rng, 12)) for _ in range(6)]
+    rows = []
+    for i in range(120):
+        lines = [line.upper() if rng.random() < 0.3 else line for line in shared if rng.random() < 0.6]
+        lines += [" ".join(_words(rng, rng.choice([2, 30, 60])))]
+        rng.shuffle(lines)
+        rows.append((i, "\n".join(lines), None, None if i % 4 == 0 else f"h{i % 4}", None, 1, 1))
+    got = _by_id(quality_rules.quality_verdicts(spark.createDataFrame(rows, DDL).repartition(4)))
+    stands_in = Counter((host, line) for _, text, _, host, *_ in rows for line in {x.lower() for x in text.split("\n")})
+    n_docs = Counter(row[3] for row in rows)
+    for i, text, _, host, *_ in rows:
+        left = [x for x in text.split("\n") if stands_in[host, x.lower()] < max(10, 0.05 * n_docs[host])]
+        removed = sum(map(len, text.split("\n"))) - sum(map(len, left))
+        assert got[i]["text"] == "\n".join(left)
+        assert got[i]["kept"] == (not got[i]["base_failed"] and removed <= 0.5 * len(text))
+    assert {r["kept"] for r in got.values() if not r["base_failed"]} == {True, False}
+
+
+def test_windows_are_compared_by_their_words(spark):
+    text = " ".join(map(str, range(40_000))) + " 7 8 9"
+    counts = quality_rules.text_counts(spark.createDataFrame([(text,)], "text string").withColumn(
+        "text", F.concat_ws(" ", F.lit("x y z"), "text", F.lit("x y z")))).first()
+    assert counts["n_repeat_words"] == 12
+
+
 def test_mix_meets_targets_and_repeats(docs, empty):
     planned = mixing.plan_mix(docs)
     rows = planned.collect()
