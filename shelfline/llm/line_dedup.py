@@ -75,11 +75,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated lines taken out of text, and their count as n_removed_lines."""
-    removed = durable(repeated_lines(docs)).withColumnRenamed("doc_id", "_id").withColumnRenamed("removed", "_removed")
-    held = removed.agg(F.sum(F.size("_removed") + 4)).first()[0] or 0
+    """``docs`` with repeated lines taken out of text, and their count as n_removed_lines.
+
+    A column of that name is replaced. All others are carried in one struct, so they may have any names.
+    """
+    removed = durable(repeated_lines(docs))
+    held = removed.agg(F.sum(F.size("removed") + 4)).first()[0] or 0
     side = F.broadcast(removed) if held <= BROADCAST_LINES else removed
-    lines = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_removed", i))
-    return (docs.join(side, F.col("doc_id") == F.col("_id"), "left")
-            .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")))
-            .withColumn("n_removed_lines", F.coalesce(F.size("_removed"), F.lit(0))).drop("_id", "_removed"))
+    left = F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.array_contains("removed", i))
+    text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(F.array_join(left, "\n"))
+    return (docs.select(F.struct(*docs.columns).alias("doc")).join(side, F.col("doc.doc_id") == F.col("doc_id"), "left")
+            .select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "n_removed_lines"),
+                    F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed_lines")))

@@ -9,8 +9,9 @@ disjoint blocks, and are shuffled by themselves.
 
 Defined cases: a null text has size 0; null sources form one source, last in
 order; repeated rows and repeated ids fall into one block and are taken together;
-an empty table gives an empty result; all columns are kept. Names that start with an
-underscore are used inside.
+an empty table gives an empty result; all columns are kept, but for those named like
+one that is added. Names that start with an underscore are used inside. A caller
+who cannot rule out such names packs the columns to keep into one struct.
 """
 
 from __future__ import annotations

@@ -257,8 +257,10 @@ def _redraws_by_text(docs: DataFrame, redrawn: DataFrame, text: str) -> DataFram
 def replace_entities(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and the replaced spans as ``replaced``.
 
+    A column named ``replaced`` gives way. All others are carried in one struct, so they may have any names.
     Up to BROADCAST_REDRAWS second draws are sent to every task; more of them are joined to their texts.
     """
+    carried = docs.select(F.struct(*docs.columns).alias("doc"), F.col(text).alias("old"))
     redrawn = durable(redrawn_entities(docs, key, text))
     result = StructType.fromDDL("text string, replaced array<struct<kind: string, start: int, end: int>>")
     if redrawn.count() <= BROADCAST_REDRAWS:
@@ -268,7 +270,7 @@ def replace_entities(docs: DataFrame, key: bytes, text: str = "text") -> DataFra
         def replace(texts: pd.Series) -> pd.DataFrame:
             return pd.DataFrame([_replaced(old, key, redraws) for old in texts], columns=["text", "replaced"])
 
-        found = docs.withColumn("_found", replace(text))
+        found = carried.withColumn("found", replace("old"))
     else:
         @F.pandas_udf(result)
         def replace_joined(texts: pd.Series, kinds: pd.Series, values: pd.Series, drawn_as: pd.Series,
@@ -277,9 +279,8 @@ def replace_entities(docs: DataFrame, key: bytes, text: str = "text") -> DataFra
                     for old, kind, value, drawn, attempt in zip(texts, kinds, values, drawn_as, attempts)]
             return pd.DataFrame(rows, columns=["text", "replaced"])
 
-        found = (docs.withColumn("_text", F.xxhash64(text)).join(_redraws_by_text(docs, redrawn, text), "_text", "left")
-                 .withColumn("_found", replace_joined(text, "_redraws.kind", "_redraws.value", "_redraws.drawn_as",
-                                                          "_redraws.attempt"))
-                 .drop("_text", "_redraws"))
-    return (found.withColumn(text, F.col("_found.text"))
-            .withColumn("replaced", F.col("_found.replaced")).drop("_found"))
+        found = (carried.withColumn("_text", F.xxhash64("old")).join(_redraws_by_text(docs, redrawn, text), "_text", "left")
+                 .withColumn("found", replace_joined("old", "_redraws.kind", "_redraws.value", "_redraws.drawn_as",
+                                                     "_redraws.attempt")))
+    return found.select(*(F.col("found.text").alias(c) if c == text else F.col("doc")[c].alias(c)
+                          for c in docs.columns if c != "replaced"), "found.replaced")
