@@ -2,6 +2,11 @@
 
 Each stage takes (spark, docs, tables folder) and returns a DataFrame that is stored before
 the next stage reads it. All but the last return the columns of the documents table.
+
+Defined cases, for every stage: rows with a null or empty text are documents without words,
+which the first stage drops; rows with null ids are kept and never taken for one another unless
+their texts are equal; columns beyond those of documents may have any names and are carried along;
+an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -17,8 +22,7 @@ from shelfline.session import durable, run_folder
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: those that are null or hold no letter."""
     model = language.learn_languages(docs)
-    found = docs.withColumn("_found", language.language_of(F.col("text"), model))
-    return found.filter(F.col("_found.lang") != language.UNKNOWN).select(docs.columns)
+    return docs.filter(language.language_of(F.col("text"), model)["lang"] != language.UNKNOWN)
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,12 +34,12 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def without_repeated_rows(docs: DataFrame) -> DataFrame:
     """One row for each pair of id and text, nulls counting as equal. Only texts that repeat are moved."""
-    keyed = docs.withColumn("_digest", F.sha2("text", 256))
-    repeated = durable(keyed.groupBy(F.col("doc_id").alias("_id"), F.col("_digest").alias("_same"))
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("id"), F.sha2("text", 256).alias("digest"))
+    repeated = durable(keyed.groupBy(F.col("id").alias("same_id"), F.col("digest").alias("same_digest"))
                        .agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_digest").eqNullSafe(F.col("_same"))
+    same = F.col("id").eqNullSafe(F.col("same_id")) & F.col("digest").eqNullSafe(F.col("same_digest"))
     return (keyed.join(repeated, same, "left_anti")
-            .union(keyed.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_digest"])).drop("_digest"))
+            .union(keyed.join(repeated, same, "left_semi").dropDuplicates(["id", "digest"])).select("doc.*"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,7 +51,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as its source's target weight asks for, in shuffled shards."""
-    return mixing.in_mix_order(mixing.mixed_documents(mixing.plan_mix(docs))).select(docs.columns)
+    carried = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("doc"))
+    mixed = mixing.mixed_documents(mixing.plan_mix(carried)).select("doc", "shard", "mix_order")
+    return mixing.in_mix_order(mixed).select("doc.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
