@@ -28,6 +28,13 @@ class Release:
         """Store a table with this release; readers see it once the release is published."""
         return write_table(rows, f"{self.folder}/{name}")
 
+    def holds(self, name: str) -> bool:
+        return path_exists(self.spark, f"{self.folder}/{name}")
+
+    def table(self, name: str) -> DataFrame:
+        """Any table of this release, with all the columns it was written with."""
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
     def write_star(self, categories: DataFrame, books: DataFrame) -> None:
         self.write("categories", categories.select("category_id", "category_name"))
         self.write("books", books.select("book_id", "title", "price_gbp", "price_inr", "rating", "in_stock", "category_id"))

@@ -14,12 +14,13 @@ from shelfline.functions.html_pages import read_page
 from shelfline.operators import extraction as X
 from shelfline.operators import learned, listings
 from shelfline.operators import running_medians as RM
-from shelfline.plans import cleaning_jobs, etl, stream_jobs
+from shelfline.plans import append_jobs, cleaning_jobs, etl, stream_jobs
 from shelfline.plans.listing_state import ListingState
 from shelfline.session import durable, intermediate_tables
 from shelfline.sources import tables
 from shelfline.sources.seen_ids import AppendedCounts, SeenIds
 from shelfline.sources.star_append import StarAppendStore
+from shelfline.sources.star_store import StarStore
 
 
 def _folder():
@@ -81,6 +82,22 @@ def test_medians_follow_each_run_and_count_a_row_once(spark):
     assert [(r["batch_id"], r["n_prices"], r["price_median"]) for r in got] == [(1, 0, 0.0), (2, 2, 5.5), (3, 2, 5.5), (4, 3, 7.0)]
 
 
+def test_merging_runs_again_or_late_changes_nothing(spark):
+    store = StarStore(spark, _folder())
+    store.save(spark.createDataFrame([(1, "Fiction")], tables.CATEGORIES_DDL),
+               spark.createDataFrame([(4, "Book", 5.0, 527.5, 2, 1, 1), (7, "Book", 5.0, 527.5, 2, 1, 1), (9, "Other", 1.0, 105.5, 1, 0, 1)],
+                                     tables.BOOKS_DDL))
+    new = _raw(spark, [(1, 3, 9, "£9", "In stock"), (2, 3, 10, "none", "Out of stock")])
+    late = _raw(spark, [(3, 2, 4, "£4", "In stock")])
+    other = new.withColumn("title", F.lit("New")).withColumn("category", F.lit("Poetry"))
+    expected = {(4, 9.0, 0, 1, 3), (7, 9.0, 0, 1, 3), (9, 1.0, 0, 1, None)}
+    for delivery, books in ((new, expected), (late, expected), (new, expected), (other, expected | {(10, 9.0, 0, 2, 3)}),
+                            (other, expected | {(10, 9.0, 0, 2, 3)})):
+        got = append_jobs.merge_delivery(store, delivery).select("book_id", "price_gbp", "in_stock", "category_id", "last_batch_id")
+        assert {tuple(r) for r in got.collect()} == books
+    assert store.categories().count() == 2
+
+
 def test_seen_ids_tell_old_from_new(spark):
     seen = SeenIds(spark, _folder())
     old = [-70_000, -1, 0, 1, 7, 8, 32_768, 32_769, 10**12]

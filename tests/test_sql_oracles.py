@@ -7,12 +7,13 @@ import pytest
 from conftest import assert_same_rows, duck_connection, tables_dir
 from shelfline.operators import cleaning as C
 from shelfline.operators import listings as L
+from shelfline.operators import merging
 from shelfline.operators import modeling as M
 from shelfline.operators import quality as Q
 from shelfline.operators import queries as QY
 from shelfline.operators import running_medians as RM
 from shelfline.plans import cleaning_jobs as CJ
-from shelfline.plans import etl
+from shelfline.plans import append_jobs, etl
 from shelfline.plans import star_jobs as SJ
 
 CLEAN = C.PARSED_LISTINGS_SQL
@@ -38,6 +39,7 @@ CASES = {
     "category_key_lookup": (CJ.category_key_lookup, f"WITH {CLEAN} {M.KEY_LOOKUP_SELECT}"),
     "latest_listing_state": (CJ.latest_listing_state, L.LATEST_LISTING_STATE_SQL),
     "price_repair": (CJ.price_repair, C.PRICE_REPAIR_SQL),
+    "books_merge_refresh": (append_jobs.books_merge_refresh, merging.BOOKS_MERGE_SQL),
     "running_medians": (CJ.running_medians, RM.RUNNING_MEDIANS_SQL),
     "catalogue_release": (etl.catalogue_release, etl.CATALOGUE_RELEASE_SQL),
     "price_changes": (CJ.price_changes, L.PRICE_CHANGES_SQL),
