@@ -148,6 +148,22 @@ def repaired_titles(books: DataFrame) -> DataFrame:
             .withColumn("title", F.when(F.col("repaired"), text).otherwise(F.col("title"))))
 
 
+def surviving_categories(books: DataFrame, categories: DataFrame) -> DataFrame:
+    """For each category, the one that survives a merge of all spellings: (old_category_id, category_id, category_name).
+
+    Of the categories that are the same by :func:`normalized_name` the one with the most books survives,
+    ties going to the least id. Categories without a name are left as they are.
+    """
+    sizes = books.groupBy("category_id").agg(F.count(F.lit(1)).alias("n"))
+    named = (join_dimension(categories, sizes, "category_id", "left")
+             .withColumn("same", normalized_name(F.col("category_name"))))
+    best = F.min(F.struct((-F.coalesce("n", F.lit(0))).alias("fewer"), "category_id", "category_name")).alias("best")
+    kept = named.where("same IS NOT NULL").groupBy("same").agg(best)
+    return named.join(kept, "same", "left").select(
+        F.col("category_id").alias("old_category_id"), F.coalesce("best.category_id", "category_id").alias("category_id"),
+        F.coalesce("best.category_name", "category_name").alias("category_name"))
+
+
 def category_variant_groups(books: DataFrame, categories: DataFrame) -> DataFrame:
     """Stored category names that differ only in case, spacing, escaping or Unicode form.
 

@@ -24,6 +24,7 @@ from ..operators import extraction as X
 from ..operators import modeling as M
 from ..operators import quality as Q
 from ..operators import queries as QY
+from ..operators.joins import join_dimension
 from ..operators.ordered import with_position
 from ..session import submit, durable, intermediate_tables, run_folder
 from ..sources import snapshots as S
@@ -243,6 +244,27 @@ def catalogue_release(spark: SparkSession, tables_dir: str) -> DataFrame:
         return release_catalogue(C.clean_catalog(tables.raw_listings(spark, tables_dir)), store)
 
 
+def merge_categories(store: StarStore) -> DataFrame:
+    """Release the stored tables with categories of several spellings merged; returns each book's old and new category.
+
+    The mapping from old to surviving ids is stored with the release, as ``merged_categories``.
+    """
+    old, release = store.latest(), store.begin()
+    mapping = release.write("merged_categories", Q.surviving_categories(old.books(), old.categories()))
+    moved = join_dimension(old.books().withColumnRenamed("category_id", "old_category_id"), mapping, "old_category_id", "left")
+    release.write_star(mapping.select("category_id", "category_name").distinct(), moved)
+    release.publish()
+    return moved.select("book_id", "old_category_id", "category_id", "category_name")
+
+
+def category_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw listings, then merge categories that are one under several spellings."""
+    store = StarStore(spark, run_folder(spark, "category-merge"))
+    with intermediate_tables(spark):
+        load_star_schema(C.clean_catalog(tables.raw_listings(spark, tables_dir)), store)
+    return merge_categories(store)
+
+
 def named_query_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five named queries over the stored star schema, with their manifest."""
     with intermediate_tables(spark):

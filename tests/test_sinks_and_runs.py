@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import html
 import os
 import tempfile
+import unicodedata
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,6 +108,23 @@ def test_releasing_the_same_load_again_reports_nothing(spark):
     assert etl.release_catalogue(clean, store).isEmpty()
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_merged_categories_keep_every_book_and_merge_once(spark, size):
+    store = StarStore(spark, _folder())
+    etl.load_star_schema(C.clean_catalog(tables.raw_listings(spark, tables_dir(size))), store)
+    before = {r["book_id"]: r["category_id"] for r in store.books().collect()}
+    names = {r["category_id"]: r["category_name"] for r in store.categories().collect()}
+    moved = etl.merge_categories(store).collect()
+    assert {r["book_id"]: r["old_category_id"] for r in moved} == before and len(moved) == len(before)
+    n_books, groups = Counter(before.values()), {}
+    for number, name in names.items():
+        groups.setdefault(" ".join(unicodedata.normalize("NFKC", html.unescape(name)).casefold().split()), []).append(number)
+    best = {number: min(same, key=lambda c: (-n_books[c], c)) for same in groups.values() for number in same}
+    assert all((r["category_id"], r["category_name"]) == (best[r["old_category_id"]], names[best[r["old_category_id"]]]) for r in moved)
+    assert {r["category_id"] for r in store.categories().collect()} == set(best.values()) and len(set(best.values())) < len(names)
+    assert all(r["old_category_id"] == r["category_id"] for r in etl.merge_categories(store).collect())
+
+
 def _expected_counts(folder: str) -> dict[str, int]:
     con = duck_connection(folder)
     con.execute(f"CREATE TABLE built_books AS WITH {C.PARSED_LISTINGS_SQL} "
