@@ -12,10 +12,12 @@ from collections.abc import Callable
 from concurrent.futures import Executor, Future
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # State store kept on local disk per task and checkpointed, for large stream state.
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -91,6 +93,31 @@ def submit(pool: Executor, job: Callable, *args) -> Future:
     return pool.submit(copy_context().run, job, *args)
 
 
+_writing = {"jobs": 0, "before": "false"}
+_writing_lock = Lock()
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession):
+    """Have Spark delete the shuffle files of each write in this block as soon as it has ended.
+
+    For results that are read back from storage: their shuffles are never needed again, but would otherwise
+    fill the executors' disks until the driver happens to collect garbage.
+    """
+    with _writing_lock:
+        if not _writing["jobs"]:
+            _writing["before"] = spark.conf.get(SHUFFLE_CLEANUP_KEY)
+            spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
+        _writing["jobs"] += 1
+    try:
+        yield
+    finally:
+        with _writing_lock:
+            _writing["jobs"] -= 1
+            if not _writing["jobs"]:
+                spark.conf.set(SHUFFLE_CLEANUP_KEY, _writing["before"])
+
+
 def durable(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
@@ -103,7 +130,8 @@ def durable(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
     _record(path)
-    df.write.parquet(path)
+    with shuffles_removed(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -116,7 +144,8 @@ def durable_counted(df: DataFrame) -> tuple[DataFrame, int]:
     path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
     _record(path)
     seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    with shuffles_removed(spark):
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
     return spark.read.schema(df.schema).parquet(path), int(seen.get["rows"])
 
 
