@@ -31,8 +31,10 @@ REMEMBERED_NODES = 500_000  # sets a task recalls, to send equal ones on once
 CELL_TOKENS = 1_000_000
 BROADCAST_NODES = 1_000_000
 SMALL_REGION = 4096
+LARGE_REGION = 1_000_000  # rows; a region above this is not held in memory
+NEXT_IN_SIZE = 16
 MET_AT_ONCE = 200_000
-SKETCHED_TOKENS = 150
+SKETCHED_TOKENS = 300  # sketches of larger sets say nothing
 
 SetsOf = Callable[[list[bytes]], TokenSets]
 
@@ -137,14 +139,15 @@ def prefix_lengths(sizes: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, sizes - (SIMILAR_PERCENT * sizes + 99) // 100 + 1, 0)
 
 
-def _may_be_similar(a: dict[str, np.ndarray], b: dict[str, np.ndarray]) -> np.ndarray:
-    """Whether two sets can be similar if the token that made them meet is the first they share."""
-    total = a["size"] + b["size"]
-    shared = np.minimum(a["size"] - a["place"], b["size"] - b["place"])
+def _may_be_similar(rows: dict[str, np.ndarray], i: np.ndarray | int, j: np.ndarray) -> np.ndarray:
+    """Those of ``j`` that can be similar to their row in ``i`` if the token that made them meet is the first they share."""
+    size, other = rows["size"][i], rows["size"][j]
+    total = size + other
     most_different = total - 2 * -(-SIMILAR_PERCENT * total // (100 + SIMILAR_PERCENT))
-    different = np.bitwise_count((a["sketch"] ^ b["sketch"]).view(np.uint64))
-    unknown = (a["sketch"] == 0) | (b["sketch"] == 0)
-    return similar(shared, a["size"], b["size"]) & (unknown | (different <= most_different))
+    different = np.bitwise_count(rows["low"][i] ^ rows["low"][j]) + np.bitwise_count(rows["high"][i] ^ rows["high"][j])
+    near = (different <= most_different) | (np.maximum(size, other) > SKETCHED_TOKENS)
+    shared = np.minimum(size - rows["place"][i], other - rows["place"][j])
+    return near & similar(shared, size, other)
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[dict[str, np.ndarray]]:
@@ -161,24 +164,38 @@ def _gathered(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[dict[s
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """First tokens in order -> (pivot, node) of each region, without nodes that are similar to none in it.
 
-    Regions up to SMALL_REGION nodes are compared by length, position and sketch; larger ones stay whole.
+    Nodes are compared by length, position and sketch. In a region above SMALL_REGION nodes each first meets its
+    NEXT_IN_SIZE neighbours in size, which settles groups of near copies; only the others meet all that have a fitting
+    length. Regions above LARGE_REGION nodes stay whole.
     """
     waiting, large, pivot = None, None, None
 
     def pairs(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         token, n = rows["token"], len(rows["token"])
         by_size = np.lexsort((rows["size"], token))
-        own = {c: rows[c][by_size] for c in ("size", "place", "sketch")}
+        own = {c: rows[c][by_size] for c in ("size", "place", "low", "high")}
+        own |= {c: own[c].view(np.uint64) for c in ("low", "high")}
         first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])) if n else np.zeros(0, int)
         sizes = np.diff(np.append(first, n))
-        keep = np.repeat(sizes > SMALL_REGION, sizes)
+        most_steps, near = np.repeat(np.where(sizes > SMALL_REGION, NEXT_IN_SIZE, n), sizes), np.zeros(n, bool)
         # Each set meets the next larger ones in turn, until they are too large for it.
-        i, k = np.flatnonzero(~keep), 1
+        i, k = np.arange(n), 1
         while len(i := i[:np.searchsorted(i, n - k)]):
-            i = i[(token[i + k] == token[i]) & (100 * own["size"][i] >= SIMILAR_PERCENT * own["size"][i + k])]
-            near = i[_may_be_similar({c: v[i] for c, v in own.items()}, {c: v[i + k] for c, v in own.items()})]
-            keep[by_size[near]] = keep[by_size[near + k]] = True
+            i = i[(token[i + k] == token[i]) & (100 * own["size"][i] >= SIMILAR_PERCENT * own["size"][i + k])
+                  & (k <= most_steps[i])]
+            found = i[_may_be_similar(own, i, i + k)]
+            near[found] = near[found + k] = True
             k += 1
+        for start, end in zip(first[sizes > SMALL_REGION], (first + sizes)[sizes > SMALL_REGION]):
+            size = own["size"][start:end]
+            for i in start + np.flatnonzero(~near[start:end]):
+                fitting = np.arange(*(start + np.searchsorted(size, [
+                    -(-SIMILAR_PERCENT * own["size"][i] // 100), 100 * own["size"][i] // SIMILAR_PERCENT + 1])))
+                found = fitting[_may_be_similar(own, i, fitting) & (fitting != i)]
+                near[found] = True
+                near[i] |= len(found) > 0
+        keep = np.zeros(n, bool)
+        keep[by_size[near]] = True
         token, node = token[keep], rows["node"][keep]
         first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])) if len(token) else first[:0]
         return np.repeat(node[first], np.diff(np.append(first, len(node)))), node
@@ -199,7 +216,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = int(np.searchsorted(rows["token"], rows["token"][-1]))
         yield batch_of(*pairs({c: v[:last] for c, v in rows.items()}))
         waiting, large = {c: v[last:] for c, v in rows.items()}, None
-        if len(waiting["token"]) > SMALL_REGION:  # may go on for many batches, so it is not held
+        if len(waiting["token"]) > LARGE_REGION:  # may go on for many batches, so it is not held
             large, pivot = waiting["token"][0], waiting["node"][0]
             yield batch_of(np.full(len(waiting["node"]), pivot), waiting["node"])
             waiting = None
@@ -220,15 +237,14 @@ def cells(docs: DataFrame, sets_of: SetsOf, frequent: np.ndarray) -> DataFrame:
             new = np.fromiter((n not in seen and not seen.add(n) for n in nodes.tolist()), bool, len(nodes))
             lengths = np.where(new, prefix_lengths(sizes), 0)
             place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            # Sketches tell only small sets apart.
-            sketches = np.where(sizes <= SKETCHED_TOKENS, sets.sketches(), 0)
+            low, high = (np.where(sizes <= SKETCHED_TOKENS, bits, 0) for bits in sets.sketches())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(codes[np.repeat(sets.bounds[:-1], lengths) + place].view(np.int64)),
                  pa.array(place.astype(np.int32)), *(pa.array(np.repeat(x, lengths)) for x in (
-                     nodes, sizes.astype(np.int32), sketches))], ["token", "place", "node", "size", "sketch"])
+                     nodes, sizes.astype(np.int32), low, high))], ["token", "place", "node", "size", "low", "high"])
 
     met = durable(docs.select("doc_id", "text")
-                  .mapInArrow(first_tokens, "token long, place int, node long, size int, sketch long")
+                  .mapInArrow(first_tokens, "token long, place int, node long, size int, low long, high long")
                   .repartition("token").sortWithinPartitions("token", "place", "node")
                   .mapInArrow(_meet, "pivot long, node long").distinct())
     return met.union(met.select("pivot", F.col("pivot").alias("node")).distinct())

@@ -107,11 +107,14 @@ class TokenSets:
         sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(self.tokens + _STEP))])
         return mix(sums[self.bounds[1:]] - sums[self.bounds[:-1]] + self.sizes().astype(np.uint64)).view(np.int64)
 
-    def sketches(self) -> np.ndarray:
-        """64 parity bits per set; two sets differ in at least as many tokens as their sketches in bits."""
-        bits = np.uint64(1) << (self.tokens & np.uint64(63))
-        running = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(bits)])
-        return (running[self.bounds[1:]] ^ running[self.bounds[:-1]]).view(np.int64)
+    def sketches(self) -> tuple[np.ndarray, np.ndarray]:
+        """Twice 64 parity bits per set; two sets differ in at least as many tokens as their sketches in bits."""
+        bits, high = np.uint64(1) << (self.tokens & np.uint64(63)), (self.tokens & np.uint64(64)) > 0
+        halves = []
+        for half in (np.where(high, np.uint64(0), bits), np.where(high, bits, np.uint64(0))):
+            running = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(half)])
+            halves.append((running[self.bounds[1:]] ^ running[self.bounds[:-1]]).view(np.int64))
+        return halves[0], halves[1]
 
 
 def sort_sets(tokens: np.ndarray, number: np.ndarray, n_sets: int) -> tuple[np.ndarray, np.ndarray]:

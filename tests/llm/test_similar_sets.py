@@ -10,9 +10,12 @@ from shelfline.llm import similar_sets as S
 from shelfline.llm.text_hash import line_sets
 
 
-@pytest.mark.parametrize("small_region, at_once", [(4096, 200_000), (4096, 7), (3, 5), (1, 1)])
-def test_similar_sets_meet(monkeypatch, small_region, at_once):
+@pytest.mark.parametrize("small_region, large_region, at_once", [
+    (4096, 10**6, 200_000), (4096, 10**6, 7), (3, 10**6, 200_000), (1, 10**6, 5), (3, 3, 5), (1, 1, 1)])
+def test_similar_sets_meet(monkeypatch, small_region, large_region, at_once):
     monkeypatch.setattr(S, "SMALL_REGION", small_region)
+    monkeypatch.setattr(S, "LARGE_REGION", large_region)
+    monkeypatch.setattr(S, "NEXT_IN_SIZE", 2)
     monkeypatch.setattr(S, "MET_AT_ONCE", at_once)
     random = np.random.default_rng(5)
     lines = []
@@ -21,9 +24,9 @@ def test_similar_sets_meet(monkeypatch, small_region, at_once):
         lines += [words, words[1:], words[:-1] + [99], words + [98]]
     sets = line_sets([" ".join(f"w{w}" for w in words).encode() for words in lines], 5)
     codes, sizes, nodes = S.RarityOrder(np.zeros(0, np.uint64)).codes(sets), sets.sizes(), sets.signatures()
-    rows = sorted({(int(codes[sets.bounds[i] + place]), place, int(nodes[i]), int(sizes[i]), int(sketch))
-                   for i, sketch in enumerate(sets.sketches()) for place in range(S.prefix_lengths(sizes)[i])})
-    table = pa.table(dict(zip(("token", "place", "node", "size", "sketch"), map(list, zip(*rows)))))
+    rows = sorted({(int(codes[sets.bounds[i] + place]), place, int(nodes[i]), int(sizes[i]), int(low), int(high))
+                   for i, (low, high) in enumerate(zip(*sets.sketches())) for place in range(S.prefix_lengths(sizes)[i])})
+    table = pa.table(dict(zip(("token", "place", "node", "size", "low", "high"), map(list, zip(*rows)))))
 
     cells: dict[int, set[int]] = {}
     for batch in S._meet(iter(table.to_batches(max_chunksize=4))):
