@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm import language, line_dedup, mixing, near_duplicates, packing
 from shelfline.llm.encoding import tokenizer_file
-from shelfline.session import durable, run_folder
+from shelfline.session import durable, intermediate_tables, run_folder, shuffles_removed
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -71,9 +71,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents table, each written as Parquet and read again."""
+    """All stages over the documents table, each written as Parquet and read again.
+
+    What a stage stored on its way is removed once its output is written.
+    """
     docs, out = spark.read.parquet(f"{folder}/documents.parquet"), run_folder(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, folder).write.parquet(f"{out}/{name}")
+        with intermediate_tables(spark), shuffles_removed(spark):
+            stage(spark, docs, folder).write.parquet(f"{out}/{name}")
         docs = spark.read.parquet(f"{out}/{name}")
     return docs
