@@ -150,6 +150,15 @@ def _may_be_similar(rows: dict[str, np.ndarray], i: np.ndarray | int, j: np.ndar
     return near & similar(shared, size, other)
 
 
+def _join_groups(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+    """Join the groups of each pair of rows; ``root`` holds the first row of every row's group."""
+    while len(apart := np.flatnonzero(root[i] != root[j])):
+        i, j = i[apart], j[apart]
+        np.minimum.at(root, np.maximum(root[i], root[j]), np.minimum(root[i], root[j]))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
 def _gathered(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[dict[str, np.ndarray]]:
     """The columns of the batches, joined until they hold ``n_rows`` rows."""
     held: list[pa.RecordBatch] = []
@@ -162,11 +171,12 @@ def _gathered(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[dict[s
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """First tokens in order -> (pivot, node) of each region, without nodes that are similar to none in it.
+    """First tokens in order -> (pivot, node) of each group of nodes in a region that may be similar.
 
+    A group's pivot is its least node, so that the regions where the same sets meet again mostly name the same pivot.
     Nodes are compared by length, position and sketch. In a region above SMALL_REGION nodes each first meets its
     NEXT_IN_SIZE neighbours in size, which settles groups of near copies; only the others meet all that have a fitting
-    length. Regions above LARGE_REGION nodes stay whole.
+    length, and all that may be similar to any form one group. Regions above LARGE_REGION nodes stay whole.
     """
     waiting, large, pivot = None, None, None
 
@@ -178,6 +188,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])) if n else np.zeros(0, int)
         sizes = np.diff(np.append(first, n))
         most_steps, near = np.repeat(np.where(sizes > SMALL_REGION, NEXT_IN_SIZE, n), sizes), np.zeros(n, bool)
+        root = np.arange(n)
         # Each set meets the next larger ones in turn, until they are too large for it.
         i, k = np.arange(n), 1
         while len(i := i[:np.searchsorted(i, n - k)]):
@@ -185,6 +196,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                   & (k <= most_steps[i])]
             found = i[_may_be_similar(own, i, i + k)]
             near[found] = near[found + k] = True
+            _join_groups(root, found, found + k)
             k += 1
         for start, end in zip(first[sizes > SMALL_REGION], (first + sizes)[sizes > SMALL_REGION]):
             size = own["size"][start:end]
@@ -194,10 +206,12 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 found = fitting[_may_be_similar(own, i, fitting) & (fitting != i)]
                 near[found] = True
                 near[i] |= len(found) > 0
-        keep = np.zeros(n, bool)
-        keep[by_size[near]] = True
-        token, node = token[keep], rows["node"][keep]
-        first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])) if len(token) else first[:0]
+            together = start + np.flatnonzero(near[start:end])
+            root[together] = together[:1]
+        group, node = root[near], rows["node"][by_size[near]]
+        order = np.lexsort((node, group))
+        group, node = group[order], node[order]
+        first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])) if len(group) else group
         return np.repeat(node[first], np.diff(np.append(first, len(node)))), node
 
     def batch_of(pivots: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
