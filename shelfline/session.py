@@ -93,7 +93,7 @@ def submit(pool: Executor, job: Callable, *args) -> Future:
     return pool.submit(copy_context().run, job, *args)
 
 
-_writing = {"jobs": 0, "before": "false"}
+_writing: dict[str, tuple[int, str]] = {}  # per session: open blocks, and the setting before the first
 _writing_lock = Lock()
 
 
@@ -104,18 +104,20 @@ def shuffles_removed(spark: SparkSession):
     For results that are read back from storage: their shuffles are never needed again, but would otherwise
     fill the executors' disks until the driver happens to collect garbage.
     """
+    session = spark._jsparkSession.sessionUUID()
     with _writing_lock:
-        if not _writing["jobs"]:
-            _writing["before"] = spark.conf.get(SHUFFLE_CLEANUP_KEY)
-            spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
-        _writing["jobs"] += 1
+        n_open, before = _writing.get(session, (0, spark.conf.get(SHUFFLE_CLEANUP_KEY)))
+        _writing[session] = n_open + 1, before
+        spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
     try:
         yield
     finally:
         with _writing_lock:
-            _writing["jobs"] -= 1
-            if not _writing["jobs"]:
-                spark.conf.set(SHUFFLE_CLEANUP_KEY, _writing["before"])
+            n_open, before = _writing.pop(session)
+            if n_open > 1:
+                _writing[session] = n_open - 1, before
+            else:
+                spark.conf.set(SHUFFLE_CLEANUP_KEY, before)
 
 
 def durable(df: DataFrame) -> DataFrame:
