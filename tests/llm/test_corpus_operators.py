@@ -240,6 +240,20 @@ def test_code_search_equals_full_scan(spark):
     assert code_search.nearest_vectors(vectors.limit(0), vectors.limit(0)).isEmpty()
 
 
+def test_code_search_never_broadcasts_what_it_looks_up(spark, monkeypatch):
+    plans, keep = [], code_search.durable
+
+    def kept(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df)
+
+    monkeypatch.setattr(code_search, "durable", kept)
+    vectors = spark.range(40).selectExpr("id AS vec_id", "id AS code")
+    assert code_search.nearest_vectors(vectors.filter("vec_id < 3"), vectors, 2).count() == 6
+    lookups = [p for p in plans if re.search(r"Join \[segment", p)]
+    assert lookups and not any(re.search(r"BroadcastHashJoin \[segment", p) for p in lookups)
+
+
 def test_languages_spans_and_odd_texts(spark, docs, empty):
     rng = random.Random(2)
     make = {"aa": "abcdé", "bb": "stuvw", "ru": "абвгд"}
