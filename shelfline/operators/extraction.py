@@ -5,7 +5,7 @@ Plan shape:
 * The latest fetch of each URL is chosen from fetch metadata alone
   (url, page_id, fetched_at, status), so page bodies are never shuffled.
 * Every status-200 body is parsed once where it was read, in
-  ``mapInPandas``, into a small record (links, cards, next href). Joining
+  ``mapInArrow``, into a small record (links, cards, next href). Joining
   those records to the latest fetches by ``page_id`` gives the page state
   table, which is checkpointed because every later step reads it.
 * Chains, reachability and cycles are computed over that small state table
@@ -15,7 +15,7 @@ Plan shape:
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,16 +48,23 @@ PARSED_PAGE_SCHEMA = T.StructType([
     T.StructField("next_href", T.StringType()),
 ])
 
+# Parsed pages take many times their stored size as Python objects, so a worker holds only this many at once.
+PAGES_AT_ONCE = 64
+
+_PARSED_PAGE = pa.schema([
+    ("page_id", pa.int64()),
+    ("links", pa.list_(pa.struct([(n, pa.string()) for n in LINK_TYPE.names]))),
+    ("cards", pa.list_(pa.struct([(n, pa.string()) for n in CARD_TYPE.names]))),
+    ("next_href", pa.string()),
+])
+
 
 def _parse_batches(batches):
-    for pdf in batches:
-        read = [read_page(h) for h in pdf["html"]]
-        yield pd.DataFrame({
-            "page_id": pdf["page_id"],
-            "links": [r["links"] for r in read],
-            "cards": [r["cards"] for r in read],
-            "next_href": [r["next_href"] for r in read],
-        })
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+            pages = batch.slice(start, PAGES_AT_ONCE).to_pylist()
+            yield pa.RecordBatch.from_pylist([{"page_id": p["page_id"], **read_page(p["html"])} for p in pages],
+                                             schema=_PARSED_PAGE)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -72,7 +79,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if bodies.rdd.getNumPartitions() < cores:
         bodies = bodies.repartition(cores)
-    return bodies.mapInPandas(_parse_batches, PARSED_PAGE_SCHEMA)
+    return bodies.mapInArrow(_parse_batches, PARSED_PAGE_SCHEMA)
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:

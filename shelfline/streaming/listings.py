@@ -184,12 +184,14 @@ PAGE_CARDS_SCHEMA = T.StructType([
 def _parse_fetch_batches(batches):
     import pandas as pd
     from ..functions.html_pages import read_page
-    for pdf in batches:
-        good = (pdf["status"] == 200) & pdf["html"].notna()
-        cards = [read_page(h)["cards"] if ok else None for h, ok in zip(pdf["html"], good)]
-        yield pd.DataFrame({"url": pdf["url"], "fetched_at": pdf["fetched_at"],
-                            "page_id": pdf["page_id"], "status": pdf["status"],
-                            "cards": cards})
+    for fetched in batches:
+        for start in range(0, len(fetched), X.PAGES_AT_ONCE):
+            pdf = fetched[start:start + X.PAGES_AT_ONCE]
+            good = (pdf["status"] == 200) & pdf["html"].notna()
+            cards = [read_page(h)["cards"] if ok else None for h, ok in zip(pdf["html"], good)]
+            yield pd.DataFrame({"url": pdf["url"], "fetched_at": pdf["fetched_at"],
+                                "page_id": pdf["page_id"], "status": pdf["status"],
+                                "cards": pd.Series(cards, pdf.index, object)})
 
 
 def stream_page_cards(pages: DataFrame, out: str, checkpoint: str) -> None:

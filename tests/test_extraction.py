@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from brute_pages import Crawl
 from conftest import rows_of, tables_dir
 from shelfline.functions.html_pages import read_page
+from shelfline.operators import extraction as X
 from shelfline.operators.crawling import ParsedBodies
 from shelfline.plans import extraction_jobs as XJ
 from shelfline.session import checkpoint_root
@@ -182,3 +184,16 @@ def test_recrawl_plan(spark, crawl):
             expected.append((url, url.split("/")[2], reason, status, rec.fetched_at, int(n_fetches[url])))
     got = {tuple(r[:4]) + (r[5],) for r in XJ.recrawl_plan(spark, folder).collect()}
     assert got == {e[:4] + (e[5],) for e in expected}
+
+
+def test_a_worker_holds_few_parsed_pages_at_once(monkeypatch):
+    read = []
+    monkeypatch.setattr(X, "read_page", lambda html: read.append(html) or read_page(html))
+    n = 3 * X.PAGES_AT_ONCE + 1
+    batch = pa.RecordBatch.from_pydict({"page_id": range(n), "html": [f"<li class=next><a href=p{i}>next</a>" for i in range(n)]})
+    ids = []
+    for part in X._parse_batches(iter([batch])):
+        assert part.num_rows <= X.PAGES_AT_ONCE and len(read) == len(ids) + part.num_rows
+        ids += part["page_id"].to_pylist()
+        assert part["next_href"].to_pylist() == [f"p{i}" for i in ids[-part.num_rows:]]
+    assert ids == list(range(n))
