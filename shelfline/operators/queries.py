@@ -47,6 +47,27 @@ Q3_PRICE_RANGE_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY price_gbp, book_id) AS BIGINT) AS pos, title, price_gbp
 FROM {books} WHERE price_gbp BETWEEN 20 AND 40"""
 
+# The same rows for tables of any size: a window over all books would sort them in one task. A book's
+# place is the number of books in cheaper bands of a penny (there are 2,001), plus those before its block in
+# its band, plus its place in its block. A block has one price and at most 1,000,000 ids.
+Q3_PRICE_RANGE_BLOCKS_SQL = """
+WITH hits AS (
+  SELECT book_id, title, price_gbp, floor(price_gbp * 100) AS band,
+    coalesce(CAST(floor(book_id / 1000000) AS BIGINT), -10000000000000) AS block
+  FROM {books} WHERE price_gbp BETWEEN 20 AND 40),
+blocks AS (
+  SELECT band, price_gbp, block, count(*) AS n FROM hits GROUP BY band, price_gbp, block),
+bands AS (
+  SELECT band, sum(n) OVER (ORDER BY band) - n AS cheaper
+  FROM (SELECT band, sum(n) AS n FROM blocks GROUP BY band) counted),
+starts AS (
+  SELECT k.price_gbp, k.block,
+    b.cheaper + sum(k.n) OVER (PARTITION BY k.band ORDER BY k.price_gbp, k.block) - k.n AS earlier
+  FROM blocks k JOIN bands b ON k.band = b.band)
+SELECT CAST(s.earlier + row_number() OVER (PARTITION BY h.price_gbp, h.block ORDER BY h.book_id) AS BIGINT) AS pos,
+  h.title, h.price_gbp
+FROM hits h JOIN starts s ON h.price_gbp = s.price_gbp AND h.block = s.block"""
+
 Q4_RATING_IN_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY rating DESC, price_gbp ASC NULLS FIRST, book_id)
             AS BIGINT) AS pos,
@@ -212,7 +233,7 @@ def run_sql_form(spark: SparkSession, name: str, books: DataFrame,
                  categories: DataFrame) -> DataFrame:
     """One named query in its SQL form over the given tables."""
     text = {"q1_top_priced": Q1_TOP_PRICED_SQL, "q2_distinct_categories": Q2_DISTINCT_CATEGORIES_SQL,
-            "q3_price_range": Q3_PRICE_RANGE_SQL, "q4_rating_in": Q4_RATING_IN_SQL}.get(name)
+            "q3_price_range": Q3_PRICE_RANGE_BLOCKS_SQL, "q4_rating_in": Q4_RATING_IN_SQL}.get(name)
     if text is None:
         return q5_top_n_sql(spark, books, categories)
     return spark.sql(text, books=books, categories=categories)

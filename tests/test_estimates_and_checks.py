@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
@@ -12,6 +13,7 @@ from conftest import duck_connection, tables_dir
 from shelfline.operators import cleaning as C
 from shelfline.operators import learned
 from shelfline.operators import quality as Q
+from shelfline.operators import queries as QY
 from shelfline.plans import cleaning_jobs as CJ
 from shelfline.plans import learned_jobs as LJ
 from shelfline.plans import star_jobs as SJ
@@ -200,3 +202,15 @@ def test_titles_that_only_look_misread_stay(spark):
     titles = ["caf\u00c3\u00a9", "na\u00efve", "\u00c3\u00a9 \u2019", "", None, "plain", "\u00c0\u0080", "\u00ed\u00a0\u0080"]
     books = spark.createDataFrame(list(enumerate(titles)), "book_id long, title string")
     assert [tuple(r)[1:] for r in Q.repaired_titles(books).orderBy("book_id").collect()] == [_set_right(t) for t in titles]
+
+
+def test_q3_in_sql_numbers_books_in_blocks(spark):
+    prices = [19.99, 20.0, 25.5, 25.5, 25.501, 25.509, 31.0, 40.0, 40.01, None]
+    books = spark.createDataFrame([(i * 130_000 - 900_000, f"t{i}", prices[i * 7 % 10]) for i in range(60)],
+                                  "book_id long, title string, price_gbp double")
+    found = QY.run_sql_form(spark, "q3_price_range", books, books)
+    plain = spark.sql(QY.Q3_PRICE_RANGE_SQL, books=books)
+    assert found.dtypes == plain.dtypes and sorted(found.collect()) == sorted(plain.collect())
+    one_task = re.compile(r"row_number\(\) windowspecdefinition\(\w+#\d+L? (ASC|DESC)")
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (found, plain)]
+    assert [bool(one_task.search(p)) for p in plans] == [False, True]
