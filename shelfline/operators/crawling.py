@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.parsing import host_of
-from ..session import durable_counted
+from ..session import durable_counted, small_python_batches
 from ..sources.tables import read_or_empty
 from . import extraction as X
 from .joins import join_dimension
@@ -38,8 +38,9 @@ class ParsedBodies:
         new, n_new = durable_counted(first.join(self.read().select("body"), "body", "left_anti"))
         if n_new:
             parsed = X.parse_pages(join_dimension(pages, new.select("page_id"), "page_id", "left_semi"))
-            (join_dimension(parsed, new, "page_id").select(*PARSED_BODY_SCHEMA.fieldNames())
-             .write.mode("append").parquet(self.root))
+            with small_python_batches(self.spark):
+                (join_dimension(parsed, new, "page_id").select(*PARSED_BODY_SCHEMA.fieldNames())
+                 .write.mode("append").parquet(self.root))
         return n_new
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from ..functions.html_pages import read_page
 from ..functions.parsing import host_of
-from ..session import durable
+from ..session import durable, small_python_batches
 from . import walks as W
 from .joins import join_dimension
 
@@ -72,7 +72,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     Parsing is CPU-bound Python, so it runs where the bodies are read. Only
     when the scan yields fewer splits than the cluster has cores (a small,
-    unsplittable file) are the bodies spread round-robin first.
+    unsplittable file) are the bodies spread round-robin first. Write the
+    result inside ``small_python_batches``, so that workers hold few bodies.
     """
     bodies = pages.where((F.col("status") == 200) & F.col("html").isNotNull()) \
         .select("page_id", "html")
@@ -108,7 +109,8 @@ def page_state(pages: DataFrame) -> DataFrame:
         "next_href",
         F.when(F.col("next_href").isNotNull(), F.concat(directory, F.col("next_href")))
         .alias("next_url"))
-    return durable(state)
+    with small_python_batches(pages.sparkSession):
+        return durable(state)
 
 
 def normalize_href(href, site):

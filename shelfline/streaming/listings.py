@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from ..functions.parsing import is_missing_text
 from ..operators import cleaning as C
 from ..operators import extraction as X
+from ..session import small_python_batches
 from ..sources.tables import RAW_LISTINGS_DDL, SHOP_PAGES_DDL, path_exists, read_or_empty
 from ..sources.upsert_table import UpsertTable
 
@@ -202,7 +203,8 @@ def stream_page_cards(pages: DataFrame, out: str, checkpoint: str) -> None:
     state = (parsed.groupBy("url").agg(latest.alias("f"))
              .select("url", "f.fetched_at", "f.page_id", "f.status", "f.cards"))
     table = UpsertTable(pages.sparkSession, out, ["url"], PAGE_CARDS_SCHEMA)
-    _run(state.writeStream.outputMode("update").foreachBatch(table.write_batch), checkpoint)
+    with small_python_batches(pages.sparkSession):
+        _run(state.writeStream.outputMode("update").foreachBatch(table.write_batch), checkpoint)
 
 
 def page_cards_table(spark: SparkSession, out: str) -> DataFrame:

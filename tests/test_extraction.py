@@ -197,3 +197,37 @@ def test_a_worker_holds_few_parsed_pages_at_once(monkeypatch):
         ids += part["page_id"].to_pylist()
         assert part["next_href"].to_pylist() == [f"p{i}" for i in ids[-part.num_rows:]]
     assert ids == list(range(n))
+
+
+
+@pytest.fixture(scope="module")
+def long_pages(spark, tmp_path_factory):
+    """A made-up shop whose pages are 400 KB long: an index of three categories, the first with 38 pages."""
+    cards = "".join(f"<article class=product_pod><h3><a title='Book {i}'></a></h3><p class=price_color>£{i}.50</p>"
+                    "<p class='star-rating Two'></p><p class='instock availability'>In stock</p></article>" for i in range(1, 26))
+    links = "".join(f"<li><a href=catalogue/{c}1.html>{c}</a></li>" for c in "abc")
+    html = {"index.html": f"<div class=side_categories><ul><li><ul>{links}</ul></li></ul></div>",
+            "catalogue/b1.html": cards, "catalogue/c1.html": cards, "catalogue/a38.html": cards}
+    html |= {f"catalogue/a{i}.html": f"{cards}<li class=next><a href=a{i + 1}.html>next</a></li>" for i in range(1, 38)}
+    folder = str(tmp_path_factory.mktemp("long_pages"))
+    pages = spark.createDataFrame([(i, f"https://shop.example/{u}", h) for i, (u, h) in enumerate(html.items())],
+                                  "page_id long, url string, html string")
+    (pages.selectExpr("page_id", "url", "200 AS status", "timestamp_seconds(page_id) AS fetched_at",
+                      "concat(html, '<!--', repeat('x', 400000), '-->') AS html")
+     .coalesce(1).write.parquet(tables.table_path(folder, "shop_pages")))
+    return folder
+
+
+@pytest.mark.parametrize("job, n_rows", [
+    (XJ.site_scrape_to_raw, 40 * 25),
+])
+def test_workers_are_handed_few_page_bodies_at_once(spark, monkeypatch, long_pages, job, n_rows):
+    parse = X._parse_batches
+
+    def checked(batches):
+        for batch in batches:
+            assert batch.nbytes < 2_000_000
+            yield from parse([batch])
+
+    monkeypatch.setattr(X, "_parse_batches", checked)
+    assert job(spark, long_pages).count() == n_rows
