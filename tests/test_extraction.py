@@ -224,6 +224,7 @@ def long_pages(spark, tmp_path_factory):
     (XJ.next_page_links, 37),
     (XJ.site_reachability, 41),
     (XJ.category_quota, 3),
+    (XJ.next_link_cycles, 0),
 ])
 def test_workers_are_handed_few_page_bodies_at_once(spark, monkeypatch, long_pages, job, n_rows):
     parse = X._parse_batches
