@@ -225,6 +225,7 @@ def long_pages(spark, tmp_path_factory):
     (XJ.site_reachability, 41),
     (XJ.category_quota, 3),
     (XJ.next_link_cycles, 0),
+    (XJ.listing_cards, 40 * 25),
 ])
 def test_workers_are_handed_few_page_bodies_at_once(spark, monkeypatch, long_pages, job, n_rows):
     parse = X._parse_batches
