@@ -11,8 +11,9 @@ from conftest import rows_of, tables_dir
 from shelfline.functions.html_pages import read_page
 from shelfline.operators import extraction as X
 from shelfline.operators.crawling import ParsedBodies
+from shelfline.plans import etl
 from shelfline.plans import extraction_jobs as XJ
-from shelfline.session import checkpoint_root
+from shelfline.session import checkpoint_root, run_folder
 from shelfline.sources import tables
 
 
@@ -218,6 +219,12 @@ def long_pages(spark, tmp_path_factory):
     return folder
 
 
+def pages_run(spark, folder):
+    """The whole run from stored pages, where no snapshot was saved before."""
+    out = run_folder(spark, "pages-run")
+    return etl.run_from_saved_or_pages(spark, tables.shop_pages(spark, folder), f"{out}/saved", out, True)
+
+
 @pytest.mark.parametrize("job, n_rows", [
     (XJ.site_scrape_to_raw, 40 * 25),
     (XJ.orphan_listing_pages, 0),
@@ -226,6 +233,7 @@ def long_pages(spark, tmp_path_factory):
     (XJ.category_quota, 3),
     (XJ.next_link_cycles, 0),
     (XJ.listing_cards, 40 * 25),
+    (pages_run, 1),
 ])
 def test_workers_are_handed_few_page_bodies_at_once(spark, monkeypatch, long_pages, job, n_rows):
     parse = X._parse_batches
