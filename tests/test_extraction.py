@@ -234,6 +234,7 @@ def pages_run(spark, folder):
     (XJ.next_link_cycles, 0),
     (XJ.listing_cards, 40 * 25),
     (pages_run, 1),
+    (XJ.recrawl_plan, 41),
 ])
 def test_workers_are_handed_few_page_bodies_at_once(spark, monkeypatch, long_pages, job, n_rows):
     parse = X._parse_batches
