@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from shelfline.llm import similar_sets as S
-from shelfline.llm.text_hash import line_sets
+from shelfline.llm.text_hash import TOKEN_BITS, TokenSets, line_sets
 
 
 @pytest.mark.parametrize("small_region, large_region, at_once", [
@@ -51,3 +51,26 @@ def test_one_text_with_more_lines_than_are_sorted_together():
     assert (nodes[n // 2 + 1:] == nodes[0]).all() and len(set(nodes.tolist())) == n // 2 + 1
     codes = S.RarityOrder(sets.tokens[:1]).codes(sets).reshape(-1, 2)
     assert (codes[:, 0] < codes[:, 1]).all() and (codes[n // 2 + 1:] == codes[0]).all()
+
+
+def test_frequent_tokens_come_last_even_if_their_last_bits_are_equal():
+    frequent = np.array([5, 5 + (1 << 22), 5 + (2 << 22), 9], np.uint64)  # rarest first
+    rare = np.array([7, 5 + (3 << 22)], np.uint64)
+    tokens = np.sort(np.concatenate([frequent, rare]))
+    sets = TokenSets(tokens, np.array([0, len(tokens)]), np.zeros(1, int), np.zeros(1, int))
+    codes = S.RarityOrder(frequent).codes(sets).tolist()
+    assert codes == sorted((rare >> np.uint64(1)).tolist()) + [(1 << TOKEN_BITS - 1) + k for k in range(4)]
+
+
+def test_first_tokens_may_come_in_any_order_within_a_token():
+    sets = line_sets([" ".join(f"w{w}" for w in range(k, k + 20)).encode() for k in range(30)], 5)
+    sizes, nodes, (low, high) = sets.sizes(), sets.signatures(), sets.sketches()
+    rows = [(int(token), place, int(nodes[i]), int(sizes[i]), int(low[i]), int(high[i])) for i in range(len(sizes))
+            for place, token in enumerate(sets.tokens[sets.bounds[i]:sets.bounds[i + 1]][:5])]
+
+    def met(rows):
+        table = pa.table(dict(zip(("token", "place", "node", "size", "low", "high"), map(list, zip(*rows)))))
+        return {pair for batch in S._meet(iter(table.to_batches(max_chunksize=4)))
+                for pair in zip(*(column.to_pylist() for column in batch.columns))}
+
+    assert met(sorted(rows)) == met(sorted(rows[::-1], key=lambda row: row[0])) != set()
