@@ -134,6 +134,11 @@ def test_line_removal_equals_all_pairs(docs, empty):
     assert line_dedup.remove_repeated_lines(empty).isEmpty()
 
 
+def test_line_removal_neither_sorts_nor_broadcasts_texts_and_lines(docs):
+    plan = line_dedup.remove_repeated_lines(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan and "Broadcast" not in plan
+
+
 def test_quality_counts_and_shared_lines(spark, docs, empty):
     got = _by_id(quality_rules.quality_verdicts(docs))
     for i, text in enumerate(_texts()):

@@ -74,3 +74,21 @@ def test_first_tokens_may_come_in_any_order_within_a_token():
                 for pair in zip(*(column.to_pylist() for column in batch.columns))}
 
     assert met(sorted(rows)) == met(sorted(rows[::-1], key=lambda row: row[0])) != set()
+
+
+def test_packed_first_tokens_come_back_in_order(monkeypatch):
+    monkeypatch.setattr(S, "PACKED_AT_ONCE", 50)
+    monkeypatch.setattr(S, "OWN_BLOCKS", 2)
+    random, n_frequent = np.random.default_rng(3), 10
+    codes = np.concatenate([random.integers(0, 1 << TOKEN_BITS - 1, 300), (1 << TOKEN_BITS - 1) + random.integers(0, n_frequent, 700)])
+    rows = np.zeros(len(codes), S.FIRST_TOKEN)
+    rows["token"], rows["node"] = S._region_numbers(codes.astype(np.uint64), n_frequent), np.arange(len(codes))
+    assert len(set(rows["token"].tolist())) == len(set(codes.tolist()))
+    packed = pa.Table.from_batches([S._packed(part) for part in np.array_split(rows, 9)]).sort_by("block")
+    assert packed.num_rows < len(rows) / 2
+
+    batches = list(S._in_token_order(iter(packed.to_batches(max_chunksize=7))))
+    assert max(batch.num_rows for batch in batches) < 200  # a frequent token's rows are never held whole
+    back = pa.Table.from_batches(batches).to_pydict()
+    assert back["token"] == sorted(rows["token"].tolist())
+    assert sorted(zip(back["token"], back["node"])) == sorted(zip(rows["token"].tolist(), rows["node"].tolist()))
